@@ -1,6 +1,7 @@
 """Sources and sinks for record-topic exports."""
 
 from keyflow.sources.records import (
+    path_exists,
     read_all_records,
     read_offset_commits,
     read_record_stream,
@@ -11,6 +12,6 @@ from keyflow.sources.records import (
 from keyflow.sources.sinks import batch_writer, write_and_read, write_table
 
 __all__ = [
-    "batch_writer", "read_all_records", "read_offset_commits", "read_record_stream",
+    "batch_writer", "path_exists", "read_all_records", "read_offset_commits", "read_record_stream",
     "read_records", "read_table_stream", "table_path", "write_and_read", "write_table",
 ]

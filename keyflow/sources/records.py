@@ -32,11 +32,21 @@ def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, schemas.OFFSET_COMMITS))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    return _status(spark, path) is not None
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def read_record_stream(spark: SparkSession, path: str,
