@@ -137,3 +137,13 @@ def table_latest_merge(spark: SparkSession, data_dir: str, group_id: str = "colo
     merged = kept.unionByName(changes.filter(F.col("value").isNotNull()))
     table = write_and_read(spark, merged, f"{out}/stage2/table")
     return as_text_table(table)
+
+
+# Reference SQL (DuckDB) over ``keyed_votes`` registered as a view; the tests
+# compare :func:`stream_count_by_key` with it.
+STREAM_COUNT_BY_KEY_SQL = """
+SELECT key, count(*) AS "count"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") key, value FROM keyed_votes)
+WHERE key IS NOT NULL AND value IS NOT NULL
+GROUP BY key
+"""

@@ -91,3 +91,68 @@ def records_after_commits(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(positions, ["group_id", "topic", "partition"], "left")
             .filter(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
             .select("group_id", "topic", "partition", "offset", "timestamp"))
+
+
+# Reference SQL (DuckDB) over the record tables and the commit log registered as
+# views under their table names; the tests compare the jobs above with them.
+
+_ALL_RECORDS = """(SELECT * FROM line_records UNION ALL SELECT * FROM vote_records
+  UNION ALL SELECT * FROM keyed_votes UNION ALL SELECT * FROM txn_records)"""
+
+_CURRENT_COMMITS = """(SELECT group_id, topic, "partition", committed_offset, commit_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                 ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+    FROM offset_commits) WHERE rn = 1)"""
+
+CONSUMER_LAG_SQL = f"""
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset" FROM {_ALL_RECORDS}),
+cur AS {_CURRENT_COMMITS},
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM recs GROUP BY ALL),
+lags AS (SELECT c.group_id, c.topic, c."partition", count(*) AS lag
+         FROM cur c JOIN recs r ON r.topic = c.topic AND r."partition" = c."partition"
+         WHERE r."offset" >= c.committed_offset GROUP BY ALL)
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, c.commit_ts, e.end_offset,
+       coalesce(l.lag, 0) AS lag
+FROM cur c LEFT JOIN ends e USING (topic, "partition")
+LEFT JOIN lags l USING (group_id, topic, "partition")
+"""
+
+RECORDS_AFTER_COMMITS_SQL = f"""
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM {_ALL_RECORDS}),
+cur AS {_CURRENT_COMMITS},
+gt AS (SELECT DISTINCT group_id, topic FROM cur)
+SELECT gt.group_id, r.topic, r."partition", r."offset", r."timestamp"
+FROM recs r JOIN gt ON r.topic = gt.topic
+LEFT JOIN cur c ON c.group_id = gt.group_id AND c.topic = r.topic AND c."partition" = r."partition"
+WHERE c.committed_offset IS NULL OR r."offset" >= c.committed_offset
+"""
+
+TOPIC_PARTITION_STATS_SQL = f"""
+WITH allr AS (SELECT topic, "partition", "offset", "timestamp" FROM {_ALL_RECORDS}),
+d AS (SELECT DISTINCT * FROM allr),
+l AS (SELECT topic, "partition", "timestamp",
+             max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM d),
+late AS (SELECT topic, "partition", count(*) FILTER (WHERE "timestamp" < prior) AS late
+         FROM l GROUP BY ALL),
+b AS (SELECT topic, "partition", count(*) AS n_rows, count(DISTINCT "offset") AS records,
+             min("offset") AS min_offset, max("offset") AS max_offset,
+             min("timestamp") AS first_ts, max("timestamp") AS last_ts
+      FROM allr GROUP BY ALL)
+SELECT b.topic, b."partition", b.records, b.n_rows - b.records AS copies, b.min_offset,
+       b.max_offset, b.first_ts, b.last_ts, late.late
+FROM b JOIN late USING (topic, "partition")
+"""
+
+RECORDS_RESEND_DEDUPE_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM {_ALL_RECORDS})
+SELECT topic, "partition", min("offset") AS "offset", count(*) - 1 AS resends
+FROM d GROUP BY topic, "partition", key, value, headers, "timestamp"
+"""
+
+RECORDS_DEDUPE_SQL = f"""
+SELECT DISTINCT ON (topic, "partition", "offset")
+       key, value, topic, "partition", "offset", "timestamp", headers
+FROM {_ALL_RECORDS}
+"""
