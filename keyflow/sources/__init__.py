@@ -7,11 +7,12 @@ from keyflow.sources.records import (
     read_record_stream,
     read_records,
     read_table_stream,
+    spread,
     table_path,
 )
 from keyflow.sources.sinks import batch_writer, write_and_read, write_table
 
 __all__ = [
     "batch_writer", "path_exists", "read_all_records", "read_offset_commits", "read_record_stream",
-    "read_records", "read_table_stream", "table_path", "write_and_read", "write_table",
+    "read_records", "read_table_stream", "spread", "table_path", "write_and_read", "write_table",
 ]
