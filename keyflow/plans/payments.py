@@ -16,7 +16,7 @@ from keyflow import schemas
 from keyflow.functions import (append_header, decode_transaction, first_header, has_header,
                                header_text, named_header, parse_local_timestamp,
                                transaction_json, transaction_text, utf8_text)
-from keyflow.operators import current_commits, distinct_records, split_at_commits
+from keyflow.operators import current_commits, distinct_records, fail_on, split_at_commits
 from keyflow.session import job_dir
 from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
 
@@ -100,14 +100,27 @@ def _rekey_outputs(spark: SparkSession, payments: DataFrame, out: str) -> DataFr
     return result
 
 
-def transactions_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def strict(payments: DataFrame) -> DataFrame:
+    """Fail the job at the first rejected payment, naming its position and reason."""
+    message = F.concat(F.lit("rejected payment at partition "), F.col("partition").cast("string"),
+                       F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "),
+                       F.col("txn.error"))
+    return fail_on(payments, F.col("txn.error").isNotNull(), message)
+
+
+def transactions_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       strict_mode: bool = False) -> DataFrame:
     """Re-key valid payments by customer name with normalised JSON.
 
     Rejects go to a quarantine table with their reason and every record gets an
-    audit row, all from the same decoded read.
+    audit row, all from the same decoded read.  With ``strict_mode`` the job fails
+    at the first rejected record instead.
     """
     out = out_dir or job_dir(spark, "transactions_rekey")
-    return _rekey_outputs(spark, decoded(spark, data_dir), out)
+    payments = decoded(spark, data_dir)
+    if strict_mode:
+        payments = strict(payments)
+    return _rekey_outputs(spark, payments, out)
 
 
 def transactions_rekey_records(spark: SparkSession, data_dir: str,
