@@ -74,4 +74,4 @@ def process_partitions(df: DataFrame, setup: Callable[[], object],
 
 def fail_on(df: DataFrame, condition: Column, message: Column) -> DataFrame:
     """Strict mode: raise ``message`` as soon as a row meets ``condition``."""
-    return df.withColumn("_check", F.when(condition, F.raise_error(message))).drop("_check")
+    return df.filter(F.when(condition, F.raise_error(message)).isNull())
