@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 # Rows per bucket aimed for; a bucket is the most one task sorts at once.
 DEFAULT_BUCKET_ROWS = 2_000_000
 
+# Session setting that overrides the rows per bucket.
+BUCKET_ROWS_CONF = "spark.keyflow.orderBucketRows"
+
 
 def add_order_bucket(df: DataFrame, order_value: Column, name: str = "_bucket",
-                     target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                     target_rows: int | None = None) -> DataFrame:
     """Tag rows with a bucket number that never falls as ``order_value`` rises.
 
     ``order_value`` is an integer that follows the group order (an offset, or the
     microseconds of the first ordering timestamp).  Bucket width is chosen from the
-    value range and row count so that buckets hold about ``target_rows`` rows.
+    value range and row count so that buckets hold about ``target_rows`` rows
+    (default: the session setting ``spark.keyflow.orderBucketRows``, else 2 million).
     """
+    if target_rows is None:
+        target_rows = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
     stats = df.agg(F.min(order_value).alias("lo"), F.max(order_value).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     lo = stats["lo"] if stats["lo"] is not None else 0

@@ -18,7 +18,7 @@ from keyflow.functions import (append_header, decode_transaction, first_header,
                                transaction_json, transaction_text, utf8_text)
 from keyflow.operators import current_commits, distinct_records, fail_on, split_at_commits
 from keyflow.session import job_dir
-from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
+from keyflow.sources import read_offset_commits, read_records, spread, write_and_read, write_table
 
 # Accuracy of the quantile sketch: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -223,7 +223,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str,
 
     Copies cannot change the figure, so records are decoded without copy removal.
     """
-    pay = decode_payments(_payments(spark, data_dir)).filter(F.col("txn.error").isNull())
+    pay = decode_payments(spread(_payments(spark, data_dir))).filter(F.col("txn.error").isNull())
     return pay.agg(F.approx_count_distinct("txn.name", rsd).cast("double").alias("customers"))
 
 

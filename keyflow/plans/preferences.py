@@ -23,7 +23,7 @@ from keyflow.functions import count_to_bytes, parse_vote
 from keyflow.operators import (add_order_bucket, distinct_records, previous_in_order,
                                running_counts)
 from keyflow.session import job_dir
-from keyflow.sources import read_records, write_and_read, write_table
+from keyflow.sources import read_records, spread, write_and_read, write_table
 
 SEQ = ["timestamp", "partition", "offset"]
 
@@ -66,8 +66,8 @@ def current_counts(votes: DataFrame) -> DataFrame:
 
 
 def _vote_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records(spark, data_dir, schemas.VOTE_RECORDS).select(
-        "partition", "offset", "timestamp", "value", "topic")
+    return spread(read_records(spark, data_dir, schemas.VOTE_RECORDS).select(
+        "partition", "offset", "timestamp", "value", "topic"))
 
 
 def write_keyed_votes(spark: SparkSession, votes: DataFrame, path: str,

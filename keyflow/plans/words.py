@@ -20,7 +20,7 @@ from keyflow.functions import (bytes_to_count, count_to_bytes, lower_text, space
                                utf8_text)
 from keyflow.operators import current_commits, distinct_records, split_at_commits
 from keyflow.session import job_dir
-from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
+from keyflow.sources import read_offset_commits, read_records, spread, write_and_read, write_table
 
 # Relative standard deviation asked of HyperLogLog++; 2% is then four deviations.
 DISTINCT_RSD = 0.005
@@ -108,7 +108,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str,
     Copies cannot change a distinct count, so no copy removal (and no shuffle
     besides the sketch merge) is needed.
     """
-    lines = read_records(spark, data_dir, schemas.LINE_RECORDS)
+    lines = spread(read_records(spark, data_dir, schemas.LINE_RECORDS))
     words = record_tokens(lines).select(F.explode("tokens").alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words"))
 
