@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow import schemas
@@ -14,18 +14,26 @@ from keyflow.sources import read_records, write_and_read
 AMOUNT_BOUND = 100
 
 
-def header_names(payments: DataFrame) -> DataFrame:
-    """Distinct non-empty texts of the first ``name`` header, with a dense index.
+def header_names(payments: DataFrame, path: str) -> DataFrame:
+    """Distinct non-empty texts of the first ``name`` header, numbered 0..m-1 in
+    code-point order.
 
-    Names are sorted (range-partitioned, not collected) and numbered with
-    ``zipWithIndex``, so the index of a name is the same however the work is split.
+    Names are range-partitioned and sorted; each is numbered within its range
+    partition, and a prefix sum over the per-partition counts (one row per
+    partition) turns that into a global index.  The numbered partitions are
+    written to ``path`` first so that both steps see the same ranges.
     """
     spark = payments.sparkSession
     names = (payments.select(header_text(named_header(F.col("headers"), "name")).alias("name"))
-             .filter(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
-             .orderBy("name"))
-    indexed = names.rdd.zipWithIndex().map(lambda r: (r[0]["name"], r[1]))
-    return spark.createDataFrame(indexed, "name string, idx long")
+             .filter(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
+    ranged = names.repartitionByRange("name").withColumn("part", F.spark_partition_id())
+    within = F.row_number().over(Window.partitionBy("part").orderBy("name")) - 1
+    numbered = write_and_read(spark, ranged.withColumn("pos", within), f"{path}/numbered")
+    sizes = numbered.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = F.coalesce(F.sum("size").over(
+        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = F.broadcast(sizes.select("part", before.alias("start")))
+    return numbered.join(starts, "part").select("name", (F.col("start") + F.col("pos")).alias("idx"))
 
 
 def _draw(seed: int, field: str, seq: F.Column, bound: F.Column) -> F.Column:
@@ -62,8 +70,8 @@ def transaction_feed(spark: SparkSession, data_dir: str, n: int | None = None, s
     the input.  The rows are written as records to a folder and returned as written.
     """
     payments = read_records(spark, data_dir, schemas.TXN_RECORDS)
-    names = header_names(payments)
+    out = out_dir or job_dir(spark, "transaction_feed")
+    names = header_names(payments, f"{out}/names")
     if n is None:
         n = payments.select("topic", "partition", "offset").distinct().count()
-    out = out_dir or job_dir(spark, "transaction_feed")
-    return write_and_read(spark, generate_feed(spark, names, n, seed), out)
+    return write_and_read(spark, generate_feed(spark, names, n, seed), f"{out}/feed")

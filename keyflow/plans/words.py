@@ -20,7 +20,7 @@ from keyflow.functions import (bytes_to_count, count_to_bytes, lower_text, space
                                utf8_text)
 from keyflow.operators import current_commits, distinct_records, split_at_commits
 from keyflow.session import job_dir
-from keyflow.sources import read_offset_commits, read_records, spread, write_and_read, write_table
+from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
 
 # Relative standard deviation asked of HyperLogLog++; 2% is then four deviations.
 DISTINCT_RSD = 0.005
@@ -108,25 +108,25 @@ def approx_distinct_words(spark: SparkSession, data_dir: str,
     Copies cannot change a distinct count, so no copy removal (and no shuffle
     besides the sketch merge) is needed.
     """
-    lines = spread(read_records(spark, data_dir, schemas.LINE_RECORDS))
+    lines = read_records(spark, data_dir, schemas.LINE_RECORDS)
     words = record_tokens(lines).select(F.explode("tokens").alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words"))
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str, phi: float = 0.001,
-                       eps: float = 0.0001) -> DataFrame:
+                       eps: float = 0.0001, out_dir: str | None = None) -> DataFrame:
     """Words making up at least ``phi`` of all tokens, with their counts.
 
-    The counts come from the exact distributed word count, so every reported
-    count is exact (well inside ``eps`` of the truth) and the report holds exactly
-    the words at or above ``phi * N``.  N is one scalar aggregate.
+    The counts come from the exact distributed word count, written once to the
+    job folder; N is one scalar aggregate over that table.  Every reported count
+    is exact (so within ``eps * N``) and the report holds exactly the words at or
+    above ``phi * N``.
     """
-    counts = word_counts(spark, data_dir).cache()
+    out = out_dir or job_dir(spark, "heavy_hitter_words")
+    counts = write_and_read(spark, word_counts(spark, data_dir), f"{out}/counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    threshold = phi * total
-    result = counts.filter(F.col("count") >= F.lit(threshold)).select(
+    return counts.filter(F.col("count") >= F.lit(phi * total)).select(
         "word", F.col("count").cast("bigint").alias("est_count"))
-    return result
 
 
 def word_count_resume(spark: SparkSession, data_dir: str, group_id: str = "word-tally",

@@ -28,16 +28,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(schemas.RECORD).parquet(table_path(data_dir, table))
+
+
 def read_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One record table with the declared envelope schema (no inference)."""
-    return spark.read.schema(schemas.RECORD).parquet(table_path(data_dir, table))
+    return spread(_scan(spark, data_dir, table))
 
 
 def read_all_records(spark: SparkSession, data_dir: str,
                      tables: tuple[str, ...] = schemas.RECORD_TABLES) -> DataFrame:
     """The record tables stacked together; each row keeps its own topic."""
-    frames = [read_records(spark, data_dir, t) for t in tables]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    frames = [_scan(spark, data_dir, t) for t in tables]
+    return spread(reduce(lambda a, b: a.unionByName(b), frames))
 
 
 def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:

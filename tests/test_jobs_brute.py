@@ -241,3 +241,22 @@ def test_topic_partition_stats(spark, data_dir):
 def test_resend_groups(spark, data_dir):
     got = rows(topics.records_resend_dedupe(spark, data_dir), "topic", "partition", "offset", "resends")
     assert got == brute.resend_groups(data_dir)
+
+
+def test_transaction_feed(spark, data_dir, tmp_path):
+    from keyflow.plans import feed
+    first = feed.transaction_feed(spark, data_dir, n=300, seed=11, out_dir=str(tmp_path / "a")).collect()
+    again = feed.transaction_feed(spark, data_dir, n=300, seed=11, out_dir=str(tmp_path / "b")).collect()
+    names = set()
+    for r in brute.distinct(brute.load(data_dir, "txn_records")):
+        named = [h for h in (r["headers"] or []) if h["key"] == "name"]
+        if named and named[0]["value"] is not None and brute.text(named[0]["value"]):
+            names.add(brute.text(named[0]["value"]))
+    assert sorted(r["seq"] for r in first) == list(range(300))
+    for r in first:
+        name, amount, ts, err = brute.decode_txn(r["value"].decode("utf-8"))
+        assert err is None and r["key"] is None
+        assert [tuple(h) for h in r["headers"]] == [("name", name.encode("utf-8"))]
+        assert name in names and amount == int(amount) and 0 <= amount <= 99 and ts
+    strip = lambda rows: {(r["seq"], r["value"].split(b'"timestamp"')[0]) for r in rows}
+    assert strip(first) == strip(again)
