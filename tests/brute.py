@@ -33,6 +33,11 @@ def load(data_dir: str, table: str) -> list[dict]:
     return [{k: _naive_utc(v) for k, v in r.items()} for r in rows]
 
 
+def records(source, table: str) -> list[dict]:
+    """Rows of ``table`` from a data folder, or ``source`` itself when it is a list of rows."""
+    return source if isinstance(source, list) else load(source, table)
+
+
 def distinct(rows: list[dict]) -> list[dict]:
     seen = {}
     for r in rows:
@@ -98,7 +103,7 @@ def parse_vote(value: bytes | None):
 
 def valid_votes(data_dir: str, cased: bool = False) -> list[tuple]:
     out = []
-    for r in distinct(load(data_dir, "vote_records")):
+    for r in distinct(records(data_dir, "vote_records")):
         raw, user, colour, reason = parse_vote(r["value"])
         if reason is None:
             out.append((seq(r), raw if cased else user, colour, r))
@@ -143,7 +148,7 @@ def current_preferences(data_dir: str) -> set:
 # ---------------------------------------------------------------- keyed table
 
 def keyed_records(data_dir: str) -> list[dict]:
-    rows = [r for r in distinct(load(data_dir, "keyed_votes")) if r["key"] is not None]
+    rows = [r for r in distinct(records(data_dir, "keyed_votes")) if r["key"] is not None]
     rows.sort(key=lambda r: (r["offset"], r["partition"]))
     return rows
 
