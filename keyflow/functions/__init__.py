@@ -5,6 +5,7 @@ from keyflow.functions.payload import (
     parse_local_timestamp,
     transaction_json,
     transaction_text,
+    with_transaction,
 )
 from keyflow.functions.records import (
     append_header,
@@ -23,5 +24,5 @@ __all__ = [
     "ALLOWED_COLOURS", "append_header", "bytes_to_count", "comma_fields", "count_to_bytes",
     "decode_transaction", "first_header", "has_header", "header_count", "header_text",
     "lower_text", "named_header", "parse_local_timestamp", "parse_vote", "space_tokens",
-    "transaction_json", "transaction_text", "utf8_text", "utf8_valid",
+    "transaction_json", "transaction_text", "utf8_text", "utf8_valid", "with_transaction",
 ]

@@ -14,7 +14,7 @@ Decoding runs entirely on Spark's JSON reader:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Names of the three payment fields, in output order.
@@ -45,35 +45,22 @@ def _is_container(json_text: Column) -> Column:
     return json_text.startswith("{") | json_text.startswith("[")
 
 
-def _scalar_text(field: Column) -> Column:
+def _scalar_text(field: Column, json_text: Column) -> Column:
     """A JSON scalar as text: strings as is, numbers and booleans as JSON text."""
-    json_text = F.to_json(field)
     return (F.when(field.isNull() | (json_text == "null"), F.lit(None).cast("string"))
             .when(json_text.startswith('"'), F.variant_get(field, "$", "string"))
             .when(_is_container(json_text), F.lit(None).cast("string"))
             .otherwise(json_text))
 
 
-def decode_transaction(text: Column) -> Column:
-    """Decode payment JSON text into ``struct<name, amount, timestamp, error>``.
-
-    ``error`` is ``malformed_json``, ``unknown_field`` or ``bad_type`` (the first
-    failing check, in that order) and the three fields are then null.  A null,
-    missing or empty amount reads as 0.0; a number or boolean in a text field
-    reads as its JSON text.
-    """
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    keys = F.json_object_keys(text)
-    malformed = (text.isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull()
-                 | keys.isNull())
+def _decoded(text_is_null: Column, parsed: Column, keys: Column, name_json: Column,
+             ts_json: Column) -> Column:
+    malformed = (text_is_null | parsed.isNull() | parsed["_corrupt"].isNotNull() | keys.isNull())
     unknown = F.exists(keys, lambda k: ~k.isin(*TRANSACTION_FIELDS))
-
     raw_amount = parsed["amount"]
     amount_ok = raw_amount.isNull() | (raw_amount == "") | raw_amount.rlike(DECIMAL_NUMBER)
-    bad_type = (~amount_ok
-                | F.coalesce(_is_container(F.to_json(parsed["name"])), F.lit(False))
-                | F.coalesce(_is_container(F.to_json(parsed["timestamp"])), F.lit(False)))
-
+    bad_type = (~amount_ok | F.coalesce(_is_container(name_json), F.lit(False))
+                | F.coalesce(_is_container(ts_json), F.lit(False)))
     error = (F.when(malformed, F.lit(MALFORMED_JSON))
              .when(unknown, F.lit(UNKNOWN_FIELD))
              .when(bad_type, F.lit(BAD_TYPE)))
@@ -81,13 +68,44 @@ def decode_transaction(text: Column) -> Column:
     amount = (F.when(raw_amount.isNull() | (raw_amount == ""), F.lit(0.0))
               .otherwise(raw_amount.cast("double")))
     return F.struct(
-        F.when(ok, _scalar_text(parsed["name"])).alias("name"),
+        F.when(ok, _scalar_text(parsed["name"], name_json)).alias("name"),
         F.when(ok, amount).alias("amount"),
-        F.when(ok, _scalar_text(parsed["timestamp"])).alias("timestamp"),
+        F.when(ok, _scalar_text(parsed["timestamp"], ts_json)).alias("timestamp"),
         error.alias("error"),
     )
 
 
+def decode_transaction(text: Column) -> Column:
+    """Decode payment JSON text into ``struct<name, amount, timestamp, error>``.
+
+    ``error`` is ``malformed_json``, ``unknown_field`` or ``bad_type`` (the first
+    failing check, in that order) and the three fields are then null.  A null,
+    missing or empty amount reads as 0.0; a number or boolean in a text field
+    reads as its JSON text.  For whole tables prefer :func:`with_transaction`,
+    which parses each value only once.
+    """
+    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return _decoded(text.isNull(), parsed, F.json_object_keys(text),
+                    F.to_json(parsed["name"]), F.to_json(parsed["timestamp"]))
+
+
+def with_transaction(df: DataFrame, text: Column, out: str = "txn") -> DataFrame:
+    """``df`` plus column ``out`` = :func:`decode_transaction` of ``text``.
+
+    The JSON parse, the key listing and the field texts are computed in their own
+    projection first; the checks then read those columns, so each value is parsed
+    once instead of once per check.
+    """
+    staged = (df.withColumn("_txt", text)
+              .withColumn("_parsed", F.from_json(F.col("_txt"), _PARSE_SCHEMA, _PARSE_OPTIONS))
+              .withColumn("_keys", F.json_object_keys(F.col("_txt")))
+              .withColumn("_name_json", F.to_json(F.col("_parsed.name")))
+              .withColumn("_ts_json", F.to_json(F.col("_parsed.timestamp"))))
+    decoded = _decoded(F.col("_txt").isNull(), F.col("_parsed"), F.col("_keys"),
+                       F.col("_name_json"), F.col("_ts_json"))
+    return staged.withColumn(out, decoded).drop("_txt", "_parsed", "_keys", "_name_json", "_ts_json")
+
+
 def transaction_json(name: Column, amount: Column, timestamp: Column) -> Column:
     """Compact JSON in field order with nulls written out.
 

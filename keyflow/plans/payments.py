@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from keyflow import schemas
-from keyflow.functions import (append_header, decode_transaction, first_header, has_header,
+from keyflow.functions import (append_header, first_header, has_header,
                                header_text, named_header, parse_local_timestamp,
-                               transaction_json, transaction_text, utf8_text)
+                               transaction_json, transaction_text, utf8_text,
+                               with_transaction)
 from keyflow.operators import current_commits, distinct_records, fail_on, split_at_commits
 from keyflow.session import job_dir
 from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
@@ -36,7 +37,7 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_payments(records: DataFrame) -> DataFrame:
     """Records plus ``txn`` = struct(name, amount, timestamp, error)."""
-    return records.withColumn("txn", decode_transaction(utf8_text(F.col("value"))))
+    return with_transaction(records, utf8_text(F.col("value")), "txn")
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
