@@ -35,13 +35,21 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def _batch_writer(path: str, to_records=None, extra=None):
-    """foreachBatch function: write non-empty micro-batches to ``path/batch_id=N``."""
+    """foreachBatch function: write non-empty micro-batches to ``path/batch_id=N``.
+
+    The micro-batch is persisted first: every action on it would otherwise run
+    the micro-batch's whole plan, stateful steps included, again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if extra is not None:
-            extra(batch, batch_id)
-        write_table(batch if to_records is None else to_records(batch), f"{path}/batch_id={batch_id}")
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            if extra is not None:
+                extra(batch, batch_id)
+            write_table(batch if to_records is None else to_records(batch), f"{path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 

@@ -44,44 +44,52 @@ def newest_per_key_in_partition(df: DataFrame, key: str) -> DataFrame:
     streaming queries.
     """
     schema = df.schema
+    order = list(ORDER_COLUMNS)
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b for b in batches if len(b)]
         if not parts:
             return
         pdf = pd.concat(parts, ignore_index=True)
-        newest = pdf.sort_values(ORDER_COLUMNS, kind="stable").groupby(key, sort=False, dropna=False).tail(1)
+        newest = pdf.sort_values(order, kind="stable").groupby(key, sort=False, dropna=False).tail(1)
         yield newest
 
     return df.mapInPandas(reduce, schema)
 
 
-def _apply_newest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        top = pdf.sort_values(ORDER_COLUMNS, kind="stable").iloc[-1]
-        cand = (int(top["o1"]), int(top["o2"]), int(top["o3"]))
-        if best is None or cand > best[0]:
-            best = (cand, None if pd.isna(top["value"]) else str(top["value"]))
-    if best is None:
-        return
-    old_value, old_order = None, None
-    if state.exists:
-        stored = state.get
-        old_value, old_order = stored[0], (stored[1], stored[2], stored[3])
-    if old_order is not None and best[0] <= old_order:
-        return
-    new_value = best[1]
-    state.update((new_value, *best[0]))
-    rows = []
-    if old_value is not None:
-        rows.append((old_value, -1))
-    if new_value is not None:
-        rows.append((new_value, 1))
-    if rows:
-        yield pd.DataFrame(rows, columns=["grp", "delta"])
+def _newest_value_state():
+    """The state function for :func:`value_deltas`, built as a closure so that it is
+    shipped to Python workers by value and needs no installed package there."""
+    order = list(ORDER_COLUMNS)
+
+    def apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            top = pdf.sort_values(order, kind="stable").iloc[-1]
+            cand = (int(top[order[0]]), int(top[order[1]]), int(top[order[2]]))
+            if best is None or cand > best[0]:
+                best = (cand, None if pd.isna(top["value"]) else str(top["value"]))
+        if best is None:
+            return
+        old_value, old_order = None, None
+        if state.exists:
+            stored = state.get
+            old_value, old_order = stored[0], (stored[1], stored[2], stored[3])
+        if old_order is not None and best[0] <= old_order:
+            return
+        new_value = best[1]
+        state.update((new_value, *best[0]))
+        rows = []
+        if old_value is not None:
+            rows.append((old_value, -1))
+        if new_value is not None:
+            rows.append((new_value, 1))
+        if rows:
+            yield pd.DataFrame(rows, columns=["grp", "delta"])
+
+    return apply
 
 
 def value_deltas(df: DataFrame, key: str) -> DataFrame:
@@ -92,4 +100,4 @@ def value_deltas(df: DataFrame, key: str) -> DataFrame:
     """
     reduced = newest_per_key_in_partition(df, key)
     return reduced.groupBy(key).applyInPandasWithState(
-        _apply_newest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _newest_value_state(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
