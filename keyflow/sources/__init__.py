@@ -5,14 +5,17 @@ from keyflow.sources.records import (
     read_all_records,
     read_offset_commits,
     read_record_stream,
+    read_record_stream_from,
     read_records,
     read_table_stream,
     spread,
+    start_positions,
     table_path,
 )
 from keyflow.sources.sinks import batch_writer, write_and_read, write_table
 
 __all__ = [
     "batch_writer", "path_exists", "read_all_records", "read_offset_commits", "read_record_stream",
-    "read_records", "read_table_stream", "spread", "table_path", "write_and_read", "write_table",
+    "read_record_stream_from", "read_records", "read_table_stream", "spread",
+    "start_positions", "table_path", "write_and_read", "write_table",
 ]

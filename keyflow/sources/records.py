@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflow import schemas
 
@@ -88,3 +89,42 @@ def read_table_stream(spark: SparkSession, data_dir: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """One exported record table of ``data_dir`` read as a stream."""
     return read_record_stream(spark, table_path(data_dir, table), max_files_per_trigger)
+
+
+def start_positions(spark: SparkSession, path: str, positions_path: str) -> DataFrame:
+    """Each topic partition's end offset when a stream first starts, saved once.
+
+    The first call scans the record files now present at ``path`` and writes one
+    row per (topic, partition) with ``start_offset`` = last offset + 1 to
+    ``positions_path``; later calls read the saved rows, so a restarted stream
+    keeps its original starting point.
+    """
+    if not path_exists(spark, positions_path):
+        current = spark.read.schema(schemas.RECORD).parquet(path)
+        ends = current.groupBy("topic", "partition").agg(
+            (F.max("offset") + 1).alias("start_offset"))
+        ends.write.mode("errorifexists").parquet(positions_path)
+    return spark.read.parquet(positions_path)
+
+
+def read_record_stream_from(spark: SparkSession, path: str, starting: str,
+                            positions_path: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Record files as a stream, from the oldest records or from new records only.
+
+    ``starting="earliest"`` reads everything.  ``starting="latest"`` skips the
+    records that were already present when the stream first started: their
+    per-partition end offsets are saved at ``positions_path`` and every later
+    micro-batch keeps only records at or past them (partitions that did not exist
+    yet are read whole).  The saved positions are small (one row per partition)
+    and are broadcast into the stream.
+    """
+    stream = read_record_stream(spark, path, max_files_per_trigger)
+    if starting == "earliest":
+        return stream
+    if starting != "latest" or positions_path is None:
+        raise ValueError("starting must be 'earliest', or 'latest' with a positions_path")
+    starts = F.broadcast(start_positions(spark, path, positions_path))
+    joined = stream.join(starts, ["topic", "partition"], "left")
+    keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+    return joined.filter(keep).select(*schemas.RECORD_COLUMNS)
