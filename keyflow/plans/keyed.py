@@ -147,3 +147,39 @@ FROM (SELECT DISTINCT ON (topic, "partition", "offset") key, value FROM keyed_vo
 WHERE key IS NOT NULL AND value IS NOT NULL
 GROUP BY key
 """
+
+_NEWEST_PER_KEY = """(SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn
+    FROM keyed_votes WHERE key IS NOT NULL) WHERE rn = 1)"""
+
+# Reference SQL for :func:`table_latest`.
+TABLE_LATEST_SQL = f"""
+SELECT decode(key) AS key, decode(value) AS value, "partition", "offset", "timestamp"
+FROM {_NEWEST_PER_KEY} WHERE value IS NOT NULL
+"""
+
+# Reference SQL for :func:`topic_compact`.
+TOPIC_COMPACT_SQL = f"""
+SELECT key, value, topic, "partition", "offset", "timestamp", headers
+FROM {_NEWEST_PER_KEY} WHERE value IS NOT NULL
+"""
+
+# Reference SQL for :func:`table_count_by_value`.
+TABLE_COUNT_BY_VALUE_SQL = f"""
+WITH latest AS (SELECT decode(value) AS value FROM {_NEWEST_PER_KEY} WHERE value IS NOT NULL),
+seen AS (SELECT DISTINCT decode(value) AS value FROM keyed_votes
+         WHERE key IS NOT NULL AND value IS NOT NULL)
+SELECT s.value, count(l.value) AS "count" FROM seen s LEFT JOIN latest l ON l.value = s.value
+GROUP BY s.value
+"""
+
+# Reference SQL for :func:`table_regroup_deltas`.
+TABLE_REGROUP_DELTAS_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM keyed_votes WHERE key IS NOT NULL),
+o AS (SELECT *, lag(value) OVER (PARTITION BY key ORDER BY "offset", "partition") AS old FROM d)
+SELECT "partition", "offset", 0 AS step, decode(key) AS key, decode(old) AS grp, -1 AS delta
+FROM o WHERE old IS NOT NULL
+UNION ALL
+SELECT "partition", "offset", 1 AS step, decode(key) AS key, decode(value) AS grp, 1 AS delta
+FROM o WHERE value IS NOT NULL
+"""

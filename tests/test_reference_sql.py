@@ -43,6 +43,8 @@ CASES = [
     ("topic_partition_stats", topics.topic_partition_stats, topics.TOPIC_PARTITION_STATS_SQL),
     ("records_resend_dedupe", topics.records_resend_dedupe, topics.RECORDS_RESEND_DEDUPE_SQL),
     ("stream_count_by_key", keyed.stream_count_by_key, keyed.STREAM_COUNT_BY_KEY_SQL),
+    ("table_latest", keyed.table_latest, keyed.TABLE_LATEST_SQL),
+    ("table_regroup_deltas", keyed.table_regroup_deltas, keyed.TABLE_REGROUP_DELTAS_SQL),
 ]
 
 
@@ -54,3 +56,13 @@ def test_job_matches_sql(spark, data_dir, name, job, sql):
 def test_records_dedupe_matches_sql(spark, data_dir, out_dir):
     got = spark_rows(topics.records_dedupe(spark, data_dir, out_dir))
     assert got == duck_rows(data_dir, topics.RECORDS_DEDUPE_SQL)
+
+
+def test_topic_compact_matches_sql(spark, data_dir, out_dir):
+    got = spark_rows(keyed.topic_compact(spark, data_dir, out_dir))
+    assert got == duck_rows(data_dir, keyed.TOPIC_COMPACT_SQL)
+
+
+def test_table_count_by_value_matches_sql(spark, data_dir, out_dir):
+    got = spark_rows(keyed.table_count_by_value(spark, data_dir, out_dir))
+    assert got == duck_rows(data_dir, keyed.TABLE_COUNT_BY_VALUE_SQL)
