@@ -30,3 +30,18 @@ def batch_writer(path: str, partition_by: list[str] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, f"{path}/batch_id={batch_id}", partition_by)
     return write
+
+
+def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the ``batch_id=N`` folders below ``path`` (empty if none)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids

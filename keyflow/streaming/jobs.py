@@ -6,6 +6,9 @@ checkpoint below the job folder, runs until the available input is consumed
 A stopped job started again with the same ``out_dir`` resumes from its
 checkpoint without losing or double counting anything.
 
+``starting="latest"`` skips the records already present when a job first starts
+(see ``keyflow.sources.read_record_stream_from``).
+
 Outputs are written with ``foreachBatch`` into ``batch_id=N`` folders: a
 micro-batch replayed after a failure overwrites its own folder, so every
 micro-batch lands exactly once.  The final result of an update stream is each
@@ -24,10 +27,21 @@ from keyflow.plans.payments import amount_by_name, audit_rows, decode_payments,
 from keyflow.plans.preferences import valid_votes
 from keyflow.plans.words import record_tokens
 from keyflow.session import job_dir
-from keyflow.sources import path_exists, read_table_stream, write_table
+from keyflow.sources import (list_batch_ids, path_exists, read_record_stream_from,
+                             read_table_stream, table_path, write_table)
 from keyflow.streaming.state import value_deltas
 
 
+def _source(spark: SparkSession, data_dir: str, table: str, out: str,
+            max_files_per_trigger: int | None, starting: str) -> DataFrame:
+    """The table's record files as a stream, from the oldest records or from the
+    records that arrive after the job's first start (positions kept in ``out``)."""
+    if starting == "earliest":
+        return read_table_stream(spark, data_dir, table, max_files_per_trigger)
+    return read_record_stream_from(spark, table_path(data_dir, table), starting,
+                                   f"{out}/start_positions", max_files_per_trigger)
+
+
 def _run(query_writer, checkpoint: str) -> None:
     query = (query_writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -76,7 +90,8 @@ def _empty_or(spark: SparkSession, path: str, key: str, schema: str) -> DataFram
 
 
 def word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      starting: str = "earliest") -> DataFrame:
     """Running word count over text-line records read as a stream.
 
     Copies of one record are dropped across micro-batches by a streaming
@@ -84,7 +99,7 @@ def word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     micro-batch writes the changed counts as records (word, 8-byte count).
     """
     out = out_dir or job_dir(spark, "word_count_stream")
-    lines = read_table_stream(spark, data_dir, schemas.LINE_RECORDS, max_files_per_trigger)
+    lines = _source(spark, data_dir, schemas.LINE_RECORDS, out, max_files_per_trigger, starting)
     counts = (record_tokens(lines.dropDuplicates(RECORD_ID))
               .select(F.explode("tokens").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
@@ -96,23 +111,54 @@ def word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
                           F.conv(F.hex("value"), 16, -10).cast("bigint").alias("count"))
 
 
+def _previous_totals(spark: SparkSession, path: str, batch_id: int, value_name: str) -> DataFrame:
+    """The totals table written by the latest micro-batch before ``batch_id``."""
+    earlier = [b for b in list_batch_ids(spark, path) if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], f"{value_name} string, count bigint")
+    return spark.read.parquet(f"{path}/batch_id={max(earlier)}")
+
+
 def _retractable_counts(spark: SparkSession, deltas: DataFrame, seen: DataFrame, out: str,
                         value_name: str) -> DataFrame:
-    """Sum retractions and additions per value; ``seen`` adds a zero for every value
-    carried by any record, so a value superseded within one micro-batch still
-    appears (at 0)."""
+    """Sum retractions and additions per value and emit the counts that changed.
+
+    ``seen`` adds a zero for every value carried by any record, so a value
+    superseded within one micro-batch still appears (at 0).  Each micro-batch
+    also writes the full totals table (one row per value) to ``totals``; the
+    next micro-batch compares against it and emits only values whose count
+    changed or that are new.  A replayed micro-batch compares against the same
+    earlier table, so its output is the same.
+    """
     zeros = seen.select(F.col("grp"), F.lit(0).cast("long").alias("delta"))
     counts = (deltas.unionByName(zeros).groupBy(F.col("grp").alias(value_name))
               .agg(F.sum("delta").cast("bigint").alias("count")))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(
-        f"{out}/updates",
-        extra=lambda b, i: write_table(_count_records(value_name)(b), f"{out}/records/batch_id={i}")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            before = _previous_totals(spark, f"{out}/totals", batch_id, value_name)
+            prior = before.withColumnRenamed("count", "_prior")
+            changed = (batch.join(prior, value_name, "left")
+                       .filter(F.col("_prior").isNull() | (F.col("_prior") != F.col("count")))
+                       .drop("_prior")).persist()
+            if not changed.isEmpty():
+                write_table(changed, f"{out}/updates/batch_id={batch_id}")
+                write_table(_count_records(value_name)(changed), f"{out}/records/batch_id={batch_id}")
+            totals = before.join(batch.select(value_name), value_name, "left_anti").unionByName(batch)
+            write_table(totals, f"{out}/totals/batch_id={batch_id}")
+            changed.unpersist()
+        finally:
+            batch.unpersist()
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
     _run(writer, f"{out}/checkpoint")
     return _empty_or(spark, f"{out}/updates", value_name, f"{value_name} string, count bigint")
 
 
 def preference_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             starting: str = "earliest") -> DataFrame:
     """Current colour counts over vote records read as a stream.
 
     Each user's current vote (colour and seq) is checkpointed keyed state; a
@@ -121,7 +167,7 @@ def preference_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     arriving late, or a copy, changes nothing.
     """
     out = out_dir or job_dir(spark, "preference_counts_stream")
-    votes = valid_votes(read_table_stream(spark, data_dir, schemas.VOTE_RECORDS, max_files_per_trigger))
+    votes = valid_votes(_source(spark, data_dir, schemas.VOTE_RECORDS, out, max_files_per_trigger, starting))
     updates = votes.select(
         F.col("user").alias("key"), F.col("colour").alias("value"),
         F.unix_micros("timestamp").alias("o1"), F.col("partition").cast("long").alias("o2"),
@@ -131,7 +177,8 @@ def preference_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def table_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       starting: str = "earliest") -> DataFrame:
     """Per-value key counts over the keyed colour topic read as a stream.
 
     Null keys are skipped and a null value deletes.  A key's newest record is
@@ -139,7 +186,7 @@ def table_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     change nothing.
     """
     out = out_dir or job_dir(spark, "table_count_stream")
-    records = read_table_stream(spark, data_dir, schemas.KEYED_VOTES, max_files_per_trigger)
+    records = _source(spark, data_dir, schemas.KEYED_VOTES, out, max_files_per_trigger, starting)
     updates = records.filter(F.col("key").isNotNull()).select(
         F.hex("key").alias("key"), utf8_text(F.col("value")).alias("value"),
         F.col("offset").alias("o1"), F.col("partition").cast("long").alias("o2"),
@@ -149,10 +196,11 @@ def table_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def txn_amount_by_name_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              starting: str = "earliest") -> DataFrame:
     """Running per-customer payment figures over payment records read as a stream."""
     out = out_dir or job_dir(spark, "txn_amount_by_name_stream")
-    payments = read_table_stream(spark, data_dir, schemas.TXN_RECORDS, max_files_per_trigger)
+    payments = _source(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
     decoded = decode_payments(payments.dropDuplicates(RECORD_ID))
     named = decoded.filter(F.col("txn.error").isNull() & F.col("txn.name").isNotNull())
     figures = amount_by_name(named)
@@ -163,7 +211,8 @@ def txn_amount_by_name_stream(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def transactions_rekey_exactly_once(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    max_files_per_trigger: int | None = None,
+                                    starting: str = "earliest") -> DataFrame:
     """Streaming re-key of payments into folders, each record exactly once.
 
     Copies are dropped across micro-batches by checkpointed de-duplication on the
@@ -172,7 +221,7 @@ def transactions_rekey_exactly_once(spark: SparkSession, data_dir: str, out_dir:
     into the same folders, so nothing is duplicated or lost.
     """
     out = out_dir or job_dir(spark, "transactions_rekey_exactly_once")
-    payments = read_table_stream(spark, data_dir, schemas.TXN_RECORDS, max_files_per_trigger)
+    payments = _source(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
     decoded = decode_payments(payments.dropDuplicates(RECORD_ID))
 
     def write(batch: DataFrame, batch_id: int) -> None:

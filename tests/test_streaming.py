@@ -6,11 +6,13 @@ import math
 import os
 import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from keyflow import streaming
 from keyflow.plans import keyed, payments, preferences, words
+from tests import brute
 
 
 def land(data_dir: str, landing: str, table: str, parts: int, upto: int | None = None) -> None:
@@ -68,12 +70,22 @@ def test_preference_counts_stream(spark, data_dir, landing, out_dir):
     assert {r["colour"]: r["count"] for r in got.collect()} == expected
     emitted = spark.read.parquet(f"{out_dir}/updates").collect()
     assert all(r["count"] >= 0 for r in emitted)
+    assert_only_changes_emitted(emitted, "colour")
+
+
+def assert_only_changes_emitted(emitted, key):
+    """Consecutive emitted rows of one value always carry a different count."""
+    last = {}
+    for r in sorted(emitted, key=lambda r: r["batch_id"]):
+        assert last.get(r[key]) != r["count"], (r[key], r["batch_id"])
+        last[r[key]] = r["count"]
 
 
 def test_table_count_stream(spark, data_dir, landing, out_dir):
     got = run_in_steps(spark, streaming.table_count_stream, data_dir, landing, "keyed_votes", out_dir)
     expected = {r["value"]: r["count"] for r in keyed.count_by_value(keyed._keyed(spark, data_dir)).collect()}
     assert {r["value"]: r["count"] for r in got.collect()} == expected
+    assert_only_changes_emitted(spark.read.parquet(f"{out_dir}/updates").collect(), "value")
 
 
 def test_txn_amount_by_name_stream(spark, data_dir, landing, out_dir):
@@ -97,3 +109,27 @@ def test_rekey_exactly_once(spark, data_dir, landing, out_dir):
     assert set(rows) == expected
     quarantined = spark.read.parquet(f"{out_dir}/quarantine").select("partition", "offset").collect()
     assert len(quarantined) == len(set(quarantined))
+
+
+def test_stream_from_latest_counts_only_new_records(spark, data_dir, landing, out_dir):
+    rows = pq.read_table(f"{data_dir}/line_records.parquet")
+    rows = rows.take(pc.sort_indices(rows, sort_keys=[("offset", "ascending")]))
+    cut = rows.num_rows * 2 // 3
+    folder = f"{landing}/line_records.parquet"
+    os.makedirs(folder)
+    pq.write_table(rows.slice(0, cut), f"{folder}/part-000.parquet")
+    assert streaming.word_count_stream(spark, landing, out_dir=out_dir, starting="latest").count() == 0
+
+    pq.write_table(rows.slice(cut), f"{folder}/part-001.parquet")
+    got = {r["word"]: r["count"] for r in
+           streaming.word_count_stream(spark, landing, out_dir=out_dir, starting="latest").collect()}
+    ends = {}
+    for r in rows.slice(0, cut).to_pylist():
+        ends[r["partition"]] = max(ends.get(r["partition"], 0), r["offset"] + 1)
+    fresh = [r for r in brute.distinct(rows.slice(cut).to_pylist()) if r["offset"] >= ends.get(r["partition"], 0)]
+    expected = {}
+    for r in fresh:
+        if r["value"] is not None:
+            for w in brute.java_split(brute.text(r["value"]).lower(), " "):
+                expected[w] = expected.get(w, 0) + 1
+    assert got == expected
