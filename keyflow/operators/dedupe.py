@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # (topic, partition, offset) names one record; rows sharing it are export copies.
@@ -10,19 +10,15 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), for batch inputs.
+    """One row per (topic, partition, offset).
 
     Copies agree in every column, so any row of a copy set may stand for it.  The
-    shuffle is on the record id, which is near-unique, so no task gets a hot key.
-    A ``row_number`` window sorts once, on the reduce side; an aggregate would
-    also sort every map partition (binary values force a sort-based aggregate),
-    which buys nothing when only a few percent of rows are copies.
-    Streaming inputs use ``dropDuplicates``, which keeps the ids in state.
+    de-duplication is an aggregate on the record id: its partial step collapses
+    the copies that share a map task before the exchange, so even one record
+    copied into a large share of all rows reaches the exchange once per task.
+    On a stream the ids are kept in state, so copies in later micro-batches drop.
     """
-    if records.isStreaming:
-        return records.dropDuplicates(RECORD_ID)
-    first = Window.partitionBy(*RECORD_ID).orderBy(*RECORD_ID)
-    return records.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").drop("_copy")
+    return records.dropDuplicates(RECORD_ID)
 
 
 def resend_groups(records: DataFrame) -> DataFrame:
