@@ -24,10 +24,12 @@ def add_order_bucket(df: DataFrame, order_value: Column, name: str = "_bucket",
                      target_rows: int | None = None) -> DataFrame:
     """Tag rows with a bucket number that never falls as ``order_value`` rises.
 
-    ``order_value`` is an integer that follows the group order (an offset, or the
-    microseconds of the first ordering timestamp).  Bucket width is chosen from the
-    value range and row count so that buckets hold about ``target_rows`` rows
-    (default: the session setting ``spark.keyflow.orderBucketRows``, else 2 million).
+    ``order_value`` is an integer that follows the group order.  Bucket width is
+    chosen from the value range and row count so that buckets hold about
+    ``target_rows`` rows (default: the session setting
+    ``spark.keyflow.orderBucketRows``, else 2 million).  Use it where each value is
+    held by a bounded number of rows, as an offset is within a topic partition;
+    where many rows may share a value (a timestamp), use :func:`add_range_bucket`.
     """
     if target_rows is None:
         target_rows = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
@@ -40,6 +42,26 @@ def add_order_bucket(df: DataFrame, order_value: Column, name: str = "_bucket",
     return df.withColumn(name, F.floor((order_value - F.lit(lo)) / F.lit(width)).cast("long"))
 
 
+def add_range_bucket(df: DataFrame, order_cols: list[str], path: str, name: str = "_bucket",
+                     target_rows: int | None = None) -> DataFrame:
+    """Tag rows with the number of their range of ``order_cols`` and write them to ``path``.
+
+    ``order_cols`` must be unique per row (a record's seq).  Range partitioning on
+    the whole unique order gives buckets of about ``target_rows`` rows each, even
+    when one value of the first column (one timestamp, say) is shared by a large
+    share of all rows.  The table is written once, so every later step sees the
+    same ranges.
+    """
+    spark = df.sparkSession
+    if target_rows is None:
+        target_rows = int(spark.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
+    ranges = max(1, -(-df.count() // target_rows))
+    ranged = df.repartitionByRange(ranges, *order_cols).withColumn(
+        name, F.spark_partition_id().cast("long"))
+    ranged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list[Column],
                       bucket: str, value: str, out: str, how: str = "sum",
                       inclusive: bool = True) -> DataFrame:

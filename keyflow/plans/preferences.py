@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.functions import count_to_bytes, parse_vote
-from keyflow.operators import (add_order_bucket, distinct_records, previous_in_order,
+from keyflow.operators import (add_range_bucket, distinct_records, previous_in_order,
                                running_counts)
 from keyflow.session import job_dir
 from keyflow.sources import read_records, write_and_read, write_table
@@ -143,17 +143,20 @@ def current_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user", "n.colour", "n.partition", "n.offset", "n.timestamp", "votes"))
 
 
-def preference_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def preference_changelog(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
     """Every intermediate colour count while valid votes are applied in seq order.
 
     Per vote: if the user had a colour, a ``step 0`` row with that colour's
     lowered count; then a ``step 1`` row with the vote colour's raised count.
-    The user's previous colour and the running count per colour are computed
-    over time buckets (see ``keyflow.operators.ordered``), so neither the bot
-    user nor a colour is ever sorted whole in one task.
+    The votes are cut into ranges of seq (written once to the job folder); the
+    user's previous colour and the running count per colour are computed per
+    range and carried across ranges (see ``keyflow.operators.ordered``), so
+    neither the bot user nor a colour is ever sorted whole in one task.
     """
+    out = out_dir or job_dir(spark, "preference_changelog")
     votes = valid_votes(distinct_records(_vote_records(spark, data_dir)))
-    votes = add_order_bucket(votes, F.unix_micros("timestamp"), "_bucket")
+    votes = add_range_bucket(votes, SEQ, f"{out}/ranged_votes")
     with_old = previous_in_order(votes, ["user"], SEQ, "_bucket", "colour", "_old")
     rows = F.array(
         F.when(F.col("_old").isNotNull(),
