@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow import schemas
+from keyflow.operators.commits import broadcast_if_small
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -116,15 +117,15 @@ def read_record_stream_from(spark: SparkSession, path: str, starting: str,
     records that were already present when the stream first started: their
     per-partition end offsets are saved at ``positions_path`` and every later
     micro-batch keeps only records at or past them (partitions that did not exist
-    yet are read whole).  The saved positions are small (one row per partition)
-    and are broadcast into the stream.
+    yet are read whole).  The saved positions hold one row per partition; they are
+    broadcast into the stream once counted under the broadcast limit.
     """
     stream = read_record_stream(spark, path, max_files_per_trigger)
     if starting == "earliest":
         return stream
     if starting != "latest" or positions_path is None:
         raise ValueError("starting must be 'earliest', or 'latest' with a positions_path")
-    starts = F.broadcast(start_positions(spark, path, positions_path))
+    starts = broadcast_if_small(start_positions(spark, path, positions_path))
     joined = stream.join(starts, ["topic", "partition"], "left")
     keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     return joined.filter(keep).select(*schemas.RECORD_COLUMNS)
