@@ -234,6 +234,15 @@ def preference_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.select("day", "colour", running.cast("bigint").alias("count"))
 
 
+def voter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid votes per lower-cased user and their share of all valid votes, to spot
+    users (bots) casting a large fraction of them.  Copies count once."""
+    votes = valid_votes(distinct_records(_vote_records(spark, data_dir)))
+    per_user = votes.groupBy("user").agg(F.count(F.lit(1)).alias("votes"))
+    total = per_user.agg(F.sum("votes")).first()[0] or 0
+    return per_user.select("user", "votes", (F.col("votes") / F.lit(max(total, 1))).alias("share"))
+
+
 def approx_distinct_voters(spark: SparkSession, data_dir: str,
                            rsd: float = DISTINCT_RSD) -> DataFrame:
     """HyperLogLog++ estimate of the users with at least one valid vote."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import header_count, utf8_text, utf8_valid
@@ -35,6 +35,16 @@ def records_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return resend_groups(read_all_records(spark, data_dir))
 
 
+def _with_prior_max(records: DataFrame) -> DataFrame:
+    """Distinct records with ``ts`` (micros) and ``prior_max``: the greatest ``ts`` at a
+    lower offset of the same topic partition, over offset buckets."""
+    distinct = distinct_records(records.select("topic", "partition", "offset", "timestamp"))
+    bucketed = add_order_bucket(distinct.withColumn("ts", F.unix_micros("timestamp")),
+                                F.col("offset"), "_bucket")
+    return running_aggregate(bucketed, ["topic", "partition"], [F.col("offset")], "_bucket",
+                             "ts", "prior_max", how="max", inclusive=False)
+
+
 def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, copies, offset and time range, late records.
 
@@ -47,11 +57,7 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("offset").alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
-    distinct = distinct_records(rows).withColumn("ts", F.unix_micros("timestamp"))
-    bucketed = add_order_bucket(distinct, F.col("offset"), "_bucket")
-    prior = running_aggregate(bucketed, ["topic", "partition"], [F.col("offset")], "_bucket",
-                              "ts", "prior_max", how="max", inclusive=False)
-    late = (prior.groupBy("topic", "partition")
+    late = (_with_prior_max(rows).groupBy("topic", "partition")
             .agg(F.sum((F.col("ts") < F.col("prior_max")).cast("long")).alias("late")))
     return (basic.join(late, ["topic", "partition"], "left")
             .select("topic", "partition", "records", (F.col("rows") - F.col("records")).alias("copies"),
@@ -59,6 +65,20 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("late", F.lit(0)).cast("bigint").alias("late")))
 
 
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late records of every topic partition and how far behind they are.
+
+    A record is late when its timestamp is earlier than the greatest timestamp at
+    a lower offset of its partition; ``latest_before`` is that greatest timestamp
+    and ``behind_seconds`` the gap.
+    """
+    prior = _with_prior_max(read_all_records(spark, data_dir))
+    return (prior.filter(F.col("ts") < F.col("prior_max"))
+            .select("topic", "partition", "offset", "timestamp",
+                    F.timestamp_micros("prior_max").alias("latest_before"),
+                    ((F.col("prior_max") - F.col("ts")) / F.lit(1_000_000.0)).alias("behind_seconds")))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and topic partition: current commit, partition end and records left.
 
@@ -93,6 +113,30 @@ def records_after_commits(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("group_id", "topic", "partition", "offset", "timestamp"))
 
 
+def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that move a group's position backwards (resets), with the number of
+    distinct records the group will read again because of each.
+
+    Commits are taken in (commit_ts, committed_offset) order per group and topic
+    partition; verbatim repeats count once.  ``reread`` counts the records from
+    the new position up to the previous one.
+    """
+    commits = read_offset_commits(spark, data_dir).dropDuplicates()
+    order = Window.partitionBy("group_id", "topic", "partition").orderBy("commit_ts", "committed_offset")
+    resets = (commits.withColumn("previous_offset", F.lag("committed_offset").over(order))
+              .filter(F.col("committed_offset") < F.col("previous_offset"))
+              .select("group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_offset"))
+    records = distinct_records(read_all_records(spark, data_dir).select("topic", "partition", "offset"))
+    spans = broadcast_if_small(resets)
+    reread = (records.join(spans, ["topic", "partition"])
+              .filter((F.col("offset") >= F.col("committed_offset")) & (F.col("offset") < F.col("previous_offset")))
+              .groupBy("group_id", "topic", "partition", "commit_ts", "committed_offset")
+              .agg(F.count(F.lit(1)).alias("reread")))
+    return (resets.join(reread, ["group_id", "topic", "partition", "commit_ts", "committed_offset"], "left")
+            .select("group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_offset",
+                    F.coalesce("reread", F.lit(0)).cast("bigint").alias("reread")))
+
+
 # Reference SQL (DuckDB) over the record tables and the commit log registered as
 # views under their table names; the tests compare the jobs above with them.
 

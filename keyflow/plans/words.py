@@ -53,6 +53,17 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_words(distinct_records(lines))
 
 
+def word_count_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per feed: the text-line record key as UTF-8 text, null when the
+    record has no key.  Words are made exactly as in :func:`word_count`."""
+    lines = read_records(spark, data_dir, schemas.LINE_RECORDS).select(
+        "topic", "partition", "offset", "key", "value")
+    text = lower_text(utf8_text(F.col("value")))
+    words = (distinct_records(lines).filter(F.col("value").isNotNull())
+             .select(utf8_text(F.col("key")).alias("feed"), F.explode(space_tokens(text)).alias("word")))
+    return words.groupBy("feed", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def counts_as_records(counts: DataFrame) -> DataFrame:
     """Counts as output records: UTF-8 word key, 8-byte big-endian count value."""
     return counts.select(F.encode("word", "UTF-8").alias("key"),

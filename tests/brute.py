@@ -371,3 +371,51 @@ def resend_groups(data_dir: str) -> set:
         hdrs = None if r["headers"] is None else tuple((h["key"], h["value"]) for h in r["headers"])
         groups[(r["topic"], r["partition"], r["key"], r["value"], hdrs, r["timestamp"])].add(r["offset"])
     return {(k[0], k[1], min(v), len(v) - 1) for k, v in groups.items()}
+
+
+def late_records(data_dir: str) -> set:
+    by = defaultdict(list)
+    for r in distinct(all_records(data_dir)):
+        by[(r["topic"], r["partition"])].append(r)
+    out = set()
+    for (t, p), rs in by.items():
+        running = None
+        for r in sorted(rs, key=lambda r: r["offset"]):
+            if running is not None and r["timestamp"] < running:
+                out.add((t, p, r["offset"], r["timestamp"], running,
+                         (running - r["timestamp"]) / dt.timedelta(seconds=1)))
+            running = r["timestamp"] if running is None else max(running, r["timestamp"])
+    return out
+
+
+def commit_regressions(data_dir: str) -> set:
+    commits = {tuple(sorted(c.items())) for c in load(data_dir, "offset_commits")}
+    by = defaultdict(list)
+    for c in map(dict, commits):
+        by[(c["group_id"], c["topic"], c["partition"])].append(c)
+    offsets = defaultdict(set)
+    for r in distinct(all_records(data_dir)):
+        offsets[(r["topic"], r["partition"])].add(r["offset"])
+    out = set()
+    for (g, t, p), cs in by.items():
+        cs.sort(key=lambda c: (c["commit_ts"], c["committed_offset"]))
+        for prev, cur in zip(cs, cs[1:]):
+            if cur["committed_offset"] < prev["committed_offset"]:
+                reread = sum(1 for o in offsets[(t, p)] if cur["committed_offset"] <= o < prev["committed_offset"])
+                out.add((g, t, p, cur["commit_ts"], cur["committed_offset"], prev["committed_offset"], reread))
+    return out
+
+
+def word_count_by_feed(data_dir: str) -> dict:
+    counts: Counter = Counter()
+    for r in distinct(load(data_dir, "line_records")):
+        if r["value"] is not None:
+            for w in java_split(text(r["value"]).lower(), " "):
+                counts[(text(r["key"]), w)] += 1
+    return dict(counts)
+
+
+def voter_activity(data_dir: str) -> dict:
+    votes = Counter(user for _s, user, _c, _r in valid_votes(data_dir))
+    total = sum(votes.values())
+    return {u: (n, n / total) for u, n in votes.items()}

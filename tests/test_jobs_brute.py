@@ -260,3 +260,28 @@ def test_transaction_feed(spark, data_dir, tmp_path):
         assert name in names and amount == int(amount) and 0 <= amount <= 99 and ts
     strip = lambda rows: {(r["seq"], r["value"].split(b'"timestamp"')[0]) for r in rows}
     assert strip(first) == strip(again)
+
+
+def test_late_records(spark, data_dir):
+    got = rows(topics.late_records(spark, data_dir), "topic", "partition", "offset", "timestamp",
+               "latest_before", "behind_seconds")
+    assert got == brute.late_records(data_dir)
+
+
+def test_commit_regressions(spark, data_dir):
+    got = rows(topics.commit_regressions(spark, data_dir), "group_id", "topic", "partition", "commit_ts",
+               "committed_offset", "previous_offset", "reread")
+    assert got == brute.commit_regressions(data_dir)
+
+
+def test_word_count_by_feed(spark, data_dir):
+    got = {(r["feed"], r["word"]): r["count"] for r in words.word_count_by_feed(spark, data_dir).collect()}
+    assert got == brute.word_count_by_feed(data_dir)
+
+
+def test_voter_activity(spark, data_dir):
+    got = {r["user"]: (r["votes"], r["share"]) for r in preferences.voter_activity(spark, data_dir).collect()}
+    expected = brute.voter_activity(data_dir)
+    assert got.keys() == expected.keys()
+    for user, (votes, share) in got.items():
+        assert votes == expected[user][0] and math.isclose(share, expected[user][1])
