@@ -17,16 +17,14 @@ from keyflow.functions import (append_header, first_header, has_header,
                                header_text, named_header, parse_local_timestamp,
                                transaction_json, transaction_text, utf8_text,
                                with_transaction)
-from keyflow.operators import current_commits, distinct_records, fail_on, split_at_commits
+from keyflow.operators import (approx_distinct, current_commits, distinct_records, fail_on,
+                               split_at_commits)
 from keyflow.session import job_dir
 from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
 
 # Accuracy of the quantile sketch: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 
-# Relative standard deviation asked of HyperLogLog++; 2% is then four deviations.
-DISTINCT_RSD = 0.005
-
 AUDIT_COLUMNS = ["partition", "offset", "header_key", "header_value", "name", "amount",
                  "timestamp", "error", "txn_text"]
 
@@ -218,14 +216,12 @@ def txn_latest_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("name", "n.partition", "n.offset", "n.record_ts", "n.amount", "n.payload_ts"))
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str,
-                              rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customer names among accepted payments.
-
-    Copies cannot change the figure, so records are decoded without copy removal.
-    """
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate of distinct customer names among accepted payments (bucketed
+    HyperLogLog++).  Copies cannot change the figure, so records are decoded
+    without copy removal."""
     pay = decode_payments(_payments(spark, data_dir)).filter(F.col("txn.error").isNull())
-    return pay.agg(F.approx_count_distinct("txn.name", rsd).cast("double").alias("customers"))
+    return approx_distinct(pay, F.col("txn.name"), "customers")
 
 
 def _resume_split(spark: SparkSession, data_dir: str, group_id: str):

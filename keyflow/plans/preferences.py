@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.functions import count_to_bytes, parse_vote
-from keyflow.operators import (add_range_bucket, distinct_records, previous_in_order,
+from keyflow.operators import (add_range_bucket, approx_distinct, distinct_records, previous_in_order,
                                running_counts)
 from keyflow.session import job_dir
 from keyflow.sources import read_records, write_and_read, write_table
@@ -30,8 +30,6 @@ SEQ = ["timestamp", "partition", "offset"]
 # Hash buckets of the intermediate keyed-vote table (like a keyed topic's partitions).
 KEYED_TABLE_BUCKETS = 16
 
-# Relative standard deviation asked of HyperLogLog++; 2% is then four deviations.
-DISTINCT_RSD = 0.005
 
 
 def parsed_votes(records: DataFrame) -> DataFrame:
@@ -243,8 +241,7 @@ def voter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.select("user", "votes", (F.col("votes") / F.lit(max(total, 1))).alias("share"))
 
 
-def approx_distinct_voters(spark: SparkSession, data_dir: str,
-                           rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of the users with at least one valid vote."""
+def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate of the users with at least one valid vote (bucketed HyperLogLog++)."""
     votes = valid_votes(_vote_records(spark, data_dir))
-    return votes.agg(F.approx_count_distinct("user", rsd).cast("double").alias("voters"))
+    return approx_distinct(votes, F.col("user"), "voters")

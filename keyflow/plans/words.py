@@ -18,14 +18,10 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.functions import (bytes_to_count, count_to_bytes, lower_text, space_tokens,
                                utf8_text)
-from keyflow.operators import current_commits, distinct_records, split_at_commits
+from keyflow.operators import approx_distinct, current_commits, distinct_records, split_at_commits
 from keyflow.session import job_dir
 from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
 
-# Relative standard deviation asked of HyperLogLog++; 2% is then four deviations.
-DISTINCT_RSD = 0.005
-
-
 def record_tokens(records: DataFrame) -> DataFrame:
     """Token arrays of text records with a non-null value, one row per record."""
     text = lower_text(utf8_text(F.col("value")))
@@ -112,16 +108,15 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str,
-                          rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words.
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate of the number of distinct words (bucketed HyperLogLog++ sketches).
 
-    Copies cannot change a distinct count, so no copy removal (and no shuffle
-    besides the sketch merge) is needed.
+    Copies cannot change a distinct count, so no copy removal is needed; only
+    the small per-bucket sketches are shuffled.
     """
     lines = read_records(spark, data_dir, schemas.LINE_RECORDS)
     words = record_tokens(lines).select(F.explode("tokens").alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words"))
+    return approx_distinct(words, F.col("word"), "words")
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str, phi: float = 0.001,

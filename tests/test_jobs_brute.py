@@ -285,3 +285,12 @@ def test_voter_activity(spark, data_dir):
     assert got.keys() == expected.keys()
     for user, (votes, share) in got.items():
         assert votes == expected[user][0] and math.isclose(share, expected[user][1])
+
+
+def test_approx_distinct_voters_and_customers(spark, data_dir):
+    voters = {u for _s, u, _c, _r in brute.valid_votes(data_dir)}
+    got = preferences.approx_distinct_voters(spark, data_dir).first()["voters"]
+    assert abs(got - len(voters)) <= 0.02 * len(voters)
+    names = {d[0] for _r, d in brute.payments(data_dir) if d[3] is None and d[0] is not None}
+    got = payments.approx_distinct_customers(spark, data_dir).first()["customers"]
+    assert abs(got - len(names)) <= 0.02 * len(names)
