@@ -22,8 +22,10 @@ from keyflow.operators import (approx_distinct, current_commits, distinct_record
 from keyflow.session import job_dir
 from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
 
-# Accuracy of the quantile sketch: rank error at most N / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile sketch: rank error at most N / accuracy, here 0.1% of N,
+# a tenth of the 1% allowed.  The sketch size grows with the accuracy, and every
+# map task's sketch is merged in one final task, so it is kept no larger.
+QUANTILE_ACCURACY = 1_000
 
 AUDIT_COLUMNS = ["partition", "offset", "header_key", "header_value", "name", "amount",
                  "timestamp", "error", "txn_text"]
