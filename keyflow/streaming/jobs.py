@@ -120,7 +120,7 @@ def _previous_totals(spark: SparkSession, path: str, batch_id: int, value_name:
 
 
 def _retractable_counts(spark: SparkSession, deltas: DataFrame, seen: DataFrame, out: str,
-                        value_name: str) -> DataFrame:
+                        value_name: str, view: str) -> DataFrame:
     """Sum retractions and additions per value and emit the counts that changed.
 
     ``seen`` adds a zero for every value carried by any record, so a value
@@ -128,7 +128,8 @@ def _retractable_counts(spark: SparkSession, deltas: DataFrame, seen: DataFrame,
     also writes the full totals table (one row per value) to ``totals``; the
     next micro-batch compares against it and emits only values whose count
     changed or that are new.  A replayed micro-batch compares against the same
-    earlier table, so its output is the same.
+    earlier table, so its output is the same.  The current counts (each value's
+    last emitted row) are published as the view ``view``.
     """
     zeros = seen.select(F.col("grp"), F.lit(0).cast("long").alias("delta"))
     counts = (deltas.unionByName(zeros).groupBy(F.col("grp").alias(value_name))
@@ -153,7 +154,9 @@ def _retractable_counts(spark: SparkSession, deltas: DataFrame, seen: DataFrame,
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     _run(writer, f"{out}/checkpoint")
-    return _empty_or(spark, f"{out}/updates", value_name, f"{value_name} string, count bigint")
+    current = _empty_or(spark, f"{out}/updates", value_name, f"{value_name} string, count bigint")
+    current.createOrReplaceTempView(view)
+    return current
 
 
 def preference_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -173,7 +176,8 @@ def preference_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
         F.unix_micros("timestamp").alias("o1"), F.col("partition").cast("long").alias("o2"),
         F.col("offset").alias("o3"))
     seen = updates.select(F.col("value").alias("grp"))
-    return _retractable_counts(spark, value_deltas(updates, "key"), seen, out, "colour")
+    return _retractable_counts(spark, value_deltas(updates, "key"), seen, out, "colour",
+                               "preference_counts_stream")
 
 
 def table_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -192,7 +196,8 @@ def table_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.col("offset").alias("o1"), F.col("partition").cast("long").alias("o2"),
         F.lit(0).cast("long").alias("o3"))
     seen = updates.filter(F.col("value").isNotNull()).select(F.col("value").alias("grp"))
-    return _retractable_counts(spark, value_deltas(updates, "key"), seen, out, "value")
+    return _retractable_counts(spark, value_deltas(updates, "key"), seen, out, "value",
+                               "table_count_stream")
 
 
 def txn_amount_by_name_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
