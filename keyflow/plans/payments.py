@@ -8,6 +8,8 @@ whose hot customer (a tenth of all rows) is absorbed by partial aggregation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -20,7 +22,8 @@ from keyflow.functions import (append_header, first_header, has_header,
 from keyflow.operators import (approx_distinct, current_commits, distinct_records, fail_on,
                                split_at_commits)
 from keyflow.session import job_dir
-from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
+from keyflow.sources import (append_run, read_offset_commits, read_records, write_and_read,
+                             write_table)
 
 # Accuracy of the quantile sketch: rank error at most N / accuracy, here 0.1% of N,
 # a tenth of the 1% allowed.  The sketch size grows with the accuracy, and every
@@ -80,13 +83,16 @@ def audit_rows(payments: DataFrame) -> DataFrame:
         .alias("txn_text"))
 
 
-def header_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def header_audit(spark: SparkSession, data_dir: str, audit_dir: str | None = None,
+                 run_id: str | None = None) -> DataFrame:
     """Audit every payment record into an append-only audit table.
 
-    Each run writes its rows once into its own folder of the audit table.
+    The run's rows are appended to ``audit_dir`` as the partition ``run_id=...``
+    (a fresh id unless given; a rerun with the same id replaces its own rows), and
+    this run's rows are returned.
     """
-    out = out_dir or job_dir(spark, "header_audit")
-    return write_and_read(spark, audit_rows(decoded(spark, data_dir)), out)
+    table = audit_dir or job_dir(spark, "header_audit", "table")
+    return append_run(spark, audit_rows(decoded(spark, data_dir)), table, run_id or uuid.uuid4().hex)
 
 
 def _rekey_outputs(spark: SparkSession, payments: DataFrame, out: str) -> DataFrame:
@@ -260,11 +266,16 @@ def transactions_rekey_resume(spark: SparkSession, data_dir: str, group_id: str
 
 
 def header_audit_resume(spark: SparkSession, data_dir: str, group_id: str = "payments-audit",
-                        out_dir: str | None = None) -> DataFrame:
-    """Restart the header audit from ``group_id``'s committed positions and append
-    the new audit rows, then write the new positions."""
-    out = out_dir or job_dir(spark, "header_audit_resume")
+                        audit_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Restart the header audit from ``group_id``'s committed positions.
+
+    The new audit rows are appended to the audit table as this run's partition,
+    and the new positions are written into the same partition last, so a run
+    whose positions exist has all its rows.
+    """
+    table = audit_dir or job_dir(spark, "header_audit_resume", "table")
+    run = run_id or uuid.uuid4().hex
     positions, after = _resume_split(spark, data_dir, group_id)
-    rows = write_and_read(spark, audit_rows(decode_payments(distinct_records(after))), f"{out}/audit")
-    write_table(_new_positions(positions, after), f"{out}/positions")
+    rows = append_run(spark, audit_rows(decode_payments(distinct_records(after))), table, run)
+    write_table(_new_positions(positions, after), f"{table}/_positions/run_id={run}")
     return rows

@@ -21,6 +21,17 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
+def append_run(spark: SparkSession, df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
+    """Append ``df`` to an append-only table as the partition ``run_id=<run_id>``.
+
+    A rerun with the same ``run_id`` replaces only its own partition, so every
+    run's rows are in the table exactly once.  Returns this run's rows as written.
+    """
+    path = f"{table_dir}/run_id={run_id}"
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def batch_writer(path: str, partition_by: list[str] | None = None):
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``.
 

@@ -294,3 +294,13 @@ def test_approx_distinct_voters_and_customers(spark, data_dir):
     names = {d[0] for _r, d in brute.payments(data_dir) if d[3] is None and d[0] is not None}
     got = payments.approx_distinct_customers(spark, data_dir).first()["customers"]
     assert abs(got - len(names)) <= 0.02 * len(names)
+
+
+def test_audit_table_appends_each_run_once(spark, data_dir, tmp_path):
+    table = str(tmp_path / "audit")
+    first = payments.header_audit(spark, data_dir, table, run_id="first").count()
+    payments.header_audit(spark, data_dir, table, run_id="first")
+    resumed = payments.header_audit_resume(spark, data_dir, audit_dir=table, run_id="resume").count()
+    whole = spark.read.parquet(table)
+    assert whole.count() == first + resumed
+    assert {r["run_id"] for r in whole.select("run_id").distinct().collect()} == {"first", "resume"}
