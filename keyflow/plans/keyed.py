@@ -26,13 +26,14 @@ def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, data_dir, schemas.KEYED_VOTES).filter(F.col("key").isNotNull())
 
 
-def newest_records(records: DataFrame) -> DataFrame:
-    """Each non-null key's newest record, deletes included, all columns kept.
+def newest_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each non-null key's newest record, deletes included, with the ``keep`` columns
+    (default: the whole record).
 
     Copies share offset and content, so they cannot change the newest record and
-    no copy-removal shuffle is needed.
+    no copy-removal shuffle is needed.  Columns not kept are not read.
     """
-    keep = [c for c in schemas.RECORD_COLUMNS if c != "key"]
+    keep = keep or [c for c in schemas.RECORD_COLUMNS if c != "key"]
     return latest_per_key(records.filter(F.col("key").isNotNull()), "key", LOG_ORDER, keep)
 
 
@@ -45,7 +46,7 @@ def as_text_table(newest: DataFrame) -> DataFrame:
 
 def table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed colour topic as an upsert table: newest value per key, deletes applied."""
-    return as_text_table(newest_records(_keyed(spark, data_dir)))
+    return as_text_table(newest_records(_keyed(spark, data_dir), TABLE_COLUMNS[1:]))
 
 
 def topic_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,28 +67,35 @@ def stream_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = distinct_records(_keyed(spark, data_dir).select(
-        "topic", "partition", "offset", "key", "value"))
+def _deltas(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Retraction/addition rows; the copy-free keyed records are written once to
+    ``out`` first, since the ordered steps read them in several branches."""
+    records = write_and_read(spark, distinct_records(_keyed(spark, data_dir).select(
+        "topic", "partition", "offset", "key", "value")), f"{out}/records")
     return regroup_deltas(records, "key", "value", LOG_ORDER, F.col("offset"))
 
 
-def table_regroup_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_regroup_deltas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The table regrouped by value: per update a retraction from the old group
     (step 0, delta -1) and an addition to the new one (step 1, delta +1)."""
-    return _deltas(spark, data_dir).select(
+    out = out_dir or job_dir(spark, "table_regroup_deltas")
+    return _deltas(spark, data_dir, out).select(
         "partition", "offset", F.col("step").cast("int"), utf8_text(F.col("key")).alias("key"),
         utf8_text(F.col("grp")).alias("grp"), F.col("delta").cast("int"))
 
 
-def table_count_every_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_count_every_step(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
     """Every intermediate per-value key count, one per retraction and addition.
 
     Records are applied in log order (offset, then partition); a key always
     stays in one partition, so each key sees its own records in offset order.
-    The running count per value is computed over offset buckets.
+    The running count per value is computed over offset buckets, from deltas
+    written once to the job folder.
     """
-    deltas = _deltas(spark, data_dir).withColumn("grp", utf8_text(F.col("grp")))
+    out = out_dir or job_dir(spark, "table_count_every_step")
+    deltas = write_and_read(spark, _deltas(spark, data_dir, out).withColumn("grp", utf8_text(F.col("grp"))),
+                            f"{out}/deltas")
     counted = running_counts(deltas, "grp", ["offset", "partition", "step"])
     return counted.select("partition", "offset", F.col("step").cast("int"),
                           utf8_text(F.col("key")).alias("key"), F.col("grp").alias("value"),

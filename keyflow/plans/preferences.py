@@ -162,6 +162,7 @@ def preference_changelog(spark: SparkSession, data_dir: str,
         F.struct(F.lit(1).alias("step"), F.col("colour").alias("colour"), F.lit(1).alias("delta")))
     deltas = (with_old.select(*SEQ, "_bucket", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("d"))
               .select(*SEQ, "_bucket", "d.step", "d.colour", "d.delta"))
+    deltas = write_and_read(spark, deltas, f"{out}/deltas")
     counted = running_counts(deltas, "colour", [*SEQ, "step"])
     return counted.select("timestamp", "partition", "offset", F.col("step").cast("int"), "colour", "count")
 

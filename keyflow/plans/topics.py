@@ -35,17 +35,20 @@ def records_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return resend_groups(read_all_records(spark, data_dir))
 
 
-def _with_prior_max(records: DataFrame) -> DataFrame:
+def _with_prior_max(records: DataFrame, path: str) -> DataFrame:
     """Distinct records with ``ts`` (micros) and ``prior_max``: the greatest ``ts`` at a
-    lower offset of the same topic partition, over offset buckets."""
-    distinct = distinct_records(records.select("topic", "partition", "offset", "timestamp"))
+    lower offset of the same topic partition, over offset buckets.  The distinct
+    records are written to ``path`` once, since the ordered steps read them twice."""
+    spark = records.sparkSession
+    distinct = write_and_read(
+        spark, distinct_records(records.select("topic", "partition", "offset", "timestamp")), path)
     bucketed = add_order_bucket(distinct.withColumn("ts", F.unix_micros("timestamp")),
                                 F.col("offset"), "_bucket")
     return running_aggregate(bucketed, ["topic", "partition"], [F.col("offset")], "_bucket",
                              "ts", "prior_max", how="max", inclusive=False)
 
 
-def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per topic partition: records, copies, offset and time range, late records.
 
     A record is late when its timestamp is earlier than the greatest timestamp at a
@@ -57,7 +60,8 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("offset").alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
-    late = (_with_prior_max(rows).groupBy("topic", "partition")
+    out = out_dir or job_dir(spark, "topic_partition_stats")
+    late = (_with_prior_max(rows, f"{out}/distinct").groupBy("topic", "partition")
             .agg(F.sum((F.col("ts") < F.col("prior_max")).cast("long")).alias("late")))
     return (basic.join(late, ["topic", "partition"], "left")
             .select("topic", "partition", "records", (F.col("rows") - F.col("records")).alias("copies"),
@@ -65,14 +69,15 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("late", F.lit(0)).cast("bigint").alias("late")))
 
 
-def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The late records of every topic partition and how far behind they are.
 
     A record is late when its timestamp is earlier than the greatest timestamp at
     a lower offset of its partition; ``latest_before`` is that greatest timestamp
     and ``behind_seconds`` the gap.
     """
-    prior = _with_prior_max(read_all_records(spark, data_dir))
+    out = out_dir or job_dir(spark, "late_records")
+    prior = _with_prior_max(read_all_records(spark, data_dir), f"{out}/distinct")
     return (prior.filter(F.col("ts") < F.col("prior_max"))
             .select("topic", "partition", "offset", "timestamp",
                     F.timestamp_micros("prior_max").alias("latest_before"),
