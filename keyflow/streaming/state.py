@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -60,34 +61,38 @@ def newest_per_key_in_partition(df: DataFrame, key: str) -> DataFrame:
 def _newest_value_state():
     """The state function for :func:`value_deltas`, built as a closure so that it is
     shipped to Python workers by value and needs no installed package there."""
-    order = list(ORDER_COLUMNS)
+    first, second, third = ORDER_COLUMNS
 
     def apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
+        best, best_value = None, None
         for pdf in batches:
-            if not len(pdf):
+            n = len(pdf)
+            if not n:
                 continue
-            top = pdf.sort_values(order, kind="stable").iloc[-1]
-            cand = (int(top[order[0]]), int(top[order[1]]), int(top[order[2]]))
-            if best is None or cand > best[0]:
-                best = (cand, None if pd.isna(top["value"]) else str(top["value"]))
+            o1, o2, o3 = pdf[first].to_numpy(), pdf[second].to_numpy(), pdf[third].to_numpy()
+            i = int(np.lexsort((o3, o2, o1))[-1]) if n > 1 else 0
+            cand = (int(o1[i]), int(o2[i]), int(o3[i]))
+            if best is None or cand > best:
+                value = pdf["value"].iat[i]
+                best, best_value = cand, (None if pd.isna(value) else str(value))
         if best is None:
             return
-        old_value, old_order = None, None
+        old_value = None
         if state.exists:
             stored = state.get
-            old_value, old_order = stored[0], (stored[1], stored[2], stored[3])
-        if old_order is not None and best[0] <= old_order:
-            return
-        new_value = best[1]
-        state.update((new_value, *best[0]))
-        rows = []
+            if best <= (stored[1], stored[2], stored[3]):
+                return
+            old_value = stored[0]
+        state.update((best_value, *best))
+        groups, deltas = [], []
         if old_value is not None:
-            rows.append((old_value, -1))
-        if new_value is not None:
-            rows.append((new_value, 1))
-        if rows:
-            yield pd.DataFrame(rows, columns=["grp", "delta"])
+            groups.append(old_value)
+            deltas.append(-1)
+        if best_value is not None:
+            groups.append(best_value)
+            deltas.append(1)
+        if groups:
+            yield pd.DataFrame({"grp": groups, "delta": deltas})
 
     return apply
 
