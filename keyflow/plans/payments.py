@@ -30,10 +30,6 @@ from keyflow.sources import (append_run, read_offset_commits, read_records, writ
 # map task's sketch is merged in one final task, so it is kept no larger.
 QUANTILE_ACCURACY = 1_000
 
-AUDIT_COLUMNS = ["partition", "offset", "header_key", "header_value", "name", "amount",
-                 "timestamp", "error", "txn_text"]
-
-
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, data_dir, schemas.TXN_RECORDS)
 
