@@ -141,32 +141,44 @@ def current_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user", "n.colour", "n.partition", "n.offset", "n.timestamp", "votes"))
 
 
-def preference_changelog(spark: SparkSession, data_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
-    """Every intermediate colour count while valid votes are applied in seq order.
-
-    Per vote: if the user had a colour, a ``step 0`` row with that colour's
-    lowered count; then a ``step 1`` row with the vote colour's raised count.
-    The votes are cut into ranges of seq (written once to the job folder); the
-    user's previous colour and the running count per colour are computed per
-    range and carried across ranges (see ``keyflow.operators.ordered``), so
-    neither the bot user nor a colour is ever sorted whole in one task.
+def changelog_steps(spark: SparkSession, votes: DataFrame, work: str) -> DataFrame:
+    """Step rows for valid votes applied one at a time in seq order.
+
+    ``votes`` holds timestamp, partition, offset, user, colour and optionally
+    ``_prev_colour``, the user's colour before these votes.  The votes are cut
+    into seq ranges (written to ``work``); each vote's previous colour and the
+    running count per colour (counting from 0) are computed per range and
+    carried across ranges, so neither a hot user nor a colour is handled whole
+    by one task.  Returns timestamp, partition, offset, step, colour, count.
     """
-    out = out_dir or job_dir(spark, "preference_changelog")
-    votes = valid_votes(distinct_records(_vote_records(spark, data_dir)))
-    votes = add_range_bucket(votes, SEQ, f"{out}/ranged_votes")
-    with_old = previous_in_order(votes, ["user"], SEQ, "_bucket", "colour", "_old")
+    ranged = add_range_bucket(votes, SEQ, f"{work}/ranged_votes")
+    with_old = previous_in_order(ranged, ["user"], SEQ, "_bucket", "colour", "_old")
+    if "_prev_colour" in votes.columns:
+        with_old = with_old.withColumn("_old", F.coalesce("_old", "_prev_colour"))
     rows = F.array(
         F.when(F.col("_old").isNotNull(),
                F.struct(F.lit(0).alias("step"), F.col("_old").alias("colour"), F.lit(-1).alias("delta"))),
         F.struct(F.lit(1).alias("step"), F.col("colour").alias("colour"), F.lit(1).alias("delta")))
     deltas = (with_old.select(*SEQ, "_bucket", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("d"))
               .select(*SEQ, "_bucket", "d.step", "d.colour", "d.delta"))
-    deltas = write_and_read(spark, deltas, f"{out}/deltas")
+    deltas = write_and_read(spark, deltas, f"{work}/deltas")
     counted = running_counts(deltas, "colour", [*SEQ, "step"])
     return counted.select("timestamp", "partition", "offset", F.col("step").cast("int"), "colour", "count")
 
 
+def preference_changelog(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Every intermediate colour count while valid votes are applied in seq order.
+
+    Per vote: if the user had a colour, a ``step 0`` row with that colour's
+    lowered count; then a ``step 1`` row with the vote colour's raised count
+    (see :func:`changelog_steps` for how the order is cut across tasks).
+    """
+    out = out_dir or job_dir(spark, "preference_changelog")
+    votes = valid_votes(distinct_records(_vote_records(spark, data_dir)))
+    return changelog_steps(spark, votes, out)
+
+
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

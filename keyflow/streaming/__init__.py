@@ -1,16 +1,18 @@
 """Streaming jobs with checkpointed state (Structured Streaming)."""
 
 from keyflow.streaming.jobs import (
+    preference_changelog_stream,
     preference_counts_stream,
     table_count_stream,
     transactions_rekey_exactly_once,
     txn_amount_by_name_stream,
     word_count_stream,
 )
-from keyflow.streaming.state import newest_per_key_in_partition, value_deltas
+from keyflow.streaming.state import newest_per_key_in_partition, previous_values, value_deltas
 
 __all__ = [
-    "newest_per_key_in_partition", "preference_counts_stream", "table_count_stream",
+    "newest_per_key_in_partition", "preference_changelog_stream", "preference_counts_stream",
+    "previous_values", "table_count_stream",
     "transactions_rekey_exactly_once", "txn_amount_by_name_stream", "value_deltas",
     "word_count_stream",
 ]

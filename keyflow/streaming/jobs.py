@@ -24,12 +24,12 @@ from keyflow import schemas
 from keyflow.functions import count_to_bytes, utf8_text
 from keyflow.operators import RECORD_ID
 from keyflow.plans.payments import amount_by_name, audit_rows, decode_payments, rejected, rekeyed
-from keyflow.plans.preferences import valid_votes
+from keyflow.plans.preferences import changelog_steps, valid_votes
 from keyflow.plans.words import record_tokens
 from keyflow.session import job_dir
 from keyflow.sources import (list_batch_ids, path_exists, read_record_stream_from,
-                             read_table_stream, table_path, write_table)
-from keyflow.streaming.state import value_deltas
+                             read_table_stream, table_path, write_and_read, write_table)
+from keyflow.streaming.state import previous_values, value_deltas
 
 
 def _source(spark: SparkSession, data_dir: str, table: str, out: str,
@@ -180,6 +180,70 @@ def preference_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
                                "preference_counts_stream")
 
 
+def preference_changelog_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None,
+                                starting: str = "earliest") -> DataFrame:
+    """Every intermediate colour count, emitted by a streaming job.
+
+    Within each micro-batch the valid votes newer than their user's current vote
+    are applied in seq order; each gives a ``step 0`` row (the user's previous
+    colour, lowered) when the user had one and a ``step 1`` row (the vote's
+    colour, raised).  Counts continue from the totals after the previous
+    micro-batch.  A vote older than its user's current one (a late arrival or a
+    copy) is not applied.
+
+    The keyed state step sees only each user's newest vote per input partition
+    and returns the user's colour and seq from before the micro-batch; the
+    ordering inside the micro-batch uses the same seq-range buckets as the batch
+    changelog, so neither a hot user nor a colour is handled whole by one task.
+    """
+    out = out_dir or job_dir(spark, "preference_changelog_stream")
+    votes = valid_votes(_source(spark, data_dir, schemas.VOTE_RECORDS, out, max_files_per_trigger, starting))
+    updates = votes.select(
+        F.col("user").alias("key"), F.col("colour").alias("value"),
+        F.unix_micros("timestamp").alias("o1"), F.col("partition").cast("long").alias("o2"),
+        F.col("offset").alias("o3"))
+    tagged = (updates.withColumn("kind", F.lit("vote"))
+              .unionByName(previous_values(updates, "key").withColumn("kind", F.lit("previous"))))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        work = f"{out}/work/batch_id={batch_id}"
+        batch = batch.persist()
+        try:
+            seq = F.struct("o1", "o2", "o3")
+            prev = batch.filter(F.col("kind") == "previous").select(
+                F.col("key").alias("user"), F.col("value").alias("_prev_colour"),
+                F.when(F.col("o1").isNotNull(), seq).alias("_prev_seq"))
+            fresh = (batch.filter(F.col("kind") == "vote").dropDuplicates(["o1", "o2", "o3"])
+                     .join(prev, F.col("key") == F.col("user"), "left")
+                     .filter(F.col("_prev_seq").isNull() | (seq > F.col("_prev_seq")))
+                     .select(F.timestamp_micros("o1").alias("timestamp"),
+                             F.col("o2").cast("int").alias("partition"), F.col("o3").alias("offset"),
+                             "user", F.col("value").alias("colour"), "_prev_colour"))
+            if fresh.isEmpty():
+                return
+            steps = changelog_steps(spark, fresh, work)
+            before = _previous_totals(spark, f"{out}/totals", batch_id, "colour")
+            rows = (steps.join(before.withColumnRenamed("count", "_before"), "colour", "left")
+                    .select("timestamp", "partition", "offset", "step", "colour",
+                            (F.col("count") + F.coalesce("_before", F.lit(0))).cast("bigint").alias("count")))
+            changelog = write_and_read(spark, rows, f"{out}/changelog/batch_id={batch_id}")
+            last = changelog.groupBy("colour").agg(
+                F.max_by("count", F.struct("timestamp", "partition", "offset", "step")).alias("count"))
+            totals = before.join(last.select("colour"), "colour", "left_anti").unionByName(last)
+            write_table(totals, f"{out}/totals/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = tagged.writeStream.outputMode("append").foreachBatch(write)
+    _run(writer, f"{out}/checkpoint")
+    if not path_exists(spark, f"{out}/changelog"):
+        return spark.createDataFrame(
+            [], "timestamp timestamp, partition int, offset bigint, step int, colour string, count bigint")
+    return spark.read.parquet(f"{out}/changelog").select(
+        "timestamp", "partition", "offset", "step", "colour", "count")
+
+
 def table_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None,
                        starting: str = "earliest") -> DataFrame:

@@ -106,3 +106,53 @@ def value_deltas(df: DataFrame, key: str) -> DataFrame:
     reduced = newest_per_key_in_partition(df, key)
     return reduced.groupBy(key).applyInPandasWithState(
         _newest_value_state(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+PREVIOUS_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("o1", T.LongType()),
+    T.StructField("o2", T.LongType()),
+    T.StructField("o3", T.LongType()),
+])
+
+
+def _previous_value_state():
+    """State function for :func:`previous_values`: emits each touched key's stored
+    value and order from before this micro-batch, then keeps the newest record."""
+    first, second, third = ORDER_COLUMNS
+
+    def apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best, best_value = None, None
+        for pdf in batches:
+            n = len(pdf)
+            if not n:
+                continue
+            o1, o2, o3 = pdf[first].to_numpy(), pdf[second].to_numpy(), pdf[third].to_numpy()
+            i = int(np.lexsort((o3, o2, o1))[-1]) if n > 1 else 0
+            cand = (int(o1[i]), int(o2[i]), int(o3[i]))
+            if best is None or cand > best:
+                value = pdf["value"].iat[i]
+                best, best_value = cand, (None if pd.isna(value) else str(value))
+        if best is None:
+            return
+        stored = state.get if state.exists else (None, None, None, None)
+        if stored[1] is None or best > (stored[1], stored[2], stored[3]):
+            state.update((best_value, *best))
+        yield pd.DataFrame({"key": [key[0]], "value": [stored[0]], "o1": [stored[1]],
+                            "o2": [stored[2]], "o3": [stored[3]]},
+                           columns=["key", "value", "o1", "o2", "o3"])
+
+    return apply
+
+
+def previous_values(df: DataFrame, key: str) -> DataFrame:
+    """Per key touched by a micro-batch: its stored value and order from before the
+    micro-batch (nulls for a new key); the state then keeps the newest record.
+
+    Like :func:`value_deltas`, only each key's newest row per input partition
+    reaches the keyed state.
+    """
+    reduced = newest_per_key_in_partition(df, key)
+    return reduced.groupBy(key).applyInPandasWithState(
+        _previous_value_state(), PREVIOUS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

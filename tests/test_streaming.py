@@ -133,3 +133,43 @@ def test_stream_from_latest_counts_only_new_records(spark, data_dir, landing, ou
             for w in brute.java_split(brute.text(r["value"]).lower(), " "):
                 expected[w] = expected.get(w, 0) + 1
     assert got == expected
+
+
+def simulate_changelog(batches):
+    """Every-step rows of micro-batches applied in order: within a batch, votes newer
+    than their user's current vote, in seq order."""
+    current, counts, out = {}, {}, set()
+    for rows in batches:
+        fresh = {}
+        for r in rows:
+            _raw, user, colour, reason = brute.parse_vote(r["value"])
+            if reason is None:
+                fresh[brute.seq(r)] = (user, colour, r)
+        for s in sorted(fresh):
+            user, colour, r = fresh[s]
+            if user in current and s <= current[user][0]:
+                continue
+            if user in current:
+                old = current[user][1]
+                counts[old] -= 1
+                out.add((r["timestamp"], r["partition"], r["offset"], 0, old, counts[old]))
+            counts[colour] = counts.get(colour, 0) + 1
+            current[user] = (s, colour)
+            out.add((r["timestamp"], r["partition"], r["offset"], 1, colour, counts[colour]))
+    return out
+
+
+def test_preference_changelog_stream(spark, data_dir, landing, out_dir):
+    got = run_in_steps(spark, streaming.preference_changelog_stream, data_dir, landing, "vote_records", out_dir)
+    got_rows = [(r["timestamp"], r["partition"], r["offset"], r["step"], r["colour"], r["count"])
+                for r in got.collect()]
+    assert len(got_rows) == len(set(got_rows))
+    files = sorted(os.listdir(f"{landing}/vote_records.parquet"))
+    batches = [brute.load(f"{landing}/vote_records.parquet", f[:-len(".parquet")]) for f in files]
+    assert set(got_rows) == simulate_changelog(batches)
+    assert all(row[5] >= 0 for row in got_rows)
+    last_batch = max(int(d.split("=")[1]) for d in os.listdir(f"{out_dir}/totals") if d.startswith("batch_id="))
+    totals = {r["colour"]: r["count"] for r in spark.read.parquet(f"{out_dir}/totals/batch_id={last_batch}").collect()}
+    votes = preferences.valid_votes(preferences._vote_records(spark, data_dir))
+    final = {r["colour"]: r["count"] for r in preferences.current_counts(votes).collect()}
+    assert {c: n for c, n in totals.items() if n} == {c: n for c, n in final.items() if n}
