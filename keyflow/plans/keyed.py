@@ -162,13 +162,14 @@ _NEWEST_PER_KEY = """(SELECT * FROM (
 
 # Reference SQL for :func:`table_latest`.
 TABLE_LATEST_SQL = f"""
-SELECT decode(key) AS key, decode(value) AS value, "partition", "offset", "timestamp"
+SELECT decode(key) AS key, decode(value) AS value, "partition", "offset",
+       timezone('UTC', "timestamp") AS "timestamp"
 FROM {_NEWEST_PER_KEY} WHERE value IS NOT NULL
 """
 
 # Reference SQL for :func:`topic_compact`.
 TOPIC_COMPACT_SQL = f"""
-SELECT key, value, topic, "partition", "offset", "timestamp", headers
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", headers
 FROM {_NEWEST_PER_KEY} WHERE value IS NOT NULL
 """
 

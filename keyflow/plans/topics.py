@@ -144,6 +144,7 @@ def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the record tables and the commit log registered as
 # views under their table names; the tests compare the jobs above with them.
+# Timestamps are returned as UTC wall-clock values, as a UTC Spark session shows them.
 
 _ALL_RECORDS = """(SELECT * FROM line_records UNION ALL SELECT * FROM vote_records
   UNION ALL SELECT * FROM keyed_votes UNION ALL SELECT * FROM txn_records)"""
@@ -160,8 +161,8 @@ ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM recs GR
 lags AS (SELECT c.group_id, c.topic, c."partition", count(*) AS lag
          FROM cur c JOIN recs r ON r.topic = c.topic AND r."partition" = c."partition"
          WHERE r."offset" >= c.committed_offset GROUP BY ALL)
-SELECT c.group_id, c.topic, c."partition", c.committed_offset, c.commit_ts, e.end_offset,
-       coalesce(l.lag, 0) AS lag
+SELECT c.group_id, c.topic, c."partition", c.committed_offset,
+       timezone('UTC', c.commit_ts) AS commit_ts, e.end_offset, coalesce(l.lag, 0) AS lag
 FROM cur c LEFT JOIN ends e USING (topic, "partition")
 LEFT JOIN lags l USING (group_id, topic, "partition")
 """
@@ -170,7 +171,7 @@ RECORDS_AFTER_COMMITS_SQL = f"""
 WITH recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM {_ALL_RECORDS}),
 cur AS {_CURRENT_COMMITS},
 gt AS (SELECT DISTINCT group_id, topic FROM cur)
-SELECT gt.group_id, r.topic, r."partition", r."offset", r."timestamp"
+SELECT gt.group_id, r.topic, r."partition", r."offset", timezone('UTC', r."timestamp") AS "timestamp"
 FROM recs r JOIN gt ON r.topic = gt.topic
 LEFT JOIN cur c ON c.group_id = gt.group_id AND c.topic = r.topic AND c."partition" = r."partition"
 WHERE c.committed_offset IS NULL OR r."offset" >= c.committed_offset
@@ -190,7 +191,8 @@ b AS (SELECT topic, "partition", count(*) AS n_rows, count(DISTINCT "offset") AS
              min("timestamp") AS first_ts, max("timestamp") AS last_ts
       FROM allr GROUP BY ALL)
 SELECT b.topic, b."partition", b.records, b.n_rows - b.records AS copies, b.min_offset,
-       b.max_offset, b.first_ts, b.last_ts, late.late
+       b.max_offset, timezone('UTC', b.first_ts) AS first_ts, timezone('UTC', b.last_ts) AS last_ts,
+       late.late
 FROM b JOIN late USING (topic, "partition")
 """
 
@@ -202,6 +204,6 @@ FROM d GROUP BY topic, "partition", key, value, headers, "timestamp"
 
 RECORDS_DEDUPE_SQL = f"""
 SELECT DISTINCT ON (topic, "partition", "offset")
-       key, value, topic, "partition", "offset", "timestamp", headers
+       key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", headers
 FROM {_ALL_RECORDS}
 """
