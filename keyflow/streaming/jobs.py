@@ -48,7 +48,7 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batch_writer(path: str, to_records=None, extra=None):
+def _batch_writer(path: str, to_records=None):
     """foreachBatch function: write non-empty micro-batches to ``path/batch_id=N``.
 
     The micro-batch is persisted first: every action on it would otherwise run
@@ -57,11 +57,9 @@ def _batch_writer(path: str, to_records=None, extra=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            if extra is not None:
-                extra(batch, batch_id)
-            write_table(batch if to_records is None else to_records(batch), f"{path}/batch_id={batch_id}")
+            if not batch.isEmpty():
+                write_table(batch if to_records is None else to_records(batch),
+                            f"{path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
     return write
