@@ -77,8 +77,7 @@ def write_keyed_votes(spark: SparkSession, votes: DataFrame, path: str,
     no shuffle and a hot user does not load one writer.
     """
     keyed = votes.withColumn("user_bucket", F.pmod(F.xxhash64("user"), F.lit(buckets)).cast("int"))
-    write_table(keyed, path, partition_by=["user_bucket"])
-    return spark.read.parquet(path).drop("user_bucket")
+    return write_and_read(spark, keyed, path, partition_by=["user_bucket"]).drop("user_bucket")
 
 
 def _preference_job(spark: SparkSession, data_dir: str, cased: bool, name: str,

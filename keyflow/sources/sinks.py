@@ -16,9 +16,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` and return the written table, which also cuts the lineage."""
+    """Write ``df`` and return the written table, which also cuts the lineage.
+
+    The table is read back with the schema it was written with, so an empty
+    result (a partitioned write with no partitions) reads as an empty table.
+    """
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def append_run(spark: SparkSession, df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
@@ -29,7 +33,7 @@ def append_run(spark: SparkSession, df: DataFrame, table_dir: str, run_id: str)
     """
     path = f"{table_dir}/run_id={run_id}"
     write_table(df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def batch_writer(path: str, partition_by: list[str] | None = None):
