@@ -304,3 +304,94 @@ def test_audit_table_appends_each_run_once(spark, data_dir, tmp_path):
     whole = spark.read.parquet(table)
     assert whole.count() == first + resumed
     assert {r["run_id"] for r in whole.select("run_id").distinct().collect()} == {"first", "resume"}
+
+
+def test_records_decode(spark, data_dir):
+    got = rows(topics.records_decode(spark, data_dir), "topic", "partition", "offset", "key_text",
+               "value_text", "value_valid", "header_count")
+    expected = set()
+    for r in brute.distinct(brute.all_records(data_dir)):
+        valid = None
+        if r["value"] is not None:
+            try:
+                r["value"].decode("utf-8")
+                valid = True
+            except UnicodeDecodeError:
+                valid = False
+        expected.add((r["topic"], r["partition"], r["offset"], brute.text(r["key"]), brute.text(r["value"]),
+                      valid, len(r["headers"] or [])))
+    assert got == expected
+
+
+def test_reject_counts(spark, data_dir):
+    votes = {r["outcome"]: r["records"] for r in preferences.vote_reject_counts(spark, data_dir).collect()}
+    expected = {}
+    for r in brute.distinct(brute.load(data_dir, "vote_records")):
+        outcome = brute.parse_vote(r["value"])[3] or "valid"
+        expected[outcome] = expected.get(outcome, 0) + 1
+    assert votes == expected
+    txns = rows(payments.txn_reject_counts(spark, data_dir), "day", "error", "rejected")
+    counted = {}
+    for r, d in brute.payments(data_dir):
+        if d[3] is not None:
+            key = (r["timestamp"].date(), d[3])
+            counted[key] = counted.get(key, 0) + 1
+    assert txns == {(day, err, n) for (day, err), n in counted.items()}
+
+
+def test_header_backfill(spark, data_dir):
+    got = {(r["partition"], r["offset"]): r["headers"] for r in payments.txn_header_backfill(spark, data_dir).collect()}
+    for r, (name, _a, _t, err) in brute.payments(data_dir):
+        headers = r["headers"]
+        before = None if headers is None else [(h["key"], h["value"]) for h in headers]
+        after = got[(r["partition"], r["offset"])]
+        after = None if after is None else [(h["key"], h["value"]) for h in after]
+        if any(k == "name" for k, _v in (before or [])) or err is not None or name is None:
+            assert after == before
+        else:
+            assert after == (before or []) + [("name", name.encode("utf-8"))]
+
+
+def test_rekey_records_and_latest_by_name(spark, data_dir, out_dir):
+    got = {(r["source_partition"], r["source_offset"]): r
+           for r in payments.transactions_rekey_records(spark, data_dir, out_dir).collect()}
+    latest = {}
+    for r, (name, amount, ts, err) in brute.payments(data_dir):
+        if err is not None:
+            assert (r["partition"], r["offset"]) not in got
+            continue
+        row = got[(r["partition"], r["offset"])]
+        assert row["key"] == (None if name is None else name.encode("utf-8"))
+        assert row["value"].decode("utf-8") == brute.txn_json(name, amount, ts)
+        assert row["timestamp"] == r["timestamp"]
+        assert [tuple(h) for h in (row["headers"] or [])] == [(h["key"], h["value"]) for h in (r["headers"] or [])]
+        if name is not None and (name not in latest or brute.seq(r) > latest[name][0]):
+            latest[name] = (brute.seq(r), r["partition"], r["offset"], r["timestamp"], amount, ts)
+    by_name = rows(payments.txn_latest_by_name(spark, data_dir), "name", "partition", "offset", "record_ts",
+                   "amount", "payload_ts")
+    assert by_name == {(n, *v[1:]) for n, v in latest.items()}
+
+
+def test_vote_rekey_and_word_count_records(spark, data_dir, tmp_path):
+    keyed_votes = rows(preferences.vote_rekey(spark, data_dir, str(tmp_path / "v")),
+                       "partition", "offset", "timestamp", "user", "colour")
+    assert keyed_votes == {(r["partition"], r["offset"], r["timestamp"], u, c)
+                           for _s, u, c, r in brute.valid_votes(data_dir)}
+    records = words.word_count_records(spark, data_dir, str(tmp_path / "w")).collect()
+    decoded = {bytes(r["key"]).decode("utf-8"): int.from_bytes(bytes(r["value"]), "big", signed=True)
+               for r in records}
+    assert all(len(r["value"]) == 8 and r["key"] is not None for r in records)
+    assert decoded == brute.word_count(data_dir)
+
+
+def test_rekey_resume_completes_the_committed_part(spark, data_dir, tmp_path):
+    resumed = rows(payments.transactions_rekey_resume(spark, data_dir, out_dir=str(tmp_path / "r")),
+                   "partition", "offset", "key", "value")
+    commits = {(t, p): off for (g, t, p), (_ts, off) in brute.current_commits(data_dir).items()
+               if g == "payments-rekey"}
+    expected = set()
+    for r, (name, amount, ts, err) in brute.payments(data_dir):
+        start = commits.get((r["topic"], r["partition"]))
+        if err is None and start is not None and r["offset"] >= start:
+            expected.add((r["partition"], r["offset"], name, brute.txn_json(name, amount, ts)))
+    assert resumed == expected
