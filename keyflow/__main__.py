@@ -7,7 +7,7 @@ The session takes its master and settings from the usual Spark configuration
 (``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``).
 
 The job reads the exported tables in DATA_DIR; with ``--out`` its result is also
-written there as Parquet.  Jobs that write their own outputs put them below
+written as Parquet to that folder, which must not exist yet.  Jobs that write their own outputs put them below
 ``spark.checkpoint.dir`` (or the warehouse when unset).
 """
 
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -43,14 +43,15 @@ def add_order_bucket(df: DataFrame, order_value: Column, name: str = "_bucket",
 
 
 def add_range_bucket(df: DataFrame, order_cols: list[str], path: str, name: str = "_bucket",
-                     target_rows: int | None = None) -> DataFrame:
+                     target_rows: int | None = None, mode: str = "errorifexists") -> DataFrame:
     """Tag rows with the number of their range of ``order_cols`` and write them to ``path``.
 
     ``order_cols`` must be unique per row (a record's seq).  Range partitioning on
     the whole unique order gives buckets of about ``target_rows`` rows each, even
     when one value of the first column (one timestamp, say) is shared by a large
     share of all rows.  The table is written once, so every later step sees the
-    same ranges.
+    same ranges.  ``mode`` is the write mode (a streaming micro-batch replaying
+    itself passes ``"overwrite"``).
     """
     spark = df.sparkSession
     if target_rows is None:
@@ -58,7 +59,7 @@ def add_range_bucket(df: DataFrame, order_cols: list[str], path: str, name: str
     ranges = max(1, -(-df.count() // target_rows))
     ranged = df.repartitionByRange(ranges, *order_cols).withColumn(
         name, F.spark_partition_id().cast("long"))
-    ranged.write.mode("overwrite").parquet(path)
+    ranged.write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 

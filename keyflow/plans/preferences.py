@@ -140,7 +140,8 @@ def current_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user", "n.colour", "n.partition", "n.offset", "n.timestamp", "votes"))
 
 
-def changelog_steps(spark: SparkSession, votes: DataFrame, work: str) -> DataFrame:
+def changelog_steps(spark: SparkSession, votes: DataFrame, work: str,
+                    mode: str = "errorifexists") -> DataFrame:
     """Step rows for valid votes applied one at a time in seq order.
 
     ``votes`` holds timestamp, partition, offset, user, colour and optionally
@@ -149,8 +150,9 @@ def changelog_steps(spark: SparkSession, votes: DataFrame, work: str) -> DataFra
     running count per colour (counting from 0) are computed per range and
     carried across ranges, so neither a hot user nor a colour is handled whole
     by one task.  Returns timestamp, partition, offset, step, colour, count.
+    ``mode`` is the write mode of the work tables.
     """
-    ranged = add_range_bucket(votes, SEQ, f"{work}/ranged_votes")
+    ranged = add_range_bucket(votes, SEQ, f"{work}/ranged_votes", mode=mode)
     with_old = previous_in_order(ranged, ["user"], SEQ, "_bucket", "colour", "_old")
     if "_prev_colour" in votes.columns:
         with_old = with_old.withColumn("_old", F.coalesce("_old", "_prev_colour"))
@@ -160,7 +162,7 @@ def changelog_steps(spark: SparkSession, votes: DataFrame, work: str) -> DataFra
         F.struct(F.lit(1).alias("step"), F.col("colour").alias("colour"), F.lit(1).alias("delta")))
     deltas = (with_old.select(*SEQ, "_bucket", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("d"))
               .select(*SEQ, "_bucket", "d.step", "d.colour", "d.delta"))
-    deltas = write_and_read(spark, deltas, f"{work}/deltas")
+    deltas = write_and_read(spark, deltas, f"{work}/deltas", mode=mode)
     counted = running_counts(deltas, "colour", [*SEQ, "step"])
     return counted.select("timestamp", "partition", "offset", F.col("step").cast("int"), "colour", "count")
 

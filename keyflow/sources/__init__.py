@@ -13,10 +13,10 @@ from keyflow.sources.records import (
     table_path,
 )
 from keyflow.sources.sinks import (append_run, batch_writer, list_batch_ids, write_and_read,
-                                  write_table)
+                                  write_batch, write_table)
 
 __all__ = [
     "append_run", "batch_writer", "list_batch_ids", "path_exists", "read_all_records", "read_offset_commits", "read_record_stream",
     "read_record_stream_from", "read_records", "read_table_stream", "spread",
-    "start_positions", "table_path", "write_and_read", "write_table",
+    "start_positions", "table_path", "write_and_read", "write_batch", "write_table",
 ]

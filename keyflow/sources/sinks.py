@@ -6,30 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet.  Overwriting one folder per run keeps reruns idempotent."""
+                mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet to a new folder.
+
+    An existing folder is never replaced: jobs write into fresh per-run folders.
+    Only a streaming query re-writing its own micro-batch passes
+    ``mode="overwrite"`` (see :func:`write_batch`).
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def write_batch(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's output folder, replacing the folder an earlier
+    attempt of the same micro-batch left behind.
+
+    Only streaming queries call this, for ``.../batch_id=N`` folders that the
+    query itself creates; a replayed micro-batch thus lands exactly once.
+    """
+    write_table(df, path, mode="overwrite")
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
-                   partition_by: list[str] | None = None) -> DataFrame:
+                   partition_by: list[str] | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` and return the written table, which also cuts the lineage.
 
     The table is read back with the schema it was written with, so an empty
     result (a partitioned write with no partitions) reads as an empty table.
     """
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, mode)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def append_run(spark: SparkSession, df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
     """Append ``df`` to an append-only table as the partition ``run_id=<run_id>``.
 
-    A rerun with the same ``run_id`` replaces only its own partition, so every
-    run's rows are in the table exactly once.  Returns this run's rows as written.
+    Each run id is written once; a second write with the same id fails and leaves
+    the table as it was, so every run's rows are in the table exactly once.
+    Returns this run's rows as written.
     """
     path = f"{table_dir}/run_id={run_id}"
     write_table(df, path)
@@ -43,7 +59,7 @@ def batch_writer(path: str, partition_by: list[str] | None = None):
     batch once even after a failure between the write and the commit.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{path}/batch_id={batch_id}", partition_by)
+        write_table(batch, f"{path}/batch_id={batch_id}", partition_by, mode="overwrite")
     return write
 
 

@@ -28,7 +28,7 @@ from keyflow.plans.preferences import changelog_steps, valid_votes
 from keyflow.plans.words import record_tokens
 from keyflow.session import job_dir
 from keyflow.sources import (list_batch_ids, path_exists, read_record_stream_from,
-                             read_table_stream, table_path, write_and_read, write_table)
+                             read_table_stream, table_path, write_and_read, write_batch)
 from keyflow.streaming.state import previous_values, value_deltas
 
 
@@ -58,7 +58,7 @@ def _batch_writer(path: str, to_records=None):
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                write_table(batch if to_records is None else to_records(batch),
+                write_batch(batch if to_records is None else to_records(batch),
                             f"{path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
@@ -142,10 +142,10 @@ def _retractable_counts(spark: SparkSession, deltas: DataFrame, seen: DataFrame,
                        .filter(F.col("_prior").isNull() | (F.col("_prior") != F.col("count")))
                        .drop("_prior")).persist()
             if not changed.isEmpty():
-                write_table(changed, f"{out}/updates/batch_id={batch_id}")
-                write_table(_count_records(value_name)(changed), f"{out}/records/batch_id={batch_id}")
+                write_batch(changed, f"{out}/updates/batch_id={batch_id}")
+                write_batch(_count_records(value_name)(changed), f"{out}/records/batch_id={batch_id}")
             totals = before.join(batch.select(value_name), value_name, "left_anti").unionByName(batch)
-            write_table(totals, f"{out}/totals/batch_id={batch_id}")
+            write_batch(totals, f"{out}/totals/batch_id={batch_id}")
             changed.unpersist()
         finally:
             batch.unpersist()
@@ -220,16 +220,16 @@ def preference_changelog_stream(spark: SparkSession, data_dir: str, out_dir: str
                              "user", F.col("value").alias("colour"), "_prev_colour"))
             if fresh.isEmpty():
                 return
-            steps = changelog_steps(spark, fresh, work)
+            steps = changelog_steps(spark, fresh, work, mode="overwrite")
             before = _previous_totals(spark, f"{out}/totals", batch_id, "colour")
             rows = (steps.join(before.withColumnRenamed("count", "_before"), "colour", "left")
                     .select("timestamp", "partition", "offset", "step", "colour",
                             (F.col("count") + F.coalesce("_before", F.lit(0))).cast("bigint").alias("count")))
-            changelog = write_and_read(spark, rows, f"{out}/changelog/batch_id={batch_id}")
+            changelog = write_and_read(spark, rows, f"{out}/changelog/batch_id={batch_id}", mode="overwrite")
             last = changelog.groupBy("colour").agg(
                 F.max_by("count", F.struct("timestamp", "partition", "offset", "step")).alias("count"))
             totals = before.join(last.select("colour"), "colour", "left_anti").unionByName(last)
-            write_table(totals, f"{out}/totals/batch_id={batch_id}")
+            write_batch(totals, f"{out}/totals/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -294,9 +294,9 @@ def transactions_rekey_exactly_once(spark: SparkSession, data_dir: str, out_dir:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_table(rekeyed(batch), f"{out}/accepted/batch_id={batch_id}")
-            write_table(rejected(batch), f"{out}/quarantine/batch_id={batch_id}")
-            write_table(audit_rows(batch), f"{out}/audit/batch_id={batch_id}")
+            write_batch(rekeyed(batch), f"{out}/accepted/batch_id={batch_id}")
+            write_batch(rejected(batch), f"{out}/quarantine/batch_id={batch_id}")
+            write_batch(audit_rows(batch), f"{out}/audit/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

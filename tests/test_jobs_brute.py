@@ -299,7 +299,8 @@ def test_approx_distinct_voters_and_customers(spark, data_dir):
 def test_audit_table_appends_each_run_once(spark, data_dir, tmp_path):
     table = str(tmp_path / "audit")
     first = payments.header_audit(spark, data_dir, table, run_id="first").count()
-    payments.header_audit(spark, data_dir, table, run_id="first")
+    with pytest.raises(Exception, match="already exists"):
+        payments.header_audit(spark, data_dir, table, run_id="first")
     resumed = payments.header_audit_resume(spark, data_dir, audit_dir=table, run_id="resume").count()
     whole = spark.read.parquet(table)
     assert whole.count() == first + resumed
