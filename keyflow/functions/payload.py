@@ -8,7 +8,8 @@ Decoding runs entirely on Spark's JSON reader:
 * ``json_object_keys`` lists the top-level names, so unknown or mis-cased fields
   are found;
 * ``name`` and ``timestamp`` are read as variants, so an object or array is told
-  apart from a string holding the same characters;
+  apart from a string holding the same characters; a number keeps the text it
+  was written with, taken from the payload;
 * ``amount`` is read as text and accepted only if it is a plain decimal number.
 """
 
@@ -45,16 +46,37 @@ def _is_container(json_text: Column) -> Column:
     return json_text.startswith("{") | json_text.startswith("[")
 
 
-def _scalar_text(field: Column, json_text: Column) -> Column:
-    """A JSON scalar as text: strings as is, numbers and booleans as JSON text."""
+# A JSON number token, as the grammar allows it.
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _number_as_written(raw: Column, field_name: str, json_text: Column) -> Column:
+    """The number token of ``field_name`` exactly as written in ``raw``.
+
+    The parsed value is re-printed by the JSON reader (7.10 becomes 7.1), so the
+    token is taken from the raw text: the last ``"field": number`` whose value
+    equals the parsed one (the last repeat of a field wins).  In an accepted
+    payload every such match outside strings is a top-level field, since a nested
+    one would have made the payload a bad type.
+    """
+    pattern = f'"{field_name}"[ \t\n\r]*:[ \t\n\r]*({_JSON_NUMBER})'
+    same = F.filter(F.regexp_extract_all(raw, F.lit(pattern), 1),
+                    lambda c: c.cast("double") == json_text.cast("double"))
+    return F.coalesce(F.element_at(same, -1), json_text)
+
+
+def _scalar_text(field: Column, json_text: Column, raw: Column, field_name: str) -> Column:
+    """A JSON scalar as text: strings as is, booleans as JSON text, numbers as written."""
     return (F.when(field.isNull() | (json_text == "null"), F.lit(None).cast("string"))
             .when(json_text.startswith('"'), F.variant_get(field, "$", "string"))
             .when(_is_container(json_text), F.lit(None).cast("string"))
-            .otherwise(json_text))
+            .when(json_text.isin("true", "false"), json_text)
+            .otherwise(_number_as_written(raw, field_name, json_text)))
 
 
-def _decoded(text_is_null: Column, parsed: Column, keys: Column, name_json: Column,
+def _decoded(text: Column, parsed: Column, keys: Column, name_json: Column,
              ts_json: Column) -> Column:
+    text_is_null = text.isNull()
     malformed = (text_is_null | parsed.isNull() | parsed["_corrupt"].isNotNull() | keys.isNull())
     unknown = F.exists(keys, lambda k: ~k.isin(*TRANSACTION_FIELDS))
     raw_amount = parsed["amount"]
@@ -68,9 +90,9 @@ def _decoded(text_is_null: Column, parsed: Column, keys: Column, name_json: Colu
     amount = (F.when(raw_amount.isNull() | (raw_amount == ""), F.lit(0.0))
               .otherwise(raw_amount.cast("double")))
     return F.struct(
-        F.when(ok, _scalar_text(parsed["name"], name_json)).alias("name"),
+        F.when(ok, _scalar_text(parsed["name"], name_json, text, "name")).alias("name"),
         F.when(ok, amount).alias("amount"),
-        F.when(ok, _scalar_text(parsed["timestamp"], ts_json)).alias("timestamp"),
+        F.when(ok, _scalar_text(parsed["timestamp"], ts_json, text, "timestamp")).alias("timestamp"),
         error.alias("error"),
     )
 
@@ -81,11 +103,11 @@ def decode_transaction(text: Column) -> Column:
     ``error`` is ``malformed_json``, ``unknown_field`` or ``bad_type`` (the first
     failing check, in that order) and the three fields are then null.  A null,
     missing or empty amount reads as 0.0; a number or boolean in a text field
-    reads as its JSON text.  For whole tables prefer :func:`with_transaction`,
+    reads as its JSON text as written.  For whole tables prefer :func:`with_transaction`,
     which parses each value only once.
     """
     parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    return _decoded(text.isNull(), parsed, F.json_object_keys(text),
+    return _decoded(text, parsed, F.json_object_keys(text),
                     F.to_json(parsed["name"]), F.to_json(parsed["timestamp"]))
 
 
@@ -101,29 +123,80 @@ def with_transaction(df: DataFrame, text: Column, out: str = "txn") -> DataFrame
               .withColumn("_keys", F.json_object_keys(F.col("_txt")))
               .withColumn("_name_json", F.to_json(F.col("_parsed.name")))
               .withColumn("_ts_json", F.to_json(F.col("_parsed.timestamp"))))
-    decoded = _decoded(F.col("_txt").isNull(), F.col("_parsed"), F.col("_keys"),
+    decoded = _decoded(F.col("_txt"), F.col("_parsed"), F.col("_keys"),
                        F.col("_name_json"), F.col("_ts_json"))
     return staged.withColumn(out, decoded).drop("_txt", "_parsed", "_keys", "_name_json", "_ts_json")
 
 
+def _significant_digits(text: Column) -> Column:
+    """Number of significant digits in a decimal or E-notation number text."""
+    mantissa = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)", 1), r"\.", "")
+    return F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+
+
+def _shortest_text(d: Column) -> Column:
+    """The shortest decimal that reads back as ``d``, laid out as Java prints doubles."""
+    candidates = F.array(*[F.format_string(f"%.{p}e", d) for p in range(17)])
+    best = F.get(F.filter(candidates, lambda c: c.cast("double") == d), 0)
+    pattern = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
+    sign = F.regexp_extract(best, pattern, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(best, pattern, 2),
+                                       F.regexp_extract(best, pattern, 3)), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exp = F.regexp_extract(best, pattern, 4).cast("int")
+    n = F.length(digits)
+    whole = F.when(n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))).otherwise(
+        digits.substr(F.lit(1), exp + 1))
+    after = F.when(n > exp + 1, digits.substr(exp + 2, n)).otherwise(F.lit("0"))
+    plain = F.when(exp >= 0, F.concat(whole, F.lit("."), after)).otherwise(
+        F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits))
+    rest = F.when(n > 1, digits.substr(F.lit(2), n)).otherwise(F.lit("0"))
+    scientific = F.concat(digits.substr(F.lit(1), F.lit(1)), F.lit("."), rest, F.lit("E"),
+                          exp.cast("string"))
+    magnitude = F.abs(d)
+    body = F.when((magnitude >= 1e-3) & (magnitude < 1e7), plain).otherwise(scientific)
+    return F.concat(sign, body)
+
+
+def double_text(d: Column) -> Column:
+    """A double as the shortest decimal that reads back to it, with at least one
+    fraction digit, in E-notation from 10^7 up and below 10^-3 (5.0, 1.5, 1.0E7,
+    1.5E-4).
+
+    Spark prints doubles with the JVM's algorithm, which gives the shortest form
+    for up to 15 significant digits.  Longer outputs, and subnormal numbers, are
+    replaced by the shortest round-tripping ``%e`` form, laid out the same way.
+    """
+    fast = d.cast("string")
+    checked = (_significant_digits(fast) >= 16) | (F.abs(d) < 1e-300)
+    return (F.when(d.isNull() | (d == 0), fast)
+            .when(checked, _shortest_text(d))
+            .otherwise(fast))
+
+
+def _json_text(value: Column) -> Column:
+    """A string as a JSON string literal (or ``null``), escaped as Spark's JSON writer does."""
+    wrapped = F.to_json(F.array(value.cast("string")))
+    return wrapped.substr(F.lit(2), F.length(wrapped) - 2)
+
+
 def transaction_json(name: Column, amount: Column, timestamp: Column) -> Column:
     """Compact JSON in field order with nulls written out.
 
     Strings escape only quote, backslash and control characters; the amount is
-    the shortest round-tripping decimal with at least one fraction digit, in
-    E-notation from 10^7 up and below 10^-3 (5.0, 1.5, 1.0E7, 1.5E-4).
+    written by :func:`double_text`.
     """
-    return F.to_json(
-        F.struct(name.cast("string").alias("name"), amount.cast("double").alias("amount"),
-                 timestamp.cast("string").alias("timestamp")),
-        {"ignoreNullFields": "false"})
+    amount_text = F.coalesce(double_text(amount.cast("double")), F.lit("null"))
+    return F.concat(F.lit('{"name":'), _json_text(name), F.lit(',"amount":'), amount_text,
+                    F.lit(',"timestamp":'), _json_text(timestamp), F.lit("}"))
 
 
 def transaction_text(name: Column, amount: Column, timestamp: Column) -> Column:
     """``Transaction(name=N, amount=A, timestamp=T)`` with null parts written as null."""
     def part(c: Column) -> Column:
         return F.coalesce(c.cast("string"), F.lit("null"))
-    return F.concat(F.lit("Transaction(name="), part(name), F.lit(", amount="), part(amount),
+    return F.concat(F.lit("Transaction(name="), part(name), F.lit(", amount="),
+                    F.coalesce(double_text(amount.cast("double")), F.lit("null")),
                     F.lit(", timestamp="), part(timestamp), F.lit(")"))
 
 

@@ -263,6 +263,21 @@ def java_double(d: float) -> str:
     return f"{sign}{ds[0]}.{ds[1:] or '0'}E{sci}"
 
 
+def is_shortest_double_text(text: str, d: float) -> bool:
+    """True when ``text`` is a Java-layout decimal that reads back as ``d`` and has as
+    few significant digits as the shortest such decimal (ties in the last digit allowed)."""
+    if float(text) != d or math.copysign(1.0, float(text)) != math.copysign(1.0, d):
+        return False
+    expected = java_double(d)
+    if ("E" in text) != ("E" in expected) or ("." not in text):
+        return False
+
+    def digits(t: str) -> int:
+        mantissa = t.split("E")[0].lstrip("-").replace(".", "")
+        return len(mantissa.strip("0")) or 1
+    return digits(text) == digits(expected)
+
+
 def _json_str(s: str | None) -> str:
     if s is None:
         return "null"
