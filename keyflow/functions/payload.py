@@ -168,7 +168,10 @@ def double_text(d: Column) -> Column:
     replaced by the shortest round-tripping ``%e`` form, laid out the same way.
     """
     fast = d.cast("string")
-    checked = (_significant_digits(fast) >= 16) | (F.abs(d) < 1e-300)
+    # Sixteen significant digits need at least seventeen characters, so the digit
+    # count (three regular expressions) runs only on long outputs.
+    long_output = (F.length(fast) >= 17) & (_significant_digits(fast) >= 16)
+    checked = long_output | (F.abs(d) < 1e-300)
     return (F.when(d.isNull() | (d == 0), fast)
             .when(checked, _shortest_text(d))
             .otherwise(fast))
