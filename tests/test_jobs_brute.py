@@ -396,3 +396,20 @@ def test_rekey_resume_completes_the_committed_part(spark, data_dir, tmp_path):
         if err is None and start is not None and r["offset"] >= start:
             expected.add((r["partition"], r["offset"], name, brute.txn_json(name, amount, ts)))
     assert resumed == expected
+
+
+def test_compact_and_dedupe_are_idempotent(spark, data_dir, tmp_path):
+    compacted = keyed.topic_compact(spark, data_dir, str(tmp_path / "c1"))
+    again_dir = tmp_path / "again"
+    compacted.write.parquet(str(again_dir / "keyed_votes.parquet"))
+    again = keyed.topic_compact(spark, str(again_dir), str(tmp_path / "c2"))
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    assert rows(again, *cols) == rows(compacted, *cols)
+
+    deduped = topics.records_dedupe(spark, data_dir, str(tmp_path / "d1"))
+    twice_dir = tmp_path / "twice"
+    for topic_name, table in [("text-lines", "line_records"), ("colour-votes", "vote_records"),
+                              ("colour-by-user", "keyed_votes"), ("payments-in", "txn_records")]:
+        deduped.filter(deduped.topic == topic_name).write.parquet(str(twice_dir / f"{table}.parquet"))
+    twice = topics.records_dedupe(spark, str(twice_dir), str(tmp_path / "d2"))
+    assert rows(twice, *cols) == rows(deduped, *cols)
