@@ -1,7 +1,7 @@
 """Near-duplicate documents: HyperMinHash bands propose, full shingle sets decide.
 
-Each document's distinct word shingles are hashed into 128 buckets.  A bucket keeps its
-least value in 16 bits: the count of leading zeros and the 10 bits after them.  Four
+Each document's distinct word shingles are hashed into 512 buckets.  A bucket keeps its
+least value in 16 bits: the count of leading zeros and the 10 bits after them.  Eight
 registers form a band, and documents that agree in a band belong to one family.  Links
 are then decided exactly inside the families:
 
@@ -10,7 +10,7 @@ are then decided exactly inside the families:
   registers first (with the agreement expected by chance taken out), then full sets;
 * a task returns only the links that join something new, never all pairs.
 
-At a similarity of 0.8 two documents miss every band with a probability below 1e-7.
+At a similarity of 0.8 two documents miss every band with a probability below 1e-5, at 0.85 below 1e-8.
 """
 
 from __future__ import annotations
@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from keyflow.llm.tables import broadcast_narrow, connected_components, read_table, store
 from keyflow.llm.wordhash import WHITESPACE, hashed_words, mix, window_hashes
 
-REGISTERS = 128
-BAND = 4
+REGISTERS = 512
+BUCKET_BITS = 9
+BAND = 8
 MANTISSA_BITS = 10
-EMPTY = 0xFFFF
-BUCKET_BITS = 7
 
 # Chance that two unequal buckets hold the same register: equal zeros (1/3), equal mantissa.
 CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
@@ -44,36 +43,42 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def registers(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The 16-bit registers of each set, and the least values they were made from."""
-    shift = np.uint64(64 - BUCKET_BITS)
-    edges = np.arange(REGISTERS, dtype=np.uint64) << shift
+def least_values(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The least value in each bucket of each set, and whether the bucket has one."""
+    edges = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
     least = np.zeros((len(sets), REGISTERS), np.uint64)
     filled = np.zeros((len(sets), REGISTERS), bool)
     for i, s in enumerate(sets):
         at = np.searchsorted(s, edges)
         filled[i] = at < np.append(at[1:], len(s))
         least[i, filled[i]] = s[at[filled[i]]]
+    return least, filled
+
+
+def registers(least: np.ndarray) -> np.ndarray:
+    """Each value in 16 bits: its leading zeros after the bucket bits, and the bits that follow."""
     value = (least << np.uint64(BUCKET_BITS)) >> np.uint64(11)  # 53 bits: exact as a float
     length = np.frexp(value.astype(np.float64))[1]
     mantissa = (value << (53 - length).astype(np.uint64)) >> np.uint64(52 - MANTISSA_BITS)
-    packed = ((53 - length) << MANTISSA_BITS) | (mantissa.astype(np.int64) & ((1 << MANTISSA_BITS) - 1))
-    return np.where(filled, packed, EMPTY).astype("<u2"), np.where(filled, least, 0)
+    return (((53 - length) << MANTISSA_BITS) | (mantissa.astype(np.int64) & ((1 << MANTISSA_BITS) - 1))).astype("<u2")
 
 
-def band_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit key for each band, and whether any of its buckets holds a shingle.
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit key for each band of each set.
 
-    A band of full buckets is its four registers side by side.  With an empty bucket
-    these say too little to tell short documents apart, so the least values are mixed in.
+    An empty bucket borrows the register of a filled one, chosen by an order of its own that
+    all documents share.  So a band of a short document says as much as one of a long one.
     """
-    packed, least = registers(sets)
-    bands = packed.reshape(len(sets), -1, BAND)
-    keys = np.ascontiguousarray(bands).view("<u8")[..., 0]
-    sparse = (bands == EMPTY).any(axis=2)
-    keys = np.where(sparse, mix(keys ^ mix(least.reshape(bands.shape).sum(axis=2, dtype=np.uint64))), keys)
-    number = np.arange(keys.shape[1], dtype=np.uint64)
-    return mix(keys + number * np.uint64(0x9E3779B97F4A7C15)), (bands != EMPTY).any(axis=2)
+    least, filled = least_values(sets)
+    packed = registers(least)
+    order = mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64) + np.uint64(1)).astype(np.uint32).reshape(REGISTERS, -1)
+    for row, full in zip(packed, filled):
+        if full.any() and not full.all():
+            there = np.flatnonzero(full)
+            row[~full] = row[there[order[~full][:, there].argmin(axis=1)]]
+    halves = packed.reshape(len(sets), -1, BAND).view("<u8")
+    number = np.arange(halves.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return mix(mix(halves[..., 0] + number) ^ halves[..., 1])
 
 
 def signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -88,9 +93,8 @@ def signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             ids, texts = batch.column(0), batch.column(1)
             for words in hashed_words(texts):
                 sets = [shingle_set(words.hashes[a:b], shingle_words) for _, a, b in words.rows()]
-                keys, used = band_keys(sets)
-                used &= np.array([len(s) >= least_size for s in sets])[:, None]
-                counts = used.sum(axis=1)
+                keys = band_keys(sets)
+                large = np.array([len(s) >= least_size for s in sets])
                 digest = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets],
                                   np.uint64).view(np.int64)
                 yield pa.record_batch({
@@ -98,21 +102,21 @@ def signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_a": digest[:, 0], "set_b": digest[:, 1],
                     "bands": pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),
-                        pa.array(keys[used].view(np.int64)))})
+                        pa.array(np.cumsum([0, *large * keys.shape[1]]), pa.int32()),
+                        pa.array(keys[large].reshape(-1).view(np.int64)))})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def _pairs_to_check(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of register rows may reach the similarity (within five deviations)."""
-    out = np.zeros((len(a), len(b)), bool)
-    wanted = percent / 100
-    for i, row in enumerate(a):
-        both = (row != EMPTY) | (b != EMPTY)
-        used = np.maximum(both.sum(axis=1), 1)
-        same = ((row == b) & both).sum(axis=1) / used
+def _pairs_to_check(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs may reach the similarity, by their registers (within five deviations)."""
+    least, filled = least_values(sets)
+    packed = np.where(filled, registers(least), 0xFFFF)  # no value has 63 leading zeros
+    out, wanted = np.zeros((len(left), len(right)), bool), percent / 100
+    for i, row in enumerate(left):
+        used = np.maximum((filled[row] | filled[right]).sum(axis=1), 1)
+        same = ((packed[row] == packed[right]) & filled[right]).sum(axis=1) / used
         estimate = (same - CHANCE) / (1 - CHANCE)
         out[i] = estimate >= wanted - 5 * np.sqrt(wanted * (1 - wanted) / used) - 1 / used
     return out
@@ -144,8 +148,7 @@ def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 def new_links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
               percent: int) -> list[tuple[int, int]]:
     """Links between the sets at ``left`` and ``right`` that join separate components."""
-    packed, _ = registers(sets)
-    check = _pairs_to_check(packed[left], packed[right], percent)
+    check = _pairs_to_check(sets, left, right, percent)
     left, right = left[check.any(axis=1)], right[check.any(axis=0)]
     if not len(left):
         return []
