@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table
+from keyflow.llm.tables import read_table, store
 from keyflow.operators.ordered import running_aggregate
 
 # How byte-level BPE vocabularies of this family split a text before merging.
@@ -50,7 +50,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     Null lengths are ignored; no lengths give no rows.
     """
-    counts = lengths.filter("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    counts = store(lengths.filter("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents")),
+                   "token-counts")  # once: the texts are encoded behind it
     counts = counts.select("*", (F.col("n_tokens") * F.col("documents")).alias("tokens"), F.lit(0).alias("_all"),
                            (-F.floor(F.col("n_tokens") / RANGE_LENGTHS)).alias("_range"))
     order = [F.col("n_tokens").desc()]
