@@ -31,16 +31,22 @@ SPACE = "▁"
 SEGMENT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 SLICE_CHARS = 1 << 20
-BLOCK_SEGMENTS = 20_000
+BLOCK_SEGMENTS = 5_000
 KNOWN_SEGMENTS = 400_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+MAYBE_BITS = 20
+MAYBE = np.uint64((1 << MAYBE_BITS) - 1)
 _NONE = np.iinfo(np.int32).max
 
 
 class Pieces(NamedTuple):
-    """The piece table: for each length the sorted hashes with ranks and ids; bytes by id."""
+    """The piece table: for each length the sorted hashes with ranks and ids; bytes by id.
 
+    ``maybe`` tells by the low bits of a hash whether any piece could have it.
+    """
+
+    maybe: np.ndarray
     hashes: list[np.ndarray]
     ranks: list[np.ndarray]
     ids: list[np.ndarray]
@@ -74,7 +80,10 @@ def read_pieces(model_file: str) -> Pieces:
             if len(piece) > 1 and "\n" in piece or SPACE in piece.lstrip(SPACE):
                 raise ValueError(f"piece {i} crosses a space or line break")
     tables = [sorted(by_length.get(n, [])) for n in range(1, max(by_length) + 1)]
-    return Pieces([np.array([t[0] for t in rows], np.uint64) for rows in tables],
+    hashes = [np.array([t[0] for t in rows], np.uint64) for rows in tables]
+    maybe = np.zeros(1 << MAYBE_BITS, bool)
+    maybe[np.concatenate(hashes) & MAYBE] = True
+    return Pieces(maybe, hashes,
                   [np.array([t[1] for t in rows], np.int32) for rows in tables],
                   [np.array([t[2] for t in rows], np.int32) for rows in tables], byte_ids, data)
 
@@ -91,15 +100,17 @@ def _edges(chars: np.ndarray, left: np.ndarray, pieces: Pieces) -> tuple[np.ndar
         code = code + mix(chars[at + n] + np.uint64(n * int(_BASE) & 0xFFFFFFFFFFFFFFFF))
         table = pieces.hashes[n]
         if len(table):
-            place = np.minimum(np.searchsorted(table, code), len(table) - 1)
-            known = table[place] == code
-            ranks[n, at[known]] = pieces.ranks[n][place[known]]
-            ids[n, at[known]] = pieces.ids[n][place[known]]
+            likely = np.flatnonzero(pieces.maybe[code & MAYBE])
+            place = np.minimum(np.searchsorted(table, code[likely]), len(table) - 1)
+            known = table[place] == code[likely]
+            place, found = place[known], at[likely[known]]
+            ranks[n, found] = pieces.ranks[n][place]
+            ids[n, found] = pieces.ids[n][place]
     return ranks, ids
 
 
-def encode_segments(segments: list[str], pieces: Pieces) -> list[np.ndarray]:
-    """The piece ids of each (non-empty) segment."""
+def encode_segments(segments: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of all the (non-empty) segments, and how many each has."""
     chars = _characters(segments)
     sizes = np.array([len(s) for s in segments])
     ends = np.repeat(np.cumsum(sizes), sizes)
@@ -132,7 +143,7 @@ def encode_segments(segments: list[str], pieces: Pieces) -> list[np.ndarray]:
     if (found < 0).any():  # characters without a piece become their UTF-8 bytes
         parts = [pieces.byte_ids[list(chr(chars[s]).encode())] if f < 0 else [f] for s, f in zip(start, found)]
         start, found = np.repeat(start, [len(p) for p in parts]), np.concatenate(parts).astype(np.int32)
-    return np.split(found, np.searchsorted(start, np.cumsum(sizes)[:-1]))
+    return found, np.diff(np.searchsorted(start, np.cumsum(sizes)), prepend=0)
 
 
 def _gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -165,7 +176,7 @@ def encode(texts: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        flat, starts, sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        flat, sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
         for batch in batches:
             column = batch.column("text")
             for begin, end in _slices([len(t.as_buffer() or b"") if t.is_valid else 0 for t in column]):
@@ -173,13 +184,12 @@ def encode(texts: DataFrame, model_file: str) -> DataFrame:
                 segments = [s for r in rows for s in r]
                 if len(known) > KNOWN_SEGMENTS:
                     known.clear()
-                    flat, starts, sizes = flat[:0], starts[:0], sizes[:0]
+                    flat, sizes = flat[:0], sizes[:0]
                 new = [s for s in dict.fromkeys(segments) if s not in known]
-                encoded = [e for i in range(0, len(new), BLOCK_SEGMENTS) for e in encode_segments(new[i:i + BLOCK_SEGMENTS], pieces)]
                 known.update(zip(new, range(len(known), len(known) + len(new))))
-                added = np.array([len(e) for e in encoded], np.int64)
-                starts = np.concatenate([starts, len(flat) + np.cumsum(added) - added])
-                sizes, flat = np.concatenate([sizes, added]), np.concatenate([flat, *encoded])
+                encoded = [encode_segments(new[i:i + BLOCK_SEGMENTS], pieces) for i in range(0, len(new), BLOCK_SEGMENTS)]
+                flat, sizes = (np.concatenate([old, *more]) for old, more in zip((flat, sizes), zip(*encoded) if encoded else ((), ())))
+                starts = np.cumsum(sizes) - sizes
                 codes = np.array([known[s] for s in segments], np.int64)
                 ends = np.concatenate([[0], np.cumsum(sizes[codes])])[np.cumsum([0, *map(len, rows)])]
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_gather(flat, starts[codes], sizes[codes])),

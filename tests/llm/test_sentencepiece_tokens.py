@@ -40,7 +40,8 @@ def test_real_words_match_the_models_encoder(model, data_root):
     column = pq.read_table(os.path.join(data_root, "sf0.001", "documents.parquet"))["text"].to_pylist()
     segments = sorted({"▁" + w for t in column if t for w in t.split()})
     expected = [model.encode(s[1:]) for s in segments]
-    assert [e.tolist() for e in encode_segments(segments, read_pieces(default_model()))] == expected
+    ids, sizes = encode_segments(segments, read_pieces(default_model()))
+    assert ids.tolist() == [i for e in expected for i in e] and sizes.tolist() == [len(e) for e in expected]
 
 
 def test_broken_bytes_are_replaced(spark, model):
