@@ -27,10 +27,10 @@ UNKNOWN_FIELD = "unknown_field"
 BAD_TYPE = "bad_type"
 
 # An amount given as text must be a decimal number: sign, fraction and exponent optional.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A payload time: yyyy-MM-ddTHH:mm, then optionally :ss, then optionally 1 to 9 fraction digits.
-LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 _PARSE_SCHEMA = "name variant, amount string, timestamp variant, _corrupt string"
 _PARSE_OPTIONS = {
@@ -50,25 +50,33 @@ def _is_container(json_text: Column) -> Column:
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
+# The first object of a text, if flat; the possessive loops need no stack on long strings.
+_FIRST_OBJECT = r'(?s)^\s*\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}'
+
+# Amounts beyond this have no double to hold them.
+LARGEST_DOUBLE = 1.7976931348623157e308
+
+
 def _number_as_written(raw: Column, field_name: str, json_text: Column) -> Column:
     """The number token of ``field_name`` exactly as written in ``raw``.
 
     The parsed value is re-printed by the JSON reader (7.10 becomes 7.1), so the
-    token is taken from the raw text: the last ``"field": number`` whose value
+    token is taken from the first object of the raw text: the last ``"field": number`` whose value
     equals the parsed one (the last repeat of a field wins).  In an accepted
     payload every such match outside strings is a top-level field, since a nested
     one would have made the payload a bad type.
     """
     pattern = f'"{field_name}"[ \t\n\r]*:[ \t\n\r]*({_JSON_NUMBER})'
-    same = F.filter(F.regexp_extract_all(raw, F.lit(pattern), 1),
-                    lambda c: c.cast("double") == json_text.cast("double"))
+    # A number too large for a double is re-printed as a quoted infinity.
+    same = F.filter(F.regexp_extract_all(F.regexp_extract(raw, _FIRST_OBJECT, 0), F.lit(pattern), 1),
+                    lambda c: c.cast("double") == F.btrim(json_text, F.lit('"')).try_cast("double"))
     return F.coalesce(F.element_at(same, -1), json_text)
 
 
 def _scalar_text(field: Column, json_text: Column, raw: Column, field_name: str) -> Column:
     """A JSON scalar as text: strings as is, booleans as JSON text, numbers as written."""
     return (F.when(field.isNull() | (json_text == "null"), F.lit(None).cast("string"))
-            .when(json_text.startswith('"'), F.variant_get(field, "$", "string"))
+            .when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
             .when(_is_container(json_text), F.lit(None).cast("string"))
             .when(json_text.isin("true", "false"), json_text)
             .otherwise(_number_as_written(raw, field_name, json_text)))
@@ -80,7 +88,8 @@ def _decoded(text: Column, parsed: Column, keys: Column, name_json: Column,
     malformed = (text_is_null | parsed.isNull() | parsed["_corrupt"].isNotNull() | keys.isNull())
     unknown = F.exists(keys, lambda k: ~k.isin(*TRANSACTION_FIELDS))
     raw_amount = parsed["amount"]
-    amount_ok = raw_amount.isNull() | (raw_amount == "") | raw_amount.rlike(DECIMAL_NUMBER)
+    amount_ok = raw_amount.isNull() | (raw_amount == "") | (
+        raw_amount.rlike(DECIMAL_NUMBER) & (F.abs(raw_amount.try_cast("double")) <= LARGEST_DOUBLE))
     bad_type = (~amount_ok | F.coalesce(_is_container(name_json), F.lit(False))
                 | F.coalesce(_is_container(ts_json), F.lit(False)))
     error = (F.when(malformed, F.lit(MALFORMED_JSON))

@@ -20,28 +20,6 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 BUCKET_ROWS_CONF = "spark.keyflow.orderBucketRows"
 
 
-def add_order_bucket(df: DataFrame, order_value: Column, name: str = "_bucket",
-                     target_rows: int | None = None) -> DataFrame:
-    """Tag rows with a bucket number that never falls as ``order_value`` rises.
-
-    ``order_value`` is an integer that follows the group order.  Bucket width is
-    chosen from the value range and row count so that buckets hold about
-    ``target_rows`` rows (default: the session setting
-    ``spark.keyflow.orderBucketRows``, else 2 million).  Use it where each value is
-    held by a bounded number of rows, as an offset is within a topic partition;
-    where many rows may share a value (a timestamp), use :func:`add_range_bucket`.
-    """
-    if target_rows is None:
-        target_rows = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
-    stats = df.agg(F.min(order_value).alias("lo"), F.max(order_value).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo = stats["lo"] if stats["lo"] is not None else 0
-    hi = stats["hi"] if stats["hi"] is not None else 0
-    n = max(int(stats["n"] or 0), 1)
-    width = max(1, ((hi - lo + 1) * target_rows) // n)
-    return df.withColumn(name, F.floor((order_value - F.lit(lo)) / F.lit(width)).cast("long"))
-
-
 def add_range_bucket(df: DataFrame, order_cols: list[str], path: str, name: str = "_bucket",
                      target_rows: int | None = None, mode: str = "errorifexists") -> DataFrame:
     """Tag rows with the number of their range of ``order_cols`` and write them to ``path``.

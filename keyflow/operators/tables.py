@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import add_order_bucket, previous_in_order, running_aggregate
+from keyflow.operators.ordered import previous_in_order, running_aggregate
 
 
 def latest_per_key(df: DataFrame, key: str, order_cols: list[str],
@@ -34,24 +34,23 @@ def counts_with_zeros(current: DataFrame, value: str, universe: DataFrame) -> Da
 
 
 def regroup_deltas(records: DataFrame, key: str, value: str,
-                   order_cols: list[str], order_value: Column) -> DataFrame:
+                   order_cols: list[str]) -> DataFrame:
     """Retraction and addition rows for a table regrouped by its value.
 
     For each record in key order: if the key's old value (that of its previous
     record; null if none or a delete) is not null, a row ``step 0, grp old,
     delta -1``; then if the record's value is not null, ``step 1, grp value,
-    delta +1``.  ``order_value`` is an integer following ``order_cols`` that
-    buckets long keys across tasks.
+    delta +1``.  ``records`` has the ``_bucket`` of its range of ``order_cols``
+    (see :func:`add_range_bucket`), which spreads long keys over tasks.
     """
-    bucketed = add_order_bucket(records, order_value, "_bucket")
-    with_old = previous_in_order(bucketed, [key], order_cols, "_bucket", value, "_old")
+    with_old = previous_in_order(records, [key], order_cols, "_bucket", value, "_old")
     rows = F.array(
         F.when(F.col("_old").isNotNull(),
                F.struct(F.lit(0).alias("step"), F.col("_old").alias("grp"), F.lit(-1).alias("delta"))),
         F.when(F.col(value).isNotNull(),
                F.struct(F.lit(1).alias("step"), F.col(value).alias("grp"), F.lit(1).alias("delta"))))
     return (with_old.select("*", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_d"))
-            .select(*[c for c in records.columns], "_bucket",
+            .select(*records.columns,
                     F.col("_d.step").alias("step"), F.col("_d.grp").alias("grp"),
                     F.col("_d.delta").alias("delta")))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.functions import utf8_text
-from keyflow.operators import (counts_with_zeros, current_commits, distinct_records,
+from keyflow.operators import (add_range_bucket, counts_with_zeros, current_commits, distinct_records,
                                latest_per_key, regroup_deltas, running_counts,
                                split_at_commits)
 from keyflow.session import job_dir
@@ -72,7 +72,7 @@ def _deltas(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     ``out`` first, since the ordered steps read them in several branches."""
     records = write_and_read(spark, distinct_records(_keyed(spark, data_dir).select(
         "topic", "partition", "offset", "key", "value")), f"{out}/records")
-    return regroup_deltas(records, "key", "value", LOG_ORDER, F.col("offset"))
+    return regroup_deltas(add_range_bucket(records, LOG_ORDER, f"{out}/ranged"), "key", "value", LOG_ORDER)
 
 
 def table_regroup_deltas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

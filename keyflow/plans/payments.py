@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -22,7 +22,7 @@ from keyflow.functions import (append_header, first_header, has_header,
 from keyflow.operators import (approx_distinct, current_commits, distinct_records, fail_on,
                                split_at_commits)
 from keyflow.session import job_dir
-from keyflow.sources import (append_run, read_offset_commits, read_records, write_and_read,
+from keyflow.sources import (append_run, path_exists, read_offset_commits, read_records, write_and_read,
                              write_table)
 
 # Accuracy of the quantile sketch: rank error at most N / accuracy, here 0.1% of N,
@@ -44,6 +44,16 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_payments(distinct_records(_payments(spark, data_dir)))
 
 
+def distinct_decoded(spark: SparkSession, data_dir: str, keep: Column, *columns: str) -> DataFrame:
+    """Distinct payments for which ``keep`` holds, with their record id and ``columns`` only.
+
+    Copies agree in every column, so they are removed last: payloads and unwanted
+    records never reach the shuffle.
+    """
+    found = decode_payments(_payments(spark, data_dir)).filter(keep)
+    return distinct_records(found.select("topic", "partition", "offset", *columns))
+
+
 def txn_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment record's name, amount and payload timestamp, or why it is rejected."""
     return decoded(spark, data_dir).select("partition", "offset", "txn.name", "txn.amount",
@@ -84,7 +94,7 @@ def header_audit(spark: SparkSession, data_dir: str, audit_dir: str | None = Non
     """Audit every payment record into an append-only audit table.
 
     The run's rows are appended to ``audit_dir`` as the partition ``run_id=...``
-    (a fresh id unless given; a rerun with the same id replaces its own rows), and
+    (a fresh id unless given; a run id can be written once only), and
     this run's rows are returned.
     """
     table = audit_dir or job_dir(spark, "header_audit", "table")
@@ -146,14 +156,15 @@ def _utc_day(ts):
 
 def txn_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected payment records per UTC day of the record time and reason."""
-    bad = decoded(spark, data_dir).filter(F.col("txn.error").isNotNull())
+    bad = distinct_decoded(spark, data_dir, F.col("txn.error").isNotNull(), "timestamp", "txn")
     return (bad.groupBy(_utc_day(F.col("timestamp")).alias("day"), F.col("txn.error").alias("error"))
             .agg(F.count(F.lit(1)).alias("rejected")))
 
 
 def txn_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload date-time text of accepted payments read as ``timestamp_ntz``."""
-    ok = accepted(decoded(spark, data_dir)).filter(F.col("txn.timestamp").isNotNull())
+    dated = F.col("txn.error").isNull() & F.col("txn.timestamp").isNotNull()
+    ok = distinct_decoded(spark, data_dir, dated, "txn")
     return ok.select("partition", "offset", F.col("txn.timestamp").alias("ts_text"),
                      parse_local_timestamp(F.col("txn.timestamp")).alias("local_ts"))
 
@@ -170,7 +181,7 @@ def txn_header_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_header_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted payments whose ``name`` header is missing or differs from the payload."""
-    pay = accepted(decoded(spark, data_dir)).select(
+    pay = distinct_decoded(spark, data_dir, F.col("txn.error").isNull(), "headers", "txn").select(
         "partition", "offset", header_text(named_header(F.col("headers"), "name")).alias("header_name"),
         F.col("txn.name").alias("payload_name"))
     kind = (F.when(F.col("header_name").isNull(), F.lit("missing_header"))
@@ -179,8 +190,13 @@ def txn_header_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.withColumn("kind", kind).filter(F.col("kind").isNotNull())
 
 
+def _named() -> Column:
+    return F.col("txn.error").isNull() & F.col("txn.name").isNotNull()
+
+
 def named_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted(decoded(spark, data_dir)).filter(F.col("txn.name").isNotNull())
+    """Distinct accepted payments with a customer name."""
+    return distinct_decoded(spark, data_dir, _named(), "txn")
 
 
 def amount_by_name(payments: DataFrame) -> DataFrame:
@@ -201,7 +217,7 @@ def txn_amount_quantiles_approx(spark: SparkSession, data_dir: str,
 
     ``percentile_approx`` merges per-partition sketches, so no data is sorted.
     """
-    ok = accepted(decoded(spark, data_dir))
+    ok = distinct_decoded(spark, data_dir, F.col("txn.error").isNull(), "txn")
     approx = F.percentile_approx("txn.amount", list(quantiles), accuracy)
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     return (ok.agg(approx.alias("amounts"))
@@ -210,12 +226,13 @@ def txn_amount_quantiles_approx(spark: SparkSession, data_dir: str,
 
 
 def txn_latest_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest accepted payment per customer name, by (timestamp, partition, offset)."""
+    """The newest accepted payment per customer name, by (timestamp, partition, offset).
+    Copies cannot change it, so they are not removed."""
     newest = F.max_by(F.struct("partition", "offset", F.col("timestamp").alias("record_ts"),
                                F.col("txn.amount").alias("amount"),
                                F.col("txn.timestamp").alias("payload_ts")),
                       F.struct("timestamp", "partition", "offset"))
-    pay = named_payments(spark, data_dir)
+    pay = decode_payments(_payments(spark, data_dir)).filter(_named())
     return (pay.groupBy(F.col("txn.name").alias("name")).agg(newest.alias("n"))
             .select("name", "n.partition", "n.offset", "n.record_ts", "n.amount", "n.payload_ts"))
 
@@ -228,36 +245,47 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct(pay, F.col("txn.name"), "customers")
 
 
-def _resume_split(spark: SparkSession, data_dir: str, group_id: str):
-    positions = current_commits(read_offset_commits(spark, data_dir), group_id).filter(
-        F.col("topic") == schemas.PAYMENT_TOPIC)
-    _, after = split_at_commits(_payments(spark, data_dir), positions, uncommitted="end")
-    return positions, after
+def _resume_split(spark: SparkSession, data_dir: str, group_id: str,
+                  saved: str) -> tuple[DataFrame, DataFrame]:
+    """The records past ``group_id``'s positions, and the positions once they are done.
 
-
-def _new_positions(positions: DataFrame, processed: DataFrame) -> DataFrame:
-    """Positions after a run: one past the last processed offset, else unchanged."""
-    reached = processed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("reached"))
-    return (positions.join(reached, ["topic", "partition"], "left")
-            .select("group_id", "topic", "partition",
-                    F.greatest("committed_offset", F.coalesce("reached", "committed_offset"))
-                    .alias("committed_offset")))
+    The current position of a partition is its newest commit, in the commit log or among
+    those that earlier runs left at ``saved``.  A partition without one is skipped now and
+    gets its end as position, so the next run starts there.
+    """
+    commits = read_offset_commits(spark, data_dir)
+    if path_exists(spark, saved):
+        commits = commits.unionByName(spark.read.schema(schemas.OFFSET_COMMIT).parquet(f"{saved}/*"))
+    positions = current_commits(commits, group_id).filter(F.col("topic") == schemas.PAYMENT_TOPIC)
+    records = _payments(spark, data_dir)  # one listing of files for the records and their ends
+    lowest = positions.agg(F.min("committed_offset")).first()[0]
+    recent = records.filter(F.lit(False) if lowest is None else F.col("offset") >= lowest)
+    _, after = split_at_commits(recent, positions, uncommitted="end")
+    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    reached = (positions.select("topic", "partition", "committed_offset")
+               .join(ends, ["topic", "partition"], "full")
+               .select(F.lit(group_id).alias("group_id"), "topic", "partition",
+                       F.greatest("committed_offset", "end").alias("committed_offset"),
+                       F.current_timestamp().alias("commit_ts"), F.lit(None).cast("string").alias("metadata")))
+    return after, reached
 
 
 def transactions_rekey_resume(spark: SparkSession, data_dir: str, group_id: str = "payments-rekey",
-                              out_dir: str | None = None) -> DataFrame:
+                              out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
     """Restart the re-key job from ``group_id``'s committed positions.
 
     Each partition resumes at its current commit; a partition without one starts
-    at its end.  Outputs are written as :func:`transactions_rekey` writes them, and
-    the new positions are written last into the same run folder, so a run whose
-    positions file exists has all its outputs.
+    at its end.  Outputs are written as :func:`transactions_rekey` writes them.  The
+    new positions of all partitions are written last, below ``state_dir``; a run given
+    the same ``state_dir`` starts from them.  A run that fails before leaves no
+    positions, so the next one does its work again, into its own folder.
     """
     out = out_dir or job_dir(spark, "transactions_rekey_resume")
-    positions, after = _resume_split(spark, data_dir, group_id)
+    saved = f"{state_dir or out}/positions"
+    after, reached = _resume_split(spark, data_dir, group_id, saved)
     todo = decode_payments(distinct_records(after))
     result = _rekey_outputs(spark, todo, out)
-    write_table(_new_positions(positions, after), f"{out}/positions")
+    write_table(reached, f"{saved}/run_id={uuid.uuid4().hex}")
     return result
 
 
@@ -266,12 +294,12 @@ def header_audit_resume(spark: SparkSession, data_dir: str, group_id: str = "pay
     """Restart the header audit from ``group_id``'s committed positions.
 
     The new audit rows are appended to the audit table as this run's partition,
-    and the new positions are written into the same partition last, so a run
-    whose positions exist has all its rows.
+    and the new positions of all partitions are written next to it last.  A run
+    given the same ``audit_dir`` starts from them.
     """
     table = audit_dir or job_dir(spark, "header_audit_resume", "table")
     run = run_id or uuid.uuid4().hex
-    positions, after = _resume_split(spark, data_dir, group_id)
+    after, reached = _resume_split(spark, data_dir, group_id, f"{table}/_positions")
     rows = append_run(spark, audit_rows(decode_payments(distinct_records(after))), table, run)
-    write_table(_new_positions(positions, after), f"{table}/_positions/run_id={run}")
+    write_table(reached, f"{table}/_positions/run_id={run}")
     return rows

@@ -49,6 +49,15 @@ def valid_votes(records: DataFrame, cased: bool = False) -> DataFrame:
     return votes.select("partition", "offset", "timestamp", user.alias("user"), "colour")
 
 
+def distinct_votes(records: DataFrame, cased: bool = False) -> DataFrame:
+    """Valid votes without export copies.
+
+    Copies agree in every column, so they are removed after parsing: payloads and
+    dropped votes never reach the shuffle.
+    """
+    return valid_votes(records, cased).dropDuplicates(["partition", "offset"])
+
+
 def current_counts(votes: DataFrame) -> DataFrame:
     """(colour, count): users whose newest valid vote names the colour, 0 kept.
 
@@ -83,7 +92,7 @@ def write_keyed_votes(spark: SparkSession, votes: DataFrame, path: str,
 def _preference_job(spark: SparkSession, data_dir: str, cased: bool, name: str,
                     out_dir: str | None) -> DataFrame:
     out = out_dir or job_dir(spark, name)
-    keyed = write_keyed_votes(spark, valid_votes(_vote_records(spark, data_dir), cased),
+    keyed = write_keyed_votes(spark, distinct_votes(_vote_records(spark, data_dir), cased),
                               f"{out}/keyed_votes")
     counts = write_and_read(spark, current_counts(keyed), f"{out}/counts")
     counts.createOrReplaceTempView(name)
@@ -114,7 +123,8 @@ def vote_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote records per outcome: ``valid`` or the reason they are dropped."""
-    parsed = parsed_votes(distinct_records(_vote_records(spark, data_dir)))
+    parsed = (parsed_votes(_vote_records(spark, data_dir)).select("partition", "offset", "reason")
+              .dropDuplicates(["partition", "offset"]))
     return (parsed.groupBy(F.coalesce("reason", F.lit("valid")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("records")))
 
@@ -126,7 +136,7 @@ def vote_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     the next stage reads them.
     """
     out = out_dir or job_dir(spark, "vote_rekey")
-    votes = valid_votes(distinct_records(_vote_records(spark, data_dir)))
+    votes = distinct_votes(_vote_records(spark, data_dir))
     keyed = write_keyed_votes(spark, votes, f"{out}/keyed_votes")
     return keyed.select("partition", "offset", "timestamp", "user", "colour")
 
@@ -134,7 +144,7 @@ def vote_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def current_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each voter's current colour: the newest valid vote per lower-cased user,
     with that vote's position and the user's number of valid votes."""
-    votes = valid_votes(distinct_records(_vote_records(spark, data_dir)))
+    votes = distinct_votes(_vote_records(spark, data_dir))
     newest = F.max_by(F.struct("colour", "partition", "offset", "timestamp"), F.struct(*SEQ))
     return (votes.groupBy("user").agg(newest.alias("n"), F.count(F.lit(1)).alias("votes"))
             .select("user", "n.colour", "n.partition", "n.offset", "n.timestamp", "votes"))
@@ -176,7 +186,7 @@ def preference_changelog(spark: SparkSession, data_dir: str,
     (see :func:`changelog_steps` for how the order is cut across tasks).
     """
     out = out_dir or job_dir(spark, "preference_changelog")
-    votes = valid_votes(distinct_records(_vote_records(spark, data_dir)))
+    votes = distinct_votes(_vote_records(spark, data_dir))
     return changelog_steps(spark, votes, out)
 
 
@@ -184,10 +194,11 @@ _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _midpoint(votes: DataFrame) -> dt.datetime | None:
-    span = votes.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    micros = F.unix_micros("timestamp")  # collected timestamps would follow the local time zone
+    span = votes.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     if span["lo"] is None:
         return None
-    return span["lo"] + (span["hi"] - span["lo"]) / 2
+    return _EPOCH + dt.timedelta(microseconds=(span["lo"] + span["hi"]) // 2)
 
 
 def preference_counts_asof(spark: SparkSession, data_dir: str,
@@ -249,7 +260,7 @@ def preference_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def voter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid votes per lower-cased user and their share of all valid votes, to spot
     users (bots) casting a large fraction of them.  Copies count once."""
-    votes = valid_votes(distinct_records(_vote_records(spark, data_dir)))
+    votes = distinct_votes(_vote_records(spark, data_dir))
     per_user = votes.groupBy("user").agg(F.count(F.lit(1)).alias("votes"))
     total = per_user.agg(F.sum("votes")).first()[0] or 0
     return per_user.select("user", "votes", (F.col("votes") / F.lit(max(total, 1))).alias("share"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import header_count, utf8_text, utf8_valid
-from keyflow.operators import (add_order_bucket, broadcast_if_small, current_commits,
+from keyflow.operators import (add_range_bucket, broadcast_if_small, current_commits,
                                distinct_records, resend_groups, running_aggregate)
 from keyflow.session import job_dir
 from keyflow.sources import read_all_records, read_offset_commits, write_and_read
@@ -37,13 +37,13 @@ def records_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_prior_max(records: DataFrame, path: str) -> DataFrame:
     """Distinct records with ``ts`` (micros) and ``prior_max``: the greatest ``ts`` at a
-    lower offset of the same topic partition, over offset buckets.  The distinct
-    records are written to ``path`` once, since the ordered steps read them twice."""
+    lower offset of the same topic partition, over ranges of equal row counts.  The
+    distinct records are written below ``path`` once, since the ordered steps read them twice."""
     spark = records.sparkSession
     distinct = write_and_read(
-        spark, distinct_records(records.select("topic", "partition", "offset", "timestamp")), path)
-    bucketed = add_order_bucket(distinct.withColumn("ts", F.unix_micros("timestamp")),
-                                F.col("offset"), "_bucket")
+        spark, distinct_records(records.select("topic", "partition", "offset", "timestamp")), f"{path}/distinct")
+    bucketed = add_range_bucket(distinct.withColumn("ts", F.unix_micros("timestamp")),
+                                ["topic", "partition", "offset"], f"{path}/ranged")
     return running_aggregate(bucketed, ["topic", "partition"], [F.col("offset")], "_bucket",
                              "ts", "prior_max", how="max", inclusive=False)
 

@@ -8,7 +8,6 @@ from keyflow.sources.records import (
     read_record_stream_from,
     read_records,
     read_table_stream,
-    spread,
     start_positions,
     table_path,
 )
@@ -17,6 +16,6 @@ from keyflow.sources.sinks import (append_run, batch_writer, list_batch_ids, wri
 
 __all__ = [
     "append_run", "batch_writer", "list_batch_ids", "path_exists", "read_all_records", "read_offset_commits", "read_record_stream",
-    "read_record_stream_from", "read_records", "read_table_stream", "spread",
+    "read_record_stream_from", "read_records", "read_table_stream",
     "start_positions", "table_path", "write_and_read", "write_batch", "write_table",
 ]

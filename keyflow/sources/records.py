@@ -16,34 +16,20 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer input splits than slots.
-
-    A table written as one large row group is read by a single task; the per-row
-    work after it (UTF-8 repair, tokenising, JSON decoding) would then run on one
-    core.  Inputs that already have enough splits, as any large table does, are
-    left alone, so this costs nothing at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.RECORD).parquet(table_path(data_dir, table))
 
 
 def read_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One record table with the declared envelope schema (no inference)."""
-    return spread(_scan(spark, data_dir, table))
+    return _scan(spark, data_dir, table)
 
 
 def read_all_records(spark: SparkSession, data_dir: str,
                      tables: tuple[str, ...] = schemas.RECORD_TABLES) -> DataFrame:
     """The record tables stacked together; each row keeps its own topic."""
     frames = [_scan(spark, data_dir, t) for t in tables]
-    return spread(reduce(lambda a, b: a.unionByName(b), frames))
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,8 +82,8 @@ def test_table_count_properties(spark, rows, parts):
     got = {r["value"]: r["count"] for r in keyed.count_by_value(df).collect()}
     assert got == brute.table_count_by_value(rows)
     assert sum(got.values()) == len(brute.table_latest(rows))
-    deltas = regroup_deltas(distinct_records(df.filter("key is not null")), "key", "value",
-                            keyed.LOG_ORDER, F.col("offset"))
+    records = distinct_records(df.filter("key is not null")).withColumn("_bucket", F.lit(0))
+    deltas = regroup_deltas(records, "key", "value", keyed.LOG_ORDER)
     summed = {}
     for r in deltas.collect():
         grp = brute.text(r["grp"])
