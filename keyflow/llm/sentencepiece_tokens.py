@@ -72,9 +72,8 @@ def read_pieces(model_file: str) -> Pieces:
         elif special:
             data.append(b"")
         else:
-            code = np.uint64(0)
-            for power, c in enumerate(_characters([piece])):
-                code += mix(c + np.array([power], np.uint64) * _BASE)[0]
+            places = np.arange(len(piece), dtype=np.uint64) * _BASE
+            code = mix(_characters([piece]) + places).sum(dtype=np.uint64)
             by_length.setdefault(len(piece), []).append((int(code), -model.get_score(i), i))
             data.append(piece.replace(SPACE, " ").encode())
             if len(piece) > 1 and "\n" in piece or SPACE in piece.lstrip(SPACE):
