@@ -67,10 +67,13 @@ def _number_as_written(raw: Column, field_name: str, json_text: Column) -> Colum
     one would have made the payload a bad type.
     """
     pattern = f'"{field_name}"[ \t\n\r]*:[ \t\n\r]*({_JSON_NUMBER})'
+    # Not flat: an earlier repeat of a field held a container.
+    first = F.regexp_extract(raw, _FIRST_OBJECT, 0)
+    first = F.when(first == "", raw).otherwise(first)
     # A number too large for a double is re-printed as a quoted infinity.
-    same = F.filter(F.regexp_extract_all(F.regexp_extract(raw, _FIRST_OBJECT, 0), F.lit(pattern), 1),
+    same = F.filter(F.regexp_extract_all(first, F.lit(pattern), 1),
                     lambda c: c.cast("double") == F.btrim(json_text, F.lit('"')).try_cast("double"))
-    return F.coalesce(F.element_at(same, -1), json_text)
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), json_text)
 
 
 def _scalar_text(field: Column, json_text: Column, raw: Column, field_name: str) -> Column:
