@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import broadcast_narrow, connected_components, read_table, store
-from keyflow.llm.wordhash import WHITESPACE, hashed_words, mix, window_hashes
+from keyflow.llm.wordhash import hashed_words, mix, window_hashes
 
 REGISTERS = 512
 BUCKET_BITS = 9
