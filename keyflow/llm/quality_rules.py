@@ -121,9 +121,12 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`quality_rules` keeps, with their own columns."""
-    metrics = text_metrics(F.col("text"))
-    measured = docs.select(F.struct("*").alias("document"), metrics.alias("metrics")).select("document", "metrics.*")
+    """The documents that :func:`quality_rules` keeps, with their own columns.
+
+    They are stored with their counts first, so every text is measured once.
+    """
+    measured = store(docs.select(F.struct("*").alias("document"), text_metrics(F.col("text")).alias("metrics"))
+                     .select("document", "metrics.*"), "quality-rules")
     judged = measured.select(F.col("document.source").cast("string").alias("source"), *METRICS)
     rejected = broadcast_narrow(host_verdicts(judged).filter("not host_kept").select("source"))
     failed = rules()
