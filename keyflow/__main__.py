@@ -2,6 +2,7 @@
 
     python -m keyflow word_count /data/exports --show 20
     python -m keyflow preference_counts /data/exports --out /data/out/preferences
+    python -m keyflow word_count_stream /data/exports --work /data/jobs/words
 
 The session takes its master and settings from the usual Spark configuration
 (``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``).
@@ -39,10 +40,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--work", help="the job's own folder; a stream started again with it resumes")
+    parser.add_argument("--files-per-batch", type=int, help="most files in one micro-batch of a stream")
     args = parser.parse_args(argv)
 
+    options = {"out_dir": args.work, "max_files_per_trigger": args.files_per_batch}
+    options = {k: v for k, v in options.items() if v is not None}
+    if unknown := options.keys() - inspect.signature(available[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = build_session()
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

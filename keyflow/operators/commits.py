@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Most rows a side may have to be broadcast to every task.
@@ -37,11 +37,30 @@ def split_at_commits(records: DataFrame, positions: DataFrame,
     records past the commit (the group has read nothing), ``"end"`` puts them all
     below it (the group starts at the end and skips them).
     """
-    pos = broadcast_if_small(positions.select("topic", "partition", "committed_offset"))
-    tagged = records.join(pos, ["topic", "partition"], "left")
+    positions = positions.select("topic", "partition", "committed_offset")
+    pos = broadcast_if_small(positions)
     no_commit = F.col("committed_offset").isNull()
     past = F.col("offset") >= F.col("committed_offset")
     later = (no_commit | past) if uncommitted == "start" else (~no_commit & past)
     later = F.coalesce(later, F.lit(False))
-    return (tagged.filter(~later).drop("committed_offset"),
-            tagged.filter(later).drop("committed_offset"))
+
+    # Bounds over all partitions reach the scan, which then skips files and row groups.
+    bounds = positions.agg(F.min("committed_offset"), F.max("committed_offset"),
+                           F.collect_set("partition")).first()
+    lowest, highest, committed = bounds
+    below, above = F.lit(True), F.lit(True)
+    if committed:
+        elsewhere = ~F.col("partition").isin(committed)
+        one_topic = positions.select("topic").distinct().limit(2).count() == 1
+        if uncommitted == "start":
+            below = F.col("offset") < highest
+            above = (F.col("offset") >= lowest) | elsewhere if one_topic else above
+        else:
+            below = (F.col("offset") < highest) | elsewhere if one_topic else below
+            above = F.col("offset") >= lowest
+
+    def side(bound: Column, keep: Column) -> DataFrame:
+        return (records.filter(bound).join(pos, ["topic", "partition"], "left")
+                .filter(keep).drop("committed_offset"))
+
+    return side(below, ~later), side(above, later)

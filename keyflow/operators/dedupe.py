@@ -27,9 +27,13 @@ def resend_groups(records: DataFrame) -> DataFrame:
 
     One row per group with the smallest offset and ``resends`` = records - 1.
     Nulls compare equal and bytes compare exactly; copies of one offset count once.
+    Key, value and headers are compared by their SHA-256 digest, so payloads are not shuffled.
     """
-    content = ["topic", "partition", "key", "value", "headers", "timestamp"]
-    return (records.groupBy(*content)
+    headers = F.transform("headers", lambda h: F.when(
+        h.isNotNull(), F.struct(h["key"].cast("binary").alias("key"), h["value"].alias("value"))))
+    content = F.to_json(F.struct("key", "value", headers.alias("headers")), {"ignoreNullFields": "false"})
+    return (records.select("topic", "partition", "offset", "timestamp", F.sha2(content, 256).alias("content"))
+            .groupBy("topic", "partition", "timestamp", "content")
             .agg(F.min("offset").alias("offset"),
                  (F.count_distinct("offset") - 1).alias("resends"))
             .select("topic", "partition", "offset", "resends"))

@@ -104,7 +104,8 @@ def table_count_every_step(spark: SparkSession, data_dir: str,
 
 def count_by_value(records: DataFrame) -> DataFrame:
     """Keys currently holding each value, over every value any keyed record carried."""
-    current = as_text_table(newest_records(records))
+    current = newest_records(records, ["value"]).filter(F.col("value").isNotNull()).select(
+        utf8_text(F.col("value")).alias("value"))
     seen = records.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         utf8_text(F.col("value")).alias("value"))
     return counts_with_zeros(current, "value", seen)

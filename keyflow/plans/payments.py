@@ -93,12 +93,18 @@ def header_audit(spark: SparkSession, data_dir: str, audit_dir: str | None = Non
                  run_id: str | None = None) -> DataFrame:
     """Audit every payment record into an append-only audit table.
 
-    The run's rows are appended to ``audit_dir`` as the partition ``run_id=...``
-    (a fresh id unless given; a run id can be written once only), and
-    this run's rows are returned.
+    The rows of records that ``audit_dir`` does not hold yet are appended to it as the
+    partition ``run_id=...`` (a fresh id unless given; a run id can be written once only).
+    Without ``audit_dir`` the table is a fresh one.  All records' rows are returned.
     """
-    table = audit_dir or job_dir(spark, "header_audit", "table")
-    return append_run(spark, audit_rows(decoded(spark, data_dir)), table, run_id or uuid.uuid4().hex)
+    rows, run = audit_rows(decoded(spark, data_dir)), run_id or uuid.uuid4().hex
+    table = audit_dir or job_dir(spark, "header_audit")
+    if not path_exists(spark, table):
+        return append_run(spark, rows, table, run)
+    rows = write_and_read(spark, rows, job_dir(spark, "header_audit"))
+    held = spark.read.schema("partition int, offset bigint").parquet(table).select("partition", "offset")
+    append_run(spark, rows.join(held, ["partition", "offset"], "left_anti"), table, run)
+    return rows
 
 
 def _rekey_outputs(spark: SparkSession, payments: DataFrame, out: str) -> DataFrame:
@@ -297,7 +303,7 @@ def header_audit_resume(spark: SparkSession, data_dir: str, group_id: str = "pay
     and the new positions of all partitions are written next to it last.  A run
     given the same ``audit_dir`` starts from them.
     """
-    table = audit_dir or job_dir(spark, "header_audit_resume", "table")
+    table = audit_dir or job_dir(spark, "header_audit_resume")
     run = run_id or uuid.uuid4().hex
     after, reached = _resume_split(spark, data_dir, group_id, f"{table}/_positions")
     rows = append_run(spark, audit_rows(decode_payments(distinct_records(after))), table, run)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyflow import schemas
 from keyflow.functions import header_count, utf8_text, utf8_valid
 from keyflow.operators import (add_range_bucket, broadcast_if_small, current_commits,
                                distinct_records, resend_groups, running_aggregate)
 from keyflow.session import job_dir
-from keyflow.sources import read_all_records, read_offset_commits, write_and_read
+from keyflow.sources import read_all_records, read_offset_commits, read_records, write_and_read
 
 
 def records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,15 @@ def records_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return resend_groups(read_all_records(spark, data_dir))
 
 
-def _with_prior_max(records: DataFrame, path: str) -> DataFrame:
-    """Distinct records with ``ts`` (micros) and ``prior_max``: the greatest ``ts`` at a
-    lower offset of the same topic partition, over ranges of equal row counts.  The
-    distinct records are written below ``path`` once, since the ordered steps read them twice."""
+def _with_prior_max(records: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
+    """Distinct records with ``ts`` (micros), ``prior_max`` and the columns ``keep``.
+
+    ``prior_max`` is the greatest ``ts`` at a lower offset of the same topic partition, over
+    ranges of equal row counts.  The distinct records are written below ``path`` once, since
+    the ordered steps read them twice."""
     spark = records.sparkSession
-    distinct = write_and_read(
-        spark, distinct_records(records.select("topic", "partition", "offset", "timestamp")), f"{path}/distinct")
+    distinct = write_and_read(spark, distinct_records(
+        records.select("topic", "partition", "offset", "timestamp", *(keep or []))), f"{path}/distinct")
     bucketed = add_range_bucket(distinct.withColumn("ts", F.unix_micros("timestamp")),
                                 ["topic", "partition", "offset"], f"{path}/ranged")
     return running_aggregate(bucketed, ["topic", "partition"], [F.col("offset")], "_bucket",
@@ -84,6 +87,23 @@ def late_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                     ((F.col("prior_max") - F.col("ts")) / F.lit(1_000_000.0)).alias("behind_seconds")))
 
 
+def feed_lag_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per feed and UTC hour: text-line records landed and the share that came late.
+
+    A feed is the record key as text; records without a key are the feed null.  A record is
+    late when its timestamp is earlier than the greatest timestamp at a lower offset of its
+    partition, whichever feed that came from.
+    """
+    out = out_dir or job_dir(spark, "feed_lag_by_hour")
+    lines = read_records(spark, data_dir, schemas.LINE_RECORDS).select(
+        "topic", "partition", "offset", "timestamp", utf8_text(F.col("key")).alias("feed"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    late = F.coalesce(F.col("ts") < F.col("prior_max"), F.lit(False)).cast("long")
+    return (_with_prior_max(lines, out, ["feed"]).groupBy("feed", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("records"), F.sum(late).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("records")))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and topic partition: current commit, partition end and records left.
 

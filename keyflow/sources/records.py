@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.operators.commits import broadcast_if_small
 
+# Files in one micro-batch unless a job says otherwise.
+MAX_FILES_PER_TRIGGER = 1_000
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Location of one exported table below ``data_dir``."""
@@ -61,11 +64,10 @@ def read_record_stream(spark: SparkSession, path: str,
 
     ``path`` is a folder that record files land in, or one record file.  New files
     in the folder become new micro-batches; ``max_files_per_trigger`` bounds how
-    many files one micro-batch takes.
+    many files one micro-batch takes, so a long backlog is read in several.
     """
-    reader = spark.readStream.schema(schemas.RECORD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.RECORD).option(
+        "maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
     if _is_dir(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")

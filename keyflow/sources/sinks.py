@@ -44,11 +44,14 @@ def append_run(spark: SparkSession, df: DataFrame, table_dir: str, run_id: str)
     """Append ``df`` to an append-only table as the partition ``run_id=<run_id>``.
 
     Each run id is written once; a second write with the same id fails and leaves
-    the table as it was, so every run's rows are in the table exactly once.
+    the table as it was, so every run's rows are in the table exactly once.  A run that
+    failed before any of its files were in place can be tried again under its id.
     Returns this run's rows as written.
     """
     path = f"{table_dir}/run_id={run_id}"
-    write_table(df, path)
+    if any(not name.startswith((".", "_temporary")) for name in _names(spark, path)):
+        raise FileExistsError(f"run {run_id} already exists in {table_dir}")
+    write_table(df, path, mode="append")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -63,16 +66,14 @@ def batch_writer(path: str, partition_by: list[str] | None = None):
     return write
 
 
-def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the ``batch_id=N`` folders below ``path`` (empty if none)."""
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path`` (none if it does not exist)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the ``batch_id=N`` folders below ``path`` (empty if none)."""
+    return [int(name.split("=", 1)[1]) for name in _names(spark, path) if name.startswith("batch_id=")]

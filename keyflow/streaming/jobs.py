@@ -302,4 +302,6 @@ def transactions_rekey_exactly_once(spark: SparkSession, data_dir: str, out_dir:
 
     writer = decoded.writeStream.outputMode("append").foreachBatch(write)
     _run(writer, f"{out}/checkpoint")
+    if not path_exists(spark, f"{out}/accepted"):
+        return spark.createDataFrame([], "partition int, offset bigint, key string, value string")
     return spark.read.parquet(f"{out}/accepted").select("partition", "offset", "key", "value")
