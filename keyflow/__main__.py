@@ -24,7 +24,7 @@ from keyflow.session import build_session
 def jobs() -> dict:
     """Every job taking (spark, data_dir, ...), by name."""
     found = {}
-    for module in (plans.words, plans.preferences, plans.keyed, plans.payments, plans.feed,
+    for module in (plans.words, plans.preferences, plans.keyed, plans.payments, plans.accounts, plans.feed,
                    plans.topics, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.functions import utf8_text
 from keyflow.operators import (add_range_bucket, counts_with_zeros, current_commits, distinct_records,
-                               latest_per_key, regroup_deltas, running_counts,
+                               latest_per_key, regroup_deltas, running_aggregate, running_counts,
                                split_at_commits)
 from keyflow.session import job_dir
-from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
+from keyflow.sources import read_offset_commits, read_records, table_path, write_and_read, write_table
 
 LOG_ORDER = ["offset", "partition"]
 TABLE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
@@ -59,6 +59,25 @@ def topic_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return write_and_read(spark, newest.select(*schemas.RECORD_COLUMNS), out)
 
 
+def topic_repartition(spark: SparkSession, data_dir: str, partitions: int = 12,
+                      out_dir: str | None = None) -> DataFrame:
+    """Move the keyed topic to ``partitions`` partitions, every record kept.
+
+    A key's records share a partition and keep their log order; records without a key are
+    spread.  Offsets run from 0 without gaps.  The new topic is written below ``out_dir``
+    under the table's own name, so every job can read it from there.
+    """
+    out = out_dir or job_dir(spark, "topic_repartition")
+    records = distinct_records(read_records(spark, data_dir, schemas.KEYED_VOTES))
+    spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("partition", "offset"))
+    placed = add_range_bucket(records.withColumns({
+        "to": F.pmod(spread, F.lit(partitions)).cast("int"), "one": F.lit(1).cast("long")}), LOG_ORDER, f"{out}/ranged")
+    moved = running_aggregate(placed, ["to"], LOG_ORDER, "_bucket", "one", "position", inclusive=False).select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        "topic", F.col("to").alias("partition"), F.col("position").alias("offset"), "key", "value", "timestamp", "headers")
+    return write_and_read(spark, moved, table_path(out, schemas.KEYED_VOTES)).drop("topic")
+
+
 def stream_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records ever seen per key (every update counts; copies once, resends again)."""
     records = read_records(spark, data_dir, schemas.KEYED_VOTES).select(

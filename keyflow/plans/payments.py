@@ -196,13 +196,14 @@ def txn_header_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.withColumn("kind", kind).filter(F.col("kind").isNotNull())
 
 
-def _named() -> Column:
+def named() -> Column:
+    """True for accepted payments with a customer name."""
     return F.col("txn.error").isNull() & F.col("txn.name").isNotNull()
 
 
 def named_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accepted payments with a customer name."""
-    return distinct_decoded(spark, data_dir, _named(), "txn")
+    return distinct_decoded(spark, data_dir, named(), "txn")
 
 
 def amount_by_name(payments: DataFrame) -> DataFrame:
@@ -238,7 +239,7 @@ def txn_latest_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
                                F.col("txn.amount").alias("amount"),
                                F.col("txn.timestamp").alias("payload_ts")),
                       F.struct("timestamp", "partition", "offset"))
-    pay = decode_payments(_payments(spark, data_dir)).filter(_named())
+    pay = decode_payments(_payments(spark, data_dir)).filter(named())
     return (pay.groupBy(F.col("txn.name").alias("name")).agg(newest.alias("n"))
             .select("name", "n.partition", "n.offset", "n.record_ts", "n.amount", "n.payload_ts"))
 

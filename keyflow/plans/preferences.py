@@ -266,6 +266,16 @@ def voter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.select("user", "votes", (F.col("votes") / F.lit(max(total, 1))).alias("share"))
 
 
+def preference_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each pair of colours, how often a user's next valid vote went from one to the
+    other, and by how many users.  A user's first vote comes from null."""
+    out = out_dir or job_dir(spark, "preference_flow")
+    ranged = add_range_bucket(distinct_votes(_vote_records(spark, data_dir)), SEQ, f"{out}/ranged_votes")
+    moves = previous_in_order(ranged, ["user"], SEQ, "_bucket", "colour", "from_colour")
+    per_user = moves.groupBy("from_colour", F.col("colour").alias("to_colour"), "user").agg(F.count("*").alias("n"))
+    return per_user.groupBy("from_colour", "to_colour").agg(F.sum("n").alias("votes"), F.count("*").alias("users"))
+
+
 def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate of the users with at least one valid vote (bucketed HyperLogLog++)."""
     votes = valid_votes(_vote_records(spark, data_dir))

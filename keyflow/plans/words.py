@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.functions import (bytes_to_count, count_to_bytes, lower_text, space_tokens,
                                utf8_text)
-from keyflow.operators import approx_distinct, current_commits, distinct_records, split_at_commits
+from keyflow.operators import (approx_distinct, broadcast_if_small, current_commits, distinct_records,
+                               split_at_commits)
 from keyflow.session import job_dir
 from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
 
@@ -60,6 +61,26 @@ def word_count_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.groupBy("feed", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def feed_distinctive_words(spark: SparkSession, data_dir: str, k: int = 20,
+                           out_dir: str | None = None) -> DataFrame:
+    """The ``k`` words that set each feed's lines apart from all other text, by the
+    log-likelihood ratio of their counts.  Lines without a key count as other text."""
+    out = out_dir or job_dir(spark, "feed_distinctive_words")
+    counts = write_and_read(spark, word_count_by_feed(spark, data_dir), f"{out}/counts")
+    feeds = counts.filter(F.col("feed").isNotNull()).groupBy("feed").agg(F.sum("count").alias("c"))
+    words = counts.groupBy("word").agg(F.sum("count").alias("everywhere"))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    a, b, c = F.col("count"), F.col("everywhere") - F.col("count"), F.col("c")
+    share = F.col("everywhere") / F.lit(float(total))
+    other = F.when(b > 0, b * F.log(b / ((F.lit(total) - c) * share))).otherwise(F.lit(0.0))
+    exact = lambda x: x.cast("decimal(19,0)")  # products of two counts can exceed a long
+    scored = (counts.join(words, "word").join(broadcast_if_small(feeds), "feed")
+              .filter(exact(a) * exact(F.lit(total)) > exact(c) * exact(F.col("everywhere")))
+              .select("feed", "word", "count", (2 * (a * F.log(a / (c * share)) + other)).alias("score")))
+    rank = F.row_number().over(Window.partitionBy("feed").orderBy(F.col("score").desc(), "word"))
+    return scored.withColumn("rank", rank).filter(F.col("rank") <= k).select("feed", "rank", "word", "count", "score")
+
+
 def counts_as_records(counts: DataFrame) -> DataFrame:
     """Counts as output records: UTF-8 word key, 8-byte big-endian count value."""
     return counts.select(F.encode("word", "UTF-8").alias("key"),
