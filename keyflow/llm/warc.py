@@ -97,7 +97,13 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(folder)
-        rows = (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist())
+
+        def parts_of(batch: pa.RecordBatch) -> Iterator[dict]:
+            """The rows of a batch, with one payload at a time as a copy."""
+            small, payloads = batch.select(["record_id", "chunk", "head"]).to_pylist(), batch.column("payload")
+            return (row | {"payload": payloads[i].as_py()} for i, row in enumerate(small))
+
+        rows = (r for b in batches for r in parts_of(b))
         first = next(rows, None)
         if first is None:
             return
