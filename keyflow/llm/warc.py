@@ -232,7 +232,8 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return files.select("file").repartition("file").mapInArrow(run, RECORDS)
+    # A number of its own keeps Spark from merging these few short rows into one task.
+    return files.select("file").repartition(max(1, files.count())).mapInArrow(run, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
