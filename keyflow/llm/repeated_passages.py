@@ -1,10 +1,10 @@
-"""Passages that occur more than once in a corpus, from a sparse suffix array.
+"""Passages that occur more than once in a corpus, from a sparse set of places.
 
-Of all suffixes only those are kept that start at a minimiser: a run of words whose hash is
-the least of its neighbourhood.  The choice depends on the words alone, so two copies of a
-passage keep the same suffixes.  Those whose first words occur once are dropped at once;
-the rest are sorted with the words that follow and precede them, and neighbours are
-compared and extended to both sides.  Overlapping matches make up the whole passage.
+A minimiser is a run of words whose hash is the least of its neighbourhood.  The choice
+depends on the words alone, so two copies of a passage hold the same ones.  Those that occur
+once are dropped at once.  The others are compared with all words around them: where these
+agree too, the whole surroundings are repeated.  Where they differ, one place of each kind
+is compared window by window with all others, so no copy hides behind more common ones.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import read_table, store
-from keyflow.llm.wordhash import hashed_words, window_hashes
+from keyflow.llm.wordhash import hashed_words, mix, span_hashes, window_hashes
 
 MIN_WORDS = 50
 
-_SORT = ["name", "after", "before", "doc_id", "at"]
-_SUFFIX = "name long, after binary, before binary, doc_id long, at long"
+_PLACE = "doc_id long, begin int, end int"
 
 
 def minimisers(words: np.ndarray, size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,9 +44,59 @@ def minimisers(words: np.ndarray, size: int, reach: int) -> tuple[np.ndarray, np
     return places, names[places]
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words each row of ``a`` shares with the same row of ``b``."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
+def _spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """Runs of words (doc_id, begin, end) that occur again, and a document that holds them too."""
+    size = min_words // 2 + 1
+    reach = min_words - size + 1
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every minimiser with all windows that hold it: their words, and their hash and its place in them."""
+        for batch in batches:
+            for words in hashed_words(batch.column(1)):
+                out = []
+                for row, a, b in words.rows():
+                    at, names = minimisers(words.hashes[a:b], size, reach)
+                    if len(at):
+                        begin, end = np.maximum(at - reach + 1, 0), np.minimum(at + min_words, b - a)
+                        around = mix(span_hashes(words.hashes[a:b], begin, end) + (at - begin).astype(np.uint64))
+                        out.append((names.view(np.int64), around.view(np.int64),
+                                    np.full(len(at), batch.column(0)[row].as_py()), begin.astype(np.int32), end.astype(np.int32)))
+                if out:
+                    yield pa.record_batch([np.concatenate(c) for c in zip(*out)], ["name", "around", "doc_id", "begin", "end"])
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every window of ``min_words`` words within the given places, once."""
+        for batch in batches:
+            for words in hashed_words(batch.column(1)):
+                out = []
+                for row, a, b in words.rows():
+                    found = window_hashes(words.hashes[a:b], min_words)
+                    first = batch.column(2)[row].values.to_numpy()
+                    last = batch.column(3)[row].values.to_numpy() - min_words
+                    inside = np.zeros(len(found) + 1, np.int64)
+                    np.add.at(inside, np.minimum(first, len(found)), 1)
+                    np.add.at(inside, np.minimum(last + 1, len(found)), -1)
+                    begin = np.flatnonzero(np.cumsum(inside)[:-1])
+                    out.append((found[begin].view(np.int64), np.full(len(begin), batch.column(0)[row].as_py()), begin.astype(np.int32)))
+                if out:
+                    yield pa.record_batch([np.concatenate(c) for c in zip(*out)], ["name", "doc_id", "begin"])
+
+    def copies(places: DataFrame, key: str) -> DataFrame:
+        """Places whose ``key`` occurs again, each with the first one's document, or the last one's for the first."""
+        held = places.groupBy(key).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "begin")).alias("first"),
+                                       F.max("doc_id").alias("last")).filter("n > 1")
+        other = F.when(F.struct("doc_id", "begin") == F.col("first"), F.col("last")).otherwise(F.col("first.doc_id"))
+        return places.join(held, key).select("doc_id", "begin", "end", other.alias("other_doc_id"))
+
+    kept = store(docs.mapInArrow(surroundings, f"name long, around long, {_PLACE}"), "repeated-passages")
+    again = kept.groupBy("name").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ"))
+    places = store(kept.join(again.filter("n > 1"), "name").select("around", "differ", "doc_id", "begin", "end"), "repeated-passages")
+    one_each = places.filter("differ").groupBy("around").agg(F.min(F.struct("doc_id", "begin", "end")).alias("first"))
+    one_each = one_each.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("first.begin", "first.end")).alias("places"))
+    near = docs.join(one_each, "doc_id").select("doc_id", "text", "places.begin", "places.end")
+    near = store(near.mapInArrow(windows, "name long, doc_id long, begin int"), "repeated-passages")
+    return copies(places, "around").union(copies(near.withColumn("end", F.col("begin") + min_words), "name"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -62,80 +111,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Null, empty and shorter texts have none, and rows without a doc_id are left out.  Rows
     that share a doc_id are one document; if repeated exactly, they repeat each other.
     """
-    size = min_words // 2 + 1
-    reach = min_words - size + 1
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-
-    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in hashed_words(batch.column(1)):
-                found = [minimisers(words.hashes[a:b], size, reach)[1] for _, a, b in words.rows()]
-                ids = np.repeat(batch.column(0).to_numpy()[words.first:words.first + len(found)], [len(f) for f in found])
-                yield pa.record_batch([pa.array(ids, pa.int64()), np.concatenate(found).view(np.int64)], ["doc_id", "name"])
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in hashed_words(batch.column(1)):
-                out = []
-                for row, a, b in words.rows():
-                    places, found = minimisers(words.hashes[a:b], size, reach)
-                    again = np.isin(found.view(np.int64), batch.column(2)[row].values.to_numpy())
-                    short = np.pad(words.hashes[a:b].astype(">u4") | 1, reach)  # 0 lies outside the text
-                    for at, name in zip(places[again].tolist(), found[again].view(np.int64).tolist()):
-                        middle = at + reach
-                        out.append((name, short[middle + size:middle + size + reach].tobytes(),
-                                    short[middle - reach:middle][::-1].tobytes(), batch.column(0)[row].as_py(), at))
-                if out:
-                    yield pa.record_batch([pa.array(c) for c in zip(*out)], ["name", "after", "before", "doc_id", "at"])
-
-    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Passages shared by neighbours; the first and last suffix come along for the next range."""
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            name, ids, at = (table[c].to_numpy() for c in ("name", "doc_id", "at"))
-            after, before = (np.frombuffer(b"".join(table[c].to_pylist()), ">u4").reshape(-1, reach) for c in ("after", "before"))
-            right, left = _common(after[:-1], after[1:]), _common(before[:-1], before[1:])
-            pair = np.flatnonzero((name[:-1] == name[1:]) & (left + size + right >= min_words))
-            for here, there in ((pair, pair + 1), (pair + 1, pair)):
-                yield pa.record_batch([ids[here], at[here] - left[pair], at[here] + size + right[pair], ids[there]],
-                                      ["doc_id", "begin", "end", "other_doc_id"])
-            if last is None:
-                yield batch.slice(0, 1)
-            last = batch.slice(batch.num_rows - 1)
-        if last is not None:
-            yield last
-
-    def padded(run):
-        """``run`` with every batch brought to the same columns."""
-        schema = pa.schema([("name", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()),
-                            ("at", pa.int64()), ("begin", pa.int64()), ("end", pa.int64()), ("other_doc_id", pa.int64())])
-
-        def padded_run(batches):
-            for b in run(batches):
-                yield pa.record_batch([b.column(f.name) if f.name in b.schema.names else pa.nulls(b.num_rows, f.type)
-                                       for f in schema], schema=schema)
-        return padded_run
-
-    compare, compared = padded(matches), f"{_SUFFIX}, begin long, end long, other_doc_id long"
-    kept = store(docs.mapInArrow(names, "doc_id long, name long"), "repeated-passages")
-    again = kept.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
-    candidates = kept.join(again, "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
-    array = store(docs.join(candidates, "doc_id").mapInArrow(suffixes, _SUFFIX), "repeated-passages")
-    found = store(array.repartitionByRange(*_SORT).sortWithinPartitions(*_SORT).mapInArrow(compare, compared), "repeated-passages")
-    # Two suffixes a range: neighbours across the borders.
-    borders = found.filter("begin is null").select(*_SORT).coalesce(1).sortWithinPartitions(*_SORT).mapInArrow(compare, compared)
-    spans = found.union(borders).filter("begin is not null").select("doc_id", "begin", "end", "other_doc_id")
-
+    spans = _spans(docs, min_words)
     earlier = Window.partitionBy("doc_id").orderBy("begin", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    islands = spans.distinct().withColumn("starts", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("int"))
+    islands = spans.withColumn("starts", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("int"))
     islands = islands.withColumn("island", F.sum("starts").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
     return islands.groupBy("doc_id", "island").agg(
         F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("other_doc_id").alias("other_doc_id")).select(
-        "doc_id", "begin", "end", (F.col("end") - F.col("begin")).alias("n_words"), "other_doc_id")
+        "doc_id", F.col("begin").cast("long"), F.col("end").cast("long"), (F.col("end") - F.col("begin")).cast("long").alias("n_words"), "other_doc_id")
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,14 @@ def hashed_words(texts: pa.Array, delimiters: bytes = WHITESPACE,
         first = last
 
 
+def span_hashes(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each of ``begins`` up to, not including, the same one of ``ends``."""
+    up, down = powers(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * down[begins])
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive words (none if there are fewer)."""
     n = len(hashes) - size + 1

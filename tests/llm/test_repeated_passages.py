@@ -51,6 +51,18 @@ def test_passages_match_plain_python(spark):
             assert passage in texts[r.other_doc_id] or r.n_words > 50
 
 
+def test_copies_that_share_a_common_core_but_differ_around_it(spark):
+    core, rows = words(70, 40), []
+    before, after = [words(200 + i, 12) for i in range(12)], [words(300 + i, 12) for i in range(12)]
+    for i in range(144):
+        own = [f"own{i}"]
+        rows.append((i, " ".join(own + before[i % 12] + core + after[i // 12] + own)))
+    rows += [(200 + i, " ".join([f"x{i}", *words(400 + i // 2, 9), *core[:30 + i % 7], *core[30 + i % 7:], f"y{i}"])) for i in range(60)]
+    rows += [(300 + i, " ".join([f"v{i}", *words(500 + i % 20, 12), *core, f"w{i}"])) for i in range(40)]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.begin, r.end) for r in found} == brute(rows, 50)
+
+
 def test_every_window_has_a_minimiser_chosen_by_its_words():
     rng = np.random.default_rng(3)
     text = rng.integers(0, 1 << 63, 3000, np.uint64)
