@@ -1,18 +1,22 @@
 """Removing repeated runs of lines: the first copy stays, later ones go.
 
-Each line gets a name, and by prefix doubling so does each run of 2, 4, 8 and 16 lines:
-the pair of names of its halves.  Equal names are one interval of the suffix array of all
-line sequences, cut at that depth.  Only runs that occur twice are carried to the next
-depth, so the work shrinks to what is repeated.  A longer repeated run is covered by its
-overlapping runs of a power of two, so maximal runs go as a whole.
+A repeated run of any length goes as a whole if it has enough words.  It is covered by its
+shortest runs with enough words: one from every line on, and one up to every line.  Which
+these are depends on the lines alone, so two copies have the same ones, and only they need
+to be compared: at most two for each line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import read_table, store
+from keyflow.llm.wordhash import span_hashes
 
 # The words a repeated run must have: short lines also recur by chance.
 MIN_RUN_WORDS = 10
@@ -21,28 +25,36 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _PLACE = ["doc", "version", "at"]
 
 
-def _line_names(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its document, place among such lines, words and name."""
-    lines = F.filter(F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("no"), line.alias("line"))),
-                     lambda x: x["line"].rlike(_WORD))
-    return docs.select("doc", "version", F.posexplode(lines).alias("at", "x")).select(
-        *_PLACE, F.array("x.no").alias("lines"), F.regexp_count("x.line", F.lit(_WORD)).alias("words"),
-        F.xxhash64("x.line").alias("name"))
-
-
-def _repeated(runs: DataFrame) -> DataFrame:
-    """The runs whose name occurs twice or more, with the place of its first occurrence."""
-    first = runs.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first"))
-    return store(runs.join(first.filter("n > 1").drop("n"), "name").distinct(), "repeated-lines")
+def _shortest_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of ``min_words`` words from and up to every line: place, line numbers and name.
 
-
-def _doubled(runs: DataFrame, size: int) -> DataFrame:
-    """Runs of twice the size: each run of ``size`` lines with the one right after it."""
-    after = runs.select("doc", "version", (F.col("at") - size).alias("at"), F.col("lines").alias("more"),
-                        F.col("words").alias("plus"), F.col("name").alias("then"))
-    return runs.join(after, _PLACE).select(
-        *_PLACE, F.concat("lines", "more").alias("lines"), (F.col("words") + F.col("plus")).alias("words"),
-        F.xxhash64("name", "then").alias("name"))
+    Lines without a word are left out.
+    """
+    lines = F.filter(F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(
+        i.alias("no"), F.regexp_count(line, F.lit(_WORD)).alias("words"), F.xxhash64(line).alias("name"))), lambda x: x["words"] > 0)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            no, words, names = (c.to_numpy() for c in batch.column(2).flatten().flatten())
+            sizes = batch.column(2).value_lengths().to_numpy()
+            row, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+            total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+            here = np.arange(len(no))
+            until = np.searchsorted(total, total[:-1] + min_words)
+            since = np.searchsorted(total, total[1:] - min_words, "right") - 1
+            onward = until <= ends[row]
+            upto = since >= (ends - sizes)[row]
+            upto[upto] = until[since[upto]] != here[upto] + 1  # else it is there already
+            begin, end = np.concatenate([here[onward], since[upto]]), np.concatenate([until[onward], here[upto] + 1])
+            offsets = np.concatenate([[0], np.cumsum(end - begin)])
+            inner = np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], end - begin)
+            yield pa.record_batch([
+                batch.column(0).take(pa.array(row[begin])), batch.column(1).take(pa.array(row[begin])), pa.array(no[begin]),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(no[inner])),
+                span_hashes(names.view(np.uint64), begin, end).view(np.int64)], [*_PLACE, "lines", "name"])
+
+    return docs.select("doc", "version", lines.alias("lines")).mapInArrow(
+        runs, "doc long, version long, at int, lines array<int>, name long")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -56,7 +68,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     """Documents as ``document`` (all columns), with ``text`` after removal and ``removed_lines``.
 
-    A line goes when it lies in a run of 1, 2, 4, 8 or 16 consecutive lines that has at least
+    A line goes when it lies in a run of consecutive lines, however many, that has at least
     ``min_words`` words and an earlier copy: in a document with a smaller doc_id, or further
     up in the same one.  Lines without words are skipped in runs and always stay.  The first
     copy of every line stays somewhere.  ``removed_lines`` are line numbers from 0.
@@ -65,17 +77,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Da
     repeated with the same id and text are one document and stay alike.
     """
     keyed = _keyed(docs)
-    runs = _repeated(store(_line_names(keyed.select("doc", "version", "text")), "repeated-lines"))
-    size, later = 1, []
-    while True:
-        later.append(runs.filter((F.col("words") >= min_words) & (F.struct(*_PLACE) != F.col("first")))
-                     .select("doc", "version", F.explode("lines").alias("line")))
-        if size >= min_words:  # every line has a word, so longer runs add no lines
-            break
-        runs, size = _repeated(_doubled(runs, size)), 2 * size
-    gone = later[0]
-    for more in later[1:]:
-        gone = gone.union(more)
+    runs = store(_shortest_runs(keyed, max(min_words, 1)), "repeated-lines")
+    first = runs.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).filter("n > 1")
+    first = store(first, "repeated-lines")  # apart from the join, so that Spark can split the rows of a very common line
+    gone = runs.join(first, "name").filter(F.struct(*_PLACE) != F.col("first")).select("doc", "version", F.explode("lines").alias("line"))
     gone = gone.groupBy("doc", "version").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
     lines, removed = F.split("text", "\n", -1), F.col("removed")

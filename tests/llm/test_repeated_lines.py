@@ -9,7 +9,7 @@ from tests.llm.corpus import documents, words
 def brute(rows, least=10):
     seen, removed = set(), {i: set() for i, _ in rows}
     order = sorted((i, [(n, x) for n, x in enumerate((t or "").split("\n")) if x.strip(" \t\r\f\v")]) for i, t in rows)
-    for size in (1, 2, 4, 8, 16):
+    for size in range(1, 1 + max(len(lines) for _, lines in order)):
         for i, lines in order:
             for at in range(len(lines) - size + 1):
                 run = tuple(x for _, x in lines[at:at + size])
@@ -37,6 +37,15 @@ def test_removed_lines_match_plain_python(spark):
     assert {r.document.doc_id: (r.removed_lines, r.text) for r in found.collect()} == brute(rows)
 
 
+def test_repeated_blocks_of_any_length_go_whole(spark):
+    blocks = [[4, 4, 4], [5, 1, 60], [60, 1, 5], [1] * 11, [2, 1, 2, 1, 2, 1, 1], [3, 3, 3]]
+    for n, sizes in enumerate(blocks):
+        block = [" ".join(words(100 * n + i, size)) for i, size in enumerate(sizes)]
+        rows = [(1, "\n".join(["a", *block, "b"])), (2, "\n".join(["c", "", *block, "d"]))]
+        found = {r.document.doc_id: r.removed_lines for r in remove_repeated_lines(documents(spark, rows)).collect()}
+        assert found == {1: [], 2: [*range(2, 2 + len(block))] if sum(sizes) >= 10 else []}
+
+
 def test_documents_keep_their_columns_and_emptied_ones_go(spark):
     line = " ".join(words(1, 12))
     docs = documents(spark, [(1, line), (2, line), (3, f"{line}\nown"), (4, None), (5, "own"), (5, "own"), (None, "x")])
