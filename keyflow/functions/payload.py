@@ -128,7 +128,9 @@ def with_transaction(df: DataFrame, text: Column, out: str = "txn") -> DataFrame
 
     The JSON parse, the key listing and the field texts are computed in their own
     projection first; the checks then read those columns, so each value is parsed
-    once instead of once per check.
+    once instead of once per check.  The result passes through ``inline``, below which
+    Spark moves no filter on it: a filter would take a copy of the parse along for each
+    field that it reads.
     """
     staged = (df.withColumn("_txt", text)
               .withColumn("_parsed", F.from_json(F.col("_txt"), _PARSE_SCHEMA, _PARSE_OPTIONS))
@@ -137,7 +139,8 @@ def with_transaction(df: DataFrame, text: Column, out: str = "txn") -> DataFrame
               .withColumn("_ts_json", F.to_json(F.col("_parsed.timestamp"))))
     decoded = _decoded(F.col("_txt"), F.col("_parsed"), F.col("_keys"),
                        F.col("_name_json"), F.col("_ts_json"))
-    return staged.withColumn(out, decoded).drop("_txt", "_parsed", "_keys", "_name_json", "_ts_json")
+    return (staged.select("*", F.inline(F.array(F.struct(decoded.alias(out)))))
+            .drop("_txt", "_parsed", "_keys", "_name_json", "_ts_json"))
 
 
 def _significant_digits(text: Column) -> Column:

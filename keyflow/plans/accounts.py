@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from keyflow.operators import add_range_bucket, broadcast_if_small, running_aggregate
 from keyflow.plans.payments import distinct_decoded, named
 from keyflow.session import job_dir
-from keyflow.sources import write_and_read
+from keyflow.sources import Data, write_and_read
 
 SEQ = ["timestamp", "partition", "offset"]
 HOUR_MICROS = 3_600_000_000
 
 
-def txn_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def txn_statement(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Every accepted payment of each customer in record-time order, numbered from 1, with
     the customer's running balance after it."""
     out = out_dir or job_dir(spark, "txn_statement")
@@ -30,7 +30,7 @@ def txn_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "partition", "offset", "name", "timestamp", "payment_no", "amount", "balance")
 
 
-def txn_busiest_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def txn_busiest_hour(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Each customer's hour with the most payments; the earliest such hour on ties.
 
     An hour begins at one of the customer's payments.  Its payments are those before its

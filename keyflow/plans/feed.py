@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.functions import header_text, named_header, transaction_json
 from keyflow.session import job_dir
-from keyflow.sources import read_records, write_and_read
+from keyflow.sources import Data, read_records, write_and_read
 
 # Amounts are whole numbers drawn from 0 up to this bound, exclusive.
 AMOUNT_BOUND = 100
@@ -62,7 +62,7 @@ def generate_feed(spark: SparkSession, names: DataFrame, n: int, seed: int) -> D
         .alias("headers"))
 
 
-def transaction_feed(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42,
+def transaction_feed(spark: SparkSession, data_dir: Data, n: int | None = None, seed: int = 42,
                      out_dir: str | None = None) -> DataFrame:
     """Generate a seeded payment feed from the names seen in payment headers.
 

@@ -16,13 +16,13 @@ from keyflow.operators import (add_range_bucket, counts_with_zeros, current_comm
                                latest_per_key, regroup_deltas, running_aggregate, running_counts,
                                split_at_commits)
 from keyflow.session import job_dir
-from keyflow.sources import read_offset_commits, read_records, table_path, write_and_read, write_table
+from keyflow.sources import Data, read_offset_commits, read_records, table_path, write_and_read, write_table
 
 LOG_ORDER = ["offset", "partition"]
 TABLE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
 
-def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _keyed(spark: SparkSession, data_dir: Data) -> DataFrame:
     return read_records(spark, data_dir, schemas.KEYED_VOTES).filter(F.col("key").isNotNull())
 
 
@@ -44,12 +44,12 @@ def as_text_table(newest: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp")
 
 
-def table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_latest(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The keyed colour topic as an upsert table: newest value per key, deletes applied."""
     return as_text_table(newest_records(_keyed(spark, data_dir), TABLE_COLUMNS[1:]))
 
 
-def topic_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def topic_compact(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Compact the keyed topic: each key's newest record, unless it is a delete.
 
     Writes the compacted records and returns them as written.
@@ -59,7 +59,7 @@ def topic_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return write_and_read(spark, newest.select(*schemas.RECORD_COLUMNS), out)
 
 
-def topic_repartition(spark: SparkSession, data_dir: str, partitions: int = 12,
+def topic_repartition(spark: SparkSession, data_dir: Data, partitions: int = 12,
                       out_dir: str | None = None) -> DataFrame:
     """Move the keyed topic to ``partitions`` partitions, every record kept.
 
@@ -78,7 +78,7 @@ def topic_repartition(spark: SparkSession, data_dir: str, partitions: int = 12,
     return write_and_read(spark, moved, table_path(out, schemas.KEYED_VOTES)).drop("topic")
 
 
-def stream_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_by_key(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Records ever seen per key (every update counts; copies once, resends again)."""
     records = read_records(spark, data_dir, schemas.KEYED_VOTES).select(
         "topic", "partition", "offset", "key", "value")
@@ -86,7 +86,7 @@ def stream_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _deltas(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def _deltas(spark: SparkSession, data_dir: Data, out: str) -> DataFrame:
     """Retraction/addition rows; the copy-free keyed records are written once to
     ``out`` first, since the ordered steps read them in several branches."""
     records = write_and_read(spark, distinct_records(_keyed(spark, data_dir).select(
@@ -94,7 +94,7 @@ def _deltas(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return regroup_deltas(add_range_bucket(records, LOG_ORDER, f"{out}/ranged"), "key", "value", LOG_ORDER)
 
 
-def table_regroup_deltas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def table_regroup_deltas(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """The table regrouped by value: per update a retraction from the old group
     (step 0, delta -1) and an addition to the new one (step 1, delta +1)."""
     out = out_dir or job_dir(spark, "table_regroup_deltas")
@@ -103,7 +103,7 @@ def table_regroup_deltas(spark: SparkSession, data_dir: str, out_dir: str | None
         utf8_text(F.col("grp")).alias("grp"), F.col("delta").cast("int"))
 
 
-def table_count_every_step(spark: SparkSession, data_dir: str,
+def table_count_every_step(spark: SparkSession, data_dir: Data,
                            out_dir: str | None = None) -> DataFrame:
     """Every intermediate per-value key count, one per retraction and addition.
 
@@ -130,7 +130,7 @@ def count_by_value(records: DataFrame) -> DataFrame:
     return counts_with_zeros(current, "value", seen)
 
 
-def table_count_by_value(spark: SparkSession, data_dir: str,
+def table_count_by_value(spark: SparkSession, data_dir: Data,
                          out_dir: str | None = None) -> DataFrame:
     """Per value, the number of keys now holding it; emptied values stay at 0.
 
@@ -142,7 +142,7 @@ def table_count_by_value(spark: SparkSession, data_dir: str,
     return counts
 
 
-def table_latest_merge(spark: SparkSession, data_dir: str, group_id: str = "colour-table",
+def table_latest_merge(spark: SparkSession, data_dir: Data, group_id: str = "colour-table",
                        out_dir: str | None = None) -> DataFrame:
     """The latest-value table built in two increments split at ``group_id``'s commits.
 

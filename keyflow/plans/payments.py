@@ -10,27 +10,36 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from keyflow import schemas
 from keyflow.functions import (append_header, first_header, has_header,
                                header_text, named_header, parse_local_timestamp,
                                transaction_json, transaction_text, utf8_text,
                                with_transaction)
-from keyflow.operators import (approx_distinct, current_commits, distinct_records, fail_on,
+from keyflow.operators import (approx_distinct, broadcast_if_small, current_commits, distinct_records, fail_on,
                                split_at_commits)
 from keyflow.session import job_dir
-from keyflow.sources import (append_run, path_exists, read_offset_commits, read_records, write_and_read,
-                             write_table)
+from keyflow.sources import (Data, finished_runs, output_rows, read_offset_commits, read_records, read_runs,
+                             write_and_read, write_run)
 
 # Accuracy of the quantile sketch: rank error at most N / accuracy, here 0.1% of N,
 # a tenth of the 1% allowed.  The sketch size grows with the accuracy, and every
 # map task's sketch is merged in one final task, so it is kept no larger.
 QUANTILE_ACCURACY = 1_000
 
-def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+# What a run over payments writes: its kinds of rows and their columns.
+ACCEPTED = "partition int, offset long, key string, value string"
+QUARANTINE = ("topic string, partition int, offset long, timestamp timestamp, key binary, value binary, "
+              "headers array<struct<key:string,value:binary>>, error string")
+AUDIT = ("partition int, offset long, header_key string, header_value string, name string, amount double, "
+         "timestamp string, error string, txn_text string")
+POSITIONS = ("group_id string, topic string, partition int, start_offset long, committed_offset long, "
+             "commit_ts timestamp")
+
+
+def _payments(spark: SparkSession, data_dir: Data) -> DataFrame:
     return read_records(spark, data_dir, schemas.TXN_RECORDS)
 
 
@@ -39,12 +48,12 @@ def decode_payments(records: DataFrame) -> DataFrame:
     return with_transaction(records, utf8_text(F.col("value")), "txn")
 
 
-def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def decoded(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Distinct payment records with their decoded payload."""
     return decode_payments(distinct_records(_payments(spark, data_dir)))
 
 
-def distinct_decoded(spark: SparkSession, data_dir: str, keep: Column, *columns: str) -> DataFrame:
+def distinct_decoded(spark: SparkSession, data_dir: Data, keep: Column, *columns: str) -> DataFrame:
     """Distinct payments for which ``keep`` holds, with their record id and ``columns`` only.
 
     Copies agree in every column, so they are removed last: payloads and unwanted
@@ -54,7 +63,7 @@ def distinct_decoded(spark: SparkSession, data_dir: str, keep: Column, *columns:
     return distinct_records(found.select("topic", "partition", "offset", *columns))
 
 
-def txn_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_decode(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each payment record's name, amount and payload timestamp, or why it is rejected."""
     return decoded(spark, data_dir).select("partition", "offset", "txn.name", "txn.amount",
                                            "txn.timestamp", "txn.error")
@@ -64,61 +73,70 @@ def accepted(payments: DataFrame) -> DataFrame:
     return payments.filter(F.col("txn.error").isNull())
 
 
-def rekeyed(payments: DataFrame) -> DataFrame:
-    """Accepted payments keyed by name with normalised JSON."""
-    return accepted(payments).select(
-        "partition", "offset", F.col("txn.name").alias("key"),
-        transaction_json(F.col("txn.name"), F.col("txn.amount"), F.col("txn.timestamp")).alias("value"))
+def _accepted_columns() -> list[Column]:
+    return [F.col("partition"), F.col("offset"), F.col("txn.name").alias("key"),
+            transaction_json(F.col("txn.name"), F.col("txn.amount"), F.col("txn.timestamp")).alias("value")]
+
+
+def _quarantine_columns() -> list[Column]:
+    return [*[F.col(c) for c in ("topic", "partition", "offset", "timestamp", "key", "value", "headers")],
+            F.col("txn.error").alias("error")]
 
 
-def rejected(payments: DataFrame) -> DataFrame:
-    """Rejected payments with their reason, for the quarantine table."""
-    return payments.filter(F.col("txn.error").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "headers",
-        F.col("txn.error").alias("error"))
+def _audit_columns() -> list[Column]:
+    head, txn = first_header(F.col("headers")), [F.col(f"txn.{c}") for c in ("name", "amount", "timestamp")]
+    return [F.col("partition"), F.col("offset"), head["key"].alias("header_key"), header_text(head).alias("header_value"),
+            *txn, F.col("txn.error"), F.when(F.col("txn.error").isNull(), transaction_text(*txn)).alias("txn_text")]
+
+
+def rekeyed(payments: DataFrame) -> DataFrame:
+    """Accepted payments keyed by name with normalised JSON."""
+    return accepted(payments).select(*_accepted_columns())
 
 
 def audit_rows(payments: DataFrame) -> DataFrame:
     """Audit rows: first header by position and the decoded transaction."""
-    head = first_header(F.col("headers"))
-    ok = F.col("txn.error").isNull()
-    return payments.select(
-        "partition", "offset", head["key"].alias("header_key"), header_text(head).alias("header_value"),
-        "txn.name", "txn.amount", "txn.timestamp", "txn.error",
-        F.when(ok, transaction_text(F.col("txn.name"), F.col("txn.amount"), F.col("txn.timestamp")))
-        .alias("txn_text"))
+    return payments.select(*_audit_columns())
+
+
+def rekey_outputs(payments: DataFrame) -> DataFrame:
+    """Every payment's accepted or quarantined row and its audit row, from one pass over them."""
+    good = F.col("txn.error").isNull()
+    return output_rows(payments, {"accepted": (good, _accepted_columns()), "quarantine": (~good, _quarantine_columns()),
+                                  "audit": (F.lit(True), _audit_columns())})
 
 
-def header_audit(spark: SparkSession, data_dir: str, audit_dir: str | None = None,
+def _with_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Adds the positions that a run reaches to its outputs, so that both land together."""
+    columns = {"positions": (F.lit(True), [F.col(c.split()[0]) for c in POSITIONS.split(", ")])}
+    return rows.unionByName(output_rows(positions, columns), allowMissingColumns=True)
+
+
+def audit_table(spark: SparkSession, audit_dir: str) -> DataFrame:
+    """The audit rows of all runs in ``audit_dir``, with the ``run`` that wrote them."""
+    return read_runs(spark, audit_dir, "audit", AUDIT)
+
+
+def header_audit(spark: SparkSession, data_dir: Data, audit_dir: str | None = None,
                  run_id: str | None = None) -> DataFrame:
     """Audit every payment record into an append-only audit table.
 
-    The rows of records that ``audit_dir`` does not hold yet are appended to it as the
-    partition ``run_id=...`` (a fresh id unless given; a run id can be written once only).
-    Without ``audit_dir`` the table is a fresh one.  All records' rows are returned.
+    The rows of records that ``audit_dir`` does not hold yet are added to it as the run
+    ``run_id`` (a fresh name unless given; a run that has finished adds nothing when it is
+    repeated).  Without ``audit_dir`` the table is a fresh one.  All records' rows are returned.
     """
     rows, run = audit_rows(decoded(spark, data_dir)), run_id or uuid.uuid4().hex
     table = audit_dir or job_dir(spark, "header_audit")
-    if not path_exists(spark, table):
-        return append_run(spark, rows, table, run)
+    as_output = {"audit": (F.lit(True), [F.col(c) for c in rows.columns])}
+    if not finished_runs(spark, table):
+        write_run(spark, table, run, output_rows(rows, as_output))
+        return audit_table(spark, table).drop("run")
     rows = write_and_read(spark, rows, job_dir(spark, "header_audit"))
-    held = spark.read.schema("partition int, offset bigint").parquet(table).select("partition", "offset")
-    append_run(spark, rows.join(held, ["partition", "offset"], "left_anti"), table, run)
+    held = audit_table(spark, table).select("partition", "offset")
+    write_run(spark, table, run, output_rows(rows.join(held, ["partition", "offset"], "left_anti"), as_output))
     return rows
 
 
-def _rekey_outputs(spark: SparkSession, payments: DataFrame, out: str) -> DataFrame:
-    """Write accepted, quarantined and audit rows from one decoded read."""
-    payments = payments.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = write_and_read(spark, rekeyed(payments), f"{out}/accepted")
-        write_table(rejected(payments), f"{out}/quarantine")
-        write_table(audit_rows(payments), f"{out}/audit")
-    finally:
-        payments.unpersist()
-    return result
-
-
 def strict(payments: DataFrame) -> DataFrame:
     """Fail the job at the first rejected payment, naming its position and reason."""
     message = F.concat(F.lit("rejected payment at partition "), F.col("partition").cast("string"),
@@ -127,22 +145,24 @@ def strict(payments: DataFrame) -> DataFrame:
     return fail_on(payments, F.col("txn.error").isNotNull(), message)
 
 
-def transactions_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def transactions_rekey(spark: SparkSession, data_dir: Data, out_dir: str | None = None,
                        strict_mode: bool = False) -> DataFrame:
     """Re-key valid payments by customer name with normalised JSON.
 
-    Rejects go to a quarantine table with their reason and every record gets an
-    audit row, all from the same decoded read.  With ``strict_mode`` the job fails
-    at the first rejected record instead.
+    Rejects are quarantined with their reason and every record gets an audit row.  All three
+    are written together to ``out_dir`` (see :mod:`keyflow.sources.runs`).  With ``strict_mode``
+    the job fails at the first rejected record instead, and writes nothing.
     """
     out = out_dir or job_dir(spark, "transactions_rekey")
     payments = decoded(spark, data_dir)
     if strict_mode:
         payments = strict(payments)
-    return _rekey_outputs(spark, payments, out)
+    run = uuid.uuid4().hex
+    write_run(spark, out, run, rekey_outputs(payments))
+    return read_runs(spark, out, "accepted", ACCEPTED, run).drop("run")
 
 
-def transactions_rekey_records(spark: SparkSession, data_dir: str,
+def transactions_rekey_records(spark: SparkSession, data_dir: Data,
                                out_dir: str | None = None) -> DataFrame:
     """Accepted payments as output records keyed by customer name, with the input
     headers and create time; each written once."""
@@ -156,18 +176,18 @@ def transactions_rekey_records(spark: SparkSession, data_dir: str,
     return write_and_read(spark, rows, out)
 
 
-def _utc_day(ts):
+def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def txn_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_reject_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rejected payment records per UTC day of the record time and reason."""
     bad = distinct_decoded(spark, data_dir, F.col("txn.error").isNotNull(), "timestamp", "txn")
-    return (bad.groupBy(_utc_day(F.col("timestamp")).alias("day"), F.col("txn.error").alias("error"))
+    return (bad.groupBy(utc_day(F.col("timestamp")).alias("day"), F.col("txn.error").alias("error"))
             .agg(F.count(F.lit(1)).alias("rejected")))
 
 
-def txn_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_timestamp_parse(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Payload date-time text of accepted payments read as ``timestamp_ntz``."""
     dated = F.col("txn.error").isNull() & F.col("txn.timestamp").isNotNull()
     ok = distinct_decoded(spark, data_dir, dated, "txn")
@@ -175,7 +195,7 @@ def txn_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
                      parse_local_timestamp(F.col("txn.timestamp")).alias("local_ts"))
 
 
-def txn_header_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_header_backfill(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Append a ``name`` header from the payload where no header has that name."""
     pay = decoded(spark, data_dir)
     fill = (~has_header(F.col("headers"), "name") & F.col("txn.error").isNull()
@@ -185,7 +205,7 @@ def txn_header_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
                       .otherwise(F.col("headers")).alias("headers"))
 
 
-def txn_header_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_header_mismatch(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Accepted payments whose ``name`` header is missing or differs from the payload."""
     pay = distinct_decoded(spark, data_dir, F.col("txn.error").isNull(), "headers", "txn").select(
         "partition", "offset", header_text(named_header(F.col("headers"), "name")).alias("header_name"),
@@ -201,7 +221,7 @@ def named() -> Column:
     return F.col("txn.error").isNull() & F.col("txn.name").isNotNull()
 
 
-def named_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_payments(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Distinct accepted payments with a customer name."""
     return distinct_decoded(spark, data_dir, named(), "txn")
 
@@ -212,12 +232,12 @@ def amount_by_name(payments: DataFrame) -> DataFrame:
                  F.min("txn.amount").alias("min_amount"), F.max("txn.amount").alias("max_amount")))
 
 
-def txn_amount_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_amount_by_name(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per customer name: accepted payments, their total, smallest and largest amount."""
     return amount_by_name(named_payments(spark, data_dir))
 
 
-def txn_amount_quantiles_approx(spark: SparkSession, data_dir: str,
+def txn_amount_quantiles_approx(spark: SparkSession, data_dir: Data,
                                 quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
                                 accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quantiles of accepted amounts, rank error at most N / accuracy.
@@ -232,7 +252,7 @@ def txn_amount_quantiles_approx(spark: SparkSession, data_dir: str,
             .select(F.col("z.q").alias("q"), F.col("z.amount").alias("amount")))
 
 
-def txn_latest_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_latest_by_name(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The newest accepted payment per customer name, by (timestamp, partition, offset).
     Copies cannot change it, so they are not removed."""
     newest = F.max_by(F.struct("partition", "offset", F.col("timestamp").alias("record_ts"),
@@ -244,7 +264,7 @@ def txn_latest_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("name", "n.partition", "n.offset", "n.record_ts", "n.amount", "n.payload_ts"))
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate of distinct customer names among accepted payments (bucketed
     HyperLogLog++).  Copies cannot change the figure, so records are decoded
     without copy removal."""
@@ -252,17 +272,15 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct(pay, F.col("txn.name"), "customers")
 
 
-def _resume_split(spark: SparkSession, data_dir: str, group_id: str,
-                  saved: str) -> tuple[DataFrame, DataFrame]:
+def _resume_split(spark: SparkSession, data_dir: Data, group_id: str, log: str) -> tuple[DataFrame, DataFrame]:
     """The records past ``group_id``'s positions, and the positions once they are done.
 
     The current position of a partition is its newest commit, in the commit log or among
-    those that earlier runs left at ``saved``.  A partition without one is skipped now and
+    those that earlier runs left in ``log``.  A partition without one is skipped now and
     gets its end as position, so the next run starts there.
     """
-    commits = read_offset_commits(spark, data_dir)
-    if path_exists(spark, saved):
-        commits = commits.unionByName(spark.read.schema(schemas.OFFSET_COMMIT).parquet(f"{saved}/*"))
+    saved = read_runs(spark, log, "positions", POSITIONS).drop("start_offset", "run")
+    commits = read_offset_commits(spark, data_dir).unionByName(saved, allowMissingColumns=True)
     positions = current_commits(commits, group_id).filter(F.col("topic") == schemas.PAYMENT_TOPIC)
     records = _payments(spark, data_dir)  # one listing of files for the records and their ends
     lowest = positions.agg(F.min("committed_offset")).first()[0]
@@ -272,41 +290,97 @@ def _resume_split(spark: SparkSession, data_dir: str, group_id: str,
     reached = (positions.select("topic", "partition", "committed_offset")
                .join(ends, ["topic", "partition"], "full")
                .select(F.lit(group_id).alias("group_id"), "topic", "partition",
+                       F.coalesce("committed_offset", "end").alias("start_offset"),
                        F.greatest("committed_offset", "end").alias("committed_offset"),
-                       F.current_timestamp().alias("commit_ts"), F.lit(None).cast("string").alias("metadata")))
+                       F.current_timestamp().alias("commit_ts")))
     return after, reached
 
 
-def transactions_rekey_resume(spark: SparkSession, data_dir: str, group_id: str = "payments-rekey",
-                              out_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+def transactions_rekey_resume(spark: SparkSession, data_dir: Data, group_id: str = "payments-rekey",
+                              out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Restart the re-key job from ``group_id``'s committed positions.
 
     Each partition resumes at its current commit; a partition without one starts
-    at its end.  Outputs are written as :func:`transactions_rekey` writes them.  The
-    new positions of all partitions are written last, below ``state_dir``; a run given
-    the same ``state_dir`` starts from them.  A run that fails before leaves no
-    positions, so the next one does its work again, into its own folder.
+    at its end.  Outputs are those of :func:`transactions_rekey`; the new positions of all
+    partitions land in ``out_dir`` together with them, and the next run given the same
+    folder starts there.  So a run that fails at any point changes nothing, and one that is
+    repeated under its ``run_id`` after it finished is not done again.  Returns the run's rows.
     """
-    out = out_dir or job_dir(spark, "transactions_rekey_resume")
-    saved = f"{state_dir or out}/positions"
-    after, reached = _resume_split(spark, data_dir, group_id, saved)
-    todo = decode_payments(distinct_records(after))
-    result = _rekey_outputs(spark, todo, out)
-    write_table(reached, f"{saved}/run_id={uuid.uuid4().hex}")
-    return result
+    out, run = out_dir or job_dir(spark, "transactions_rekey_resume"), run_id or uuid.uuid4().hex
+    if run not in finished_runs(spark, out):
+        after, reached = _resume_split(spark, data_dir, group_id, out)
+        write_run(spark, out, run, _with_positions(rekey_outputs(decode_payments(distinct_records(after))), reached))
+    return read_runs(spark, out, "accepted", ACCEPTED, run).drop("run")
 
 
-def header_audit_resume(spark: SparkSession, data_dir: str, group_id: str = "payments-audit",
+def header_audit_resume(spark: SparkSession, data_dir: Data, group_id: str = "payments-audit",
                         audit_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Restart the header audit from ``group_id``'s committed positions.
 
-    The new audit rows are appended to the audit table as this run's partition,
-    and the new positions of all partitions are written next to it last.  A run
-    given the same ``audit_dir`` starts from them.
+    The audit rows and the new positions of all partitions land in ``audit_dir`` together,
+    as with :func:`transactions_rekey_resume`.  Returns the run's rows.
     """
-    table = audit_dir or job_dir(spark, "header_audit_resume")
-    run = run_id or uuid.uuid4().hex
-    after, reached = _resume_split(spark, data_dir, group_id, f"{table}/_positions")
-    rows = append_run(spark, audit_rows(decode_payments(distinct_records(after))), table, run)
-    write_table(reached, f"{table}/_positions/run_id={run}")
-    return rows
+    table, run = audit_dir or job_dir(spark, "header_audit_resume"), run_id or uuid.uuid4().hex
+    if run not in finished_runs(spark, table):
+        after, reached = _resume_split(spark, data_dir, group_id, table)
+        rows = output_rows(decode_payments(distinct_records(after)), {"audit": (F.lit(True), _audit_columns())})
+        write_run(spark, table, run, _with_positions(rows, reached))
+    return read_runs(spark, table, "audit", AUDIT, run).drop("run")
+
+
+def day_ends(records: DataFrame) -> DataFrame:
+    """(day, topic, partition, lowest, end): where each day's run over ``records`` stops.
+
+    It stops before the partition's lowest offset with a later date, else at its end.  Every
+    UTC date from the first record's to the last one's has a row for every partition.
+    """
+    found = records.groupBy("topic", "partition", utc_day(F.col("timestamp")).alias("day")).agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"))
+    found = found.unionByName(found.select("topic", "partition").distinct().crossJoin(
+        found.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))), allowMissingColumns=True)
+    days = found.groupBy("topic", "partition", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    partition = Window.partitionBy("topic", "partition")  # a row for each day
+    later = partition.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("day", "topic", "partition", F.min("first").over(partition).alias("lowest"),
+                       F.coalesce(F.min("first").over(later), F.max("last").over(partition) + 1).alias("end"))
+
+
+def transactions_rekey_scheduled(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
+    """The re-key job as it runs once a day under one name, and an account of every run.
+
+    Each run continues where the last one stopped and takes what had arrived by the end of
+    its UTC day; late records belong to the run that reaches their offset.  Its outputs are
+    those of :func:`transactions_rekey`, and its positions land in ``out_dir`` with them.  A
+    call does the days that ``out_dir`` lacks, in order: one after a failure repeats the
+    failed day only, and one a day later does that day.
+
+    Returns, for each day and partition, the offsets the run began and ended at and the
+    distinct records it read, accepted and rejected.
+    """
+    out = out_dir or job_dir(spark, "transactions_rekey_scheduled")
+    records, done = _payments(spark, data_dir), finished_runs(spark, out)
+    ends = write_and_read(spark, day_ends(records), job_dir(spark, "transactions_rekey_scheduled/day-ends"))
+    last = done and max(done)
+    for day in [r["day"] for r in ends.select("day").distinct().orderBy("day").collect()]:
+        if day.isoformat() in done:
+            continue
+        today = ends.filter(F.col("day") == day)
+        saved = (read_runs(spark, out, "positions", POSITIONS, last) if last else
+                 spark.createDataFrame([], POSITIONS)).select("topic", "partition", F.col("committed_offset").alias("saved"))
+        reached = today.join(saved, ["topic", "partition"], "full").select(
+            F.lit("transactions_rekey_scheduled").alias("group_id"), "topic", "partition",
+            F.coalesce("saved", "lowest").alias("start_offset"), F.greatest("saved", "end").alias("committed_offset"),
+            F.current_timestamp().alias("commit_ts"))
+        low, high = reached.filter("start_offset < committed_offset").agg(F.min("start_offset"), F.max("committed_offset")).first()
+        new = records.filter(F.lit(False) if low is None else F.col("offset").between(low, high))
+        new = new.join(broadcast_if_small(reached.select("topic", "partition", "start_offset", "committed_offset")),
+                       ["topic", "partition"]).filter("offset >= start_offset and offset < committed_offset")
+        todo = decode_payments(distinct_records(new.select(*schemas.RECORD_COLUMNS)))
+        last = day.isoformat()
+        write_run(spark, out, last, _with_positions(rekey_outputs(todo), reached))
+    read = audit_table(spark, out).groupBy("run", "partition").agg(
+        F.count("*").alias("records"), F.count_if(F.col("error").isNull()).alias("accepted"))
+    numbers = [F.coalesce(c, F.lit(0)) for c in ("records", "accepted")]
+    return (read_runs(spark, out, "positions", POSITIONS).join(read, ["run", "partition"], "left")
+            .select(F.col("run").cast("date").alias("day"), "partition", "start_offset", F.col("committed_offset").alias("end_offset"),
+                    numbers[0].alias("records"), numbers[1].alias("accepted"), (numbers[0] - numbers[1]).alias("rejected")))

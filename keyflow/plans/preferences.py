@@ -23,7 +23,7 @@ from keyflow.functions import count_to_bytes, parse_vote
 from keyflow.operators import (add_range_bucket, approx_distinct, distinct_records, previous_in_order,
                                running_counts)
 from keyflow.session import job_dir
-from keyflow.sources import read_records, write_and_read, write_table
+from keyflow.sources import Data, read_records, write_and_read, write_table
 
 SEQ = ["timestamp", "partition", "offset"]
 
@@ -72,7 +72,7 @@ def current_counts(votes: DataFrame) -> DataFrame:
             .agg(F.sum((F.col("colour") == F.col("current")).cast("long")).cast("bigint").alias("count")))
 
 
-def _vote_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _vote_records(spark: SparkSession, data_dir: Data) -> DataFrame:
     return read_records(spark, data_dir, schemas.VOTE_RECORDS).select(
         "partition", "offset", "timestamp", "value", "topic")
 
@@ -89,7 +89,7 @@ def write_keyed_votes(spark: SparkSession, votes: DataFrame, path: str,
     return write_and_read(spark, keyed, path, partition_by=["user_bucket"]).drop("user_bucket")
 
 
-def _preference_job(spark: SparkSession, data_dir: str, cased: bool, name: str,
+def _preference_job(spark: SparkSession, data_dir: Data, cased: bool, name: str,
                     out_dir: str | None) -> DataFrame:
     out = out_dir or job_dir(spark, name)
     keyed = write_keyed_votes(spark, distinct_votes(_vote_records(spark, data_dir), cased),
@@ -101,7 +101,7 @@ def _preference_job(spark: SparkSession, data_dir: str, cased: bool, name: str,
     return counts
 
 
-def preference_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def preference_counts(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Users currently preferring each allowed colour, users compared lower-cased.
 
     Writes the keyed votes, publishes the counts as the view ``preference_counts``
@@ -110,18 +110,18 @@ def preference_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _preference_job(spark, data_dir, False, "preference_counts", out_dir)
 
 
-def preference_counts_cased(spark: SparkSession, data_dir: str,
+def preference_counts_cased(spark: SparkSession, data_dir: Data,
                             out_dir: str | None = None) -> DataFrame:
     """As :func:`preference_counts`, with users compared case-sensitively."""
     return _preference_job(spark, data_dir, True, "preference_counts_cased", out_dir)
 
 
-def vote_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_parse(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every vote record parsed into user and colour, with the reason it is dropped."""
     return parsed_votes(distinct_records(_vote_records(spark, data_dir)))
 
 
-def vote_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_reject_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Vote records per outcome: ``valid`` or the reason they are dropped."""
     parsed = (parsed_votes(_vote_records(spark, data_dir)).select("partition", "offset", "reason")
               .dropDuplicates(["partition", "offset"]))
@@ -129,7 +129,7 @@ def vote_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-def vote_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def vote_rekey(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """The keyed stage: each valid vote keyed by lower-cased user, value its colour.
 
     The votes are written to a table hash-partitioned by user and read back, as
@@ -141,7 +141,7 @@ def vote_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return keyed.select("partition", "offset", "timestamp", "user", "colour")
 
 
-def current_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_preferences(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each voter's current colour: the newest valid vote per lower-cased user,
     with that vote's position and the user's number of valid votes."""
     votes = distinct_votes(_vote_records(spark, data_dir))
@@ -177,7 +177,7 @@ def changelog_steps(spark: SparkSession, votes: DataFrame, work: str,
     return counted.select("timestamp", "partition", "offset", F.col("step").cast("int"), "colour", "count")
 
 
-def preference_changelog(spark: SparkSession, data_dir: str,
+def preference_changelog(spark: SparkSession, data_dir: Data,
                          out_dir: str | None = None) -> DataFrame:
     """Every intermediate colour count while valid votes are applied in seq order.
 
@@ -201,7 +201,7 @@ def _midpoint(votes: DataFrame) -> dt.datetime | None:
     return _EPOCH + dt.timedelta(microseconds=(span["lo"] + span["hi"]) // 2)
 
 
-def preference_counts_asof(spark: SparkSession, data_dir: str,
+def preference_counts_asof(spark: SparkSession, data_dir: Data,
                            as_of: dt.datetime | str | None = None) -> DataFrame:
     """Colour counts as they stood at ``as_of`` (UTC): only votes stamped at or
     before it take part, late arrivals included.
@@ -226,7 +226,7 @@ def _utc_day(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def preference_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def preference_daily(spark: SparkSession, data_dir: Data) -> DataFrame:
     """End-of-day colour counts for every UTC day from the first to the last vote.
 
     Each user is reduced to their last valid vote per day (partial aggregation
@@ -257,7 +257,7 @@ def preference_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.select("day", "colour", running.cast("bigint").alias("count"))
 
 
-def voter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def voter_activity(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Valid votes per lower-cased user and their share of all valid votes, to spot
     users (bots) casting a large fraction of them.  Copies count once."""
     votes = distinct_votes(_vote_records(spark, data_dir))
@@ -266,7 +266,7 @@ def voter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.select("user", "votes", (F.col("votes") / F.lit(max(total, 1))).alias("share"))
 
 
-def preference_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def preference_flow(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """For each pair of colours, how often a user's next valid vote went from one to the
     other, and by how many users.  A user's first vote comes from null."""
     out = out_dir or job_dir(spark, "preference_flow")
@@ -276,7 +276,7 @@ def preference_flow(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return per_user.groupBy("from_colour", "to_colour").agg(F.sum("n").alias("votes"), F.count("*").alias("users"))
 
 
-def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_voters(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate of the users with at least one valid vote (bucketed HyperLogLog++)."""
     votes = valid_votes(_vote_records(spark, data_dir))
     return approx_distinct(votes, F.col("user"), "voters")

@@ -10,10 +10,10 @@ from keyflow.functions import header_count, utf8_text, utf8_valid
 from keyflow.operators import (add_range_bucket, broadcast_if_small, current_commits,
                                distinct_records, resend_groups, running_aggregate)
 from keyflow.session import job_dir
-from keyflow.sources import read_all_records, read_offset_commits, read_records, write_and_read
+from keyflow.sources import Data, read_all_records, read_offset_commits, read_records, write_and_read
 
 
-def records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_decode(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Keys and values of all record tables as UTF-8 text, flagging invalid payloads."""
     records = distinct_records(read_all_records(spark, data_dir))
     return records.select(
@@ -23,7 +23,7 @@ def records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         header_count(F.col("headers")).alias("header_count"))
 
 
-def records_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def records_dedupe(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """All record tables without export copies, written partitioned by topic."""
     out = out_dir or job_dir(spark, "records_dedupe")
     records = distinct_records(read_all_records(spark, data_dir))
@@ -31,7 +31,7 @@ def records_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return written.select("key", "value", "topic", "partition", "offset", "timestamp", "headers")
 
 
-def records_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_resend_dedupe(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Producer resends: one row per group of equal content at different offsets."""
     return resend_groups(read_all_records(spark, data_dir))
 
@@ -51,7 +51,7 @@ def _with_prior_max(records: DataFrame, path: str, keep: list[str] | None = None
                              "ts", "prior_max", how="max", inclusive=False)
 
 
-def topic_partition_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def topic_partition_stats(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Per topic partition: records, copies, offset and time range, late records.
 
     A record is late when its timestamp is earlier than the greatest timestamp at a
@@ -72,7 +72,7 @@ def topic_partition_stats(spark: SparkSession, data_dir: str, out_dir: str | Non
                     F.coalesce("late", F.lit(0)).cast("bigint").alias("late")))
 
 
-def late_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def late_records(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """The late records of every topic partition and how far behind they are.
 
     A record is late when its timestamp is earlier than the greatest timestamp at
@@ -87,7 +87,7 @@ def late_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                     ((F.col("prior_max") - F.col("ts")) / F.lit(1_000_000.0)).alias("behind_seconds")))
 
 
-def feed_lag_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_lag_by_hour(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Per feed and UTC hour: text-line records landed and the share that came late.
 
     A feed is the record key as text; records without a key are the feed null.  A record is
@@ -104,7 +104,7 @@ def feed_lag_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = N
             .withColumn("late_share", F.col("late") / F.col("records")))
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per group and topic partition: current commit, partition end and records left.
 
     ``lag`` counts distinct records at or past the commit, so gaps in offsets do
@@ -123,7 +123,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")))
 
 
-def records_after_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_after_commits(spark: SparkSession, data_dir: Data) -> DataFrame:
     """For each group, the records of each topic it committed on that it has not yet
     processed: at or past its partition's current commit, or all of a partition
     without a commit from that group."""
@@ -138,7 +138,7 @@ def records_after_commits(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("group_id", "topic", "partition", "offset", "timestamp"))
 
 
-def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def commit_regressions(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Commits that move a group's position backwards (resets), with the number of
     distinct records the group will read again because of each.
 

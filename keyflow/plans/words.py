@@ -21,7 +21,7 @@ from keyflow.functions import (bytes_to_count, count_to_bytes, lower_text, space
 from keyflow.operators import (approx_distinct, broadcast_if_small, current_commits, distinct_records,
                                split_at_commits)
 from keyflow.session import job_dir
-from keyflow.sources import read_offset_commits, read_records, write_and_read, write_table
+from keyflow.sources import Data, read_offset_commits, read_records, write_and_read, write_table
 
 def record_tokens(records: DataFrame) -> DataFrame:
     """Token arrays of text records with a non-null value, one row per record."""
@@ -43,14 +43,14 @@ def count_words(records: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """(word, count) over all text-line records, copies counted once."""
     lines = read_records(spark, data_dir, schemas.LINE_RECORDS).select(
         "topic", "partition", "offset", "value")
     return count_words(distinct_records(lines))
 
 
-def word_count_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_by_feed(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Word counts per feed: the text-line record key as UTF-8 text, null when the
     record has no key.  Words are made exactly as in :func:`word_count`."""
     lines = read_records(spark, data_dir, schemas.LINE_RECORDS).select(
@@ -61,7 +61,7 @@ def word_count_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.groupBy("feed", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def feed_distinctive_words(spark: SparkSession, data_dir: str, k: int = 20,
+def feed_distinctive_words(spark: SparkSession, data_dir: Data, k: int = 20,
                            out_dir: str | None = None) -> DataFrame:
     """The ``k`` words that set each feed's lines apart from all other text, by the
     log-likelihood ratio of their counts.  Lines without a key count as other text."""
@@ -93,7 +93,7 @@ def records_as_counts(records: DataFrame) -> DataFrame:
                           bytes_to_count(F.col("value")).alias("count"))
 
 
-def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def word_count(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Count every word over all text-line records.
 
     Writes the counts as records keyed by word with an 8-byte count value and
@@ -104,21 +104,21 @@ def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return records_as_counts(written)
 
 
-def word_count_records(spark: SparkSession, data_dir: str,
+def word_count_records(spark: SparkSession, data_dir: Data,
                        out_dir: str | None = None) -> DataFrame:
     """The word counts as output records (key = word bytes, value = 8-byte count)."""
     out = out_dir or job_dir(spark, "word_count_records")
     return write_and_read(spark, counts_as_records(word_counts(spark, data_dir)), out)
 
 
-def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_tokens(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every text-line record expanded into its ordered, lower-cased words."""
     lines = read_records(spark, data_dir, schemas.LINE_RECORDS).select(
         "topic", "partition", "offset", "value")
     return tokens(distinct_records(lines))
 
 
-def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def top_words(spark: SparkSession, data_dir: Data, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: count descending, then word by code point.
 
     ``orderBy().limit(k)`` runs as a per-partition top-k followed by one merge of
@@ -129,7 +129,7 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate of the number of distinct words (bucketed HyperLogLog++ sketches).
 
     Copies cannot change a distinct count, so no copy removal is needed; only
@@ -140,7 +140,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct(words, F.col("word"), "words")
 
 
-def heavy_hitter_words(spark: SparkSession, data_dir: str, phi: float = 0.001,
+def heavy_hitter_words(spark: SparkSession, data_dir: Data, phi: float = 0.001,
                        eps: float = 0.0001, out_dir: str | None = None) -> DataFrame:
     """Words making up at least ``phi`` of all tokens, with their counts.
 
@@ -156,7 +156,7 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, phi: float = 0.001,
         "word", F.col("count").cast("bigint").alias("est_count"))
 
 
-def word_count_resume(spark: SparkSession, data_dir: str, group_id: str = "word-tally",
+def word_count_resume(spark: SparkSession, data_dir: Data, group_id: str = "word-tally",
                       out_dir: str | None = None) -> DataFrame:
     """Word count in two stages split at ``group_id``'s committed offsets.
 

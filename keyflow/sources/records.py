@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.operators.commits import broadcast_if_small
 
+# What jobs read: the folder of the exported tables, or DataFrames (from a broker, say) by table name.
+Data = str | Mapping[str, DataFrame]
+
 # Files in one micro-batch unless a job says otherwise.
 MAX_FILES_PER_TRIGGER = 1_000
 
@@ -19,24 +23,28 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _scan(spark: SparkSession, data_dir: Data, table: str) -> DataFrame:
+    if not isinstance(data_dir, str):
+        return data_dir[table].select(*schemas.RECORD_COLUMNS)
     return spark.read.schema(schemas.RECORD).parquet(table_path(data_dir, table))
 
 
-def read_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: Data, table: str) -> DataFrame:
     """One record table with the declared envelope schema (no inference)."""
     return _scan(spark, data_dir, table)
 
 
-def read_all_records(spark: SparkSession, data_dir: str,
+def read_all_records(spark: SparkSession, data_dir: Data,
                      tables: tuple[str, ...] = schemas.RECORD_TABLES) -> DataFrame:
     """The record tables stacked together; each row keeps its own topic."""
     frames = [_scan(spark, data_dir, t) for t in tables]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_offset_commits(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The consumer groups' offset-commit log."""
+    if not isinstance(data_dir, str):
+        return data_dir[schemas.OFFSET_COMMITS].select(*schemas.OFFSET_COMMIT.names)
     return spark.read.schema(schemas.OFFSET_COMMIT).parquet(
         table_path(data_dir, schemas.OFFSET_COMMITS))
 

@@ -40,21 +40,6 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path)
 
 
-def append_run(spark: SparkSession, df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
-    """Append ``df`` to an append-only table as the partition ``run_id=<run_id>``.
-
-    Each run id is written once; a second write with the same id fails and leaves
-    the table as it was, so every run's rows are in the table exactly once.  A run that
-    failed before any of its files were in place can be tried again under its id.
-    Returns this run's rows as written.
-    """
-    path = f"{table_dir}/run_id={run_id}"
-    if any(not name.startswith((".", "_temporary")) for name in _names(spark, path)):
-        raise FileExistsError(f"run {run_id} already exists in {table_dir}")
-    write_table(df, path, mode="append")
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def batch_writer(path: str, partition_by: list[str] | None = None):
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``.
 

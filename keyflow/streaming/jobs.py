@@ -23,19 +23,22 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.functions import count_to_bytes, utf8_text
 from keyflow.operators import RECORD_ID
-from keyflow.plans.payments import amount_by_name, audit_rows, decode_payments, rejected, rekeyed
+from keyflow.plans.payments import ACCEPTED, amount_by_name, decode_payments, rekey_outputs
 from keyflow.plans.preferences import changelog_steps, valid_votes
 from keyflow.plans.words import record_tokens
 from keyflow.session import job_dir
-from keyflow.sources import (list_batch_ids, path_exists, read_record_stream_from,
+from keyflow.sources import (Data, batch_writer, list_batch_ids, path_exists, read_record_stream_from,
                              read_table_stream, table_path, write_and_read, write_batch)
 from keyflow.streaming.state import previous_values, value_deltas
 
 
-def _source(spark: SparkSession, data_dir: str, table: str, out: str,
+def _source(spark: SparkSession, data_dir: Data, table: str, out: str,
             max_files_per_trigger: int | None, starting: str) -> DataFrame:
     """The table's record files as a stream, from the oldest records or from the
-    records that arrive after the job's first start (positions kept in ``out``)."""
+    records that arrive after the job's first start (positions kept in ``out``).
+    A stream passed in place of the folder is read as it is: it has its own start."""
+    if not isinstance(data_dir, str):
+        return data_dir[table].select(*schemas.RECORD_COLUMNS)
     if starting == "earliest":
         return read_table_stream(spark, data_dir, table, max_files_per_trigger)
     return read_record_stream_from(spark, table_path(data_dir, table), starting,
@@ -87,7 +90,7 @@ def _empty_or(spark: SparkSession, path: str, key: str, schema: str) -> DataFram
     return _last_per_key(spark, path, key)
 
 
-def word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def word_count_stream(spark: SparkSession, data_dir: Data, out_dir: str | None = None,
                       max_files_per_trigger: int | None = None,
                       starting: str = "earliest") -> DataFrame:
     """Running word count over text-line records read as a stream.
@@ -157,7 +160,7 @@ def _retractable_counts(spark: SparkSession, deltas: DataFrame, seen: DataFrame,
     return current
 
 
-def preference_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def preference_counts_stream(spark: SparkSession, data_dir: Data, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None,
                              starting: str = "earliest") -> DataFrame:
     """Current colour counts over vote records read as a stream.
@@ -178,7 +181,7 @@ def preference_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
                                "preference_counts_stream")
 
 
-def preference_changelog_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def preference_changelog_stream(spark: SparkSession, data_dir: Data, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None,
                                 starting: str = "earliest") -> DataFrame:
     """Every intermediate colour count, emitted by a streaming job.
@@ -242,7 +245,7 @@ def preference_changelog_stream(spark: SparkSession, data_dir: str, out_dir: str
         "timestamp", "partition", "offset", "step", "colour", "count")
 
 
-def table_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def table_count_stream(spark: SparkSession, data_dir: Data, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None,
                        starting: str = "earliest") -> DataFrame:
     """Per-value key counts over the keyed colour topic read as a stream.
@@ -262,7 +265,7 @@ def table_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
                                "table_count_stream")
 
 
-def txn_amount_by_name_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def txn_amount_by_name_stream(spark: SparkSession, data_dir: Data, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
                               starting: str = "earliest") -> DataFrame:
     """Running per-customer payment figures over payment records read as a stream."""
@@ -277,31 +280,21 @@ def txn_amount_by_name_stream(spark: SparkSession, data_dir: str, out_dir: str |
                      "name string, txns bigint, total double, min_amount double, max_amount double")
 
 
-def transactions_rekey_exactly_once(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def transactions_rekey_exactly_once(spark: SparkSession, data_dir: Data, out_dir: str | None = None,
                                     max_files_per_trigger: int | None = None,
                                     starting: str = "earliest") -> DataFrame:
     """Streaming re-key of payments into folders, each record exactly once.
 
     Copies are dropped across micro-batches by checkpointed de-duplication on the
-    record id.  Each micro-batch writes its accepted, quarantined and audit rows
-    into ``batch_id=N`` folders; a replayed micro-batch rewrites the same rows
-    into the same folders, so nothing is duplicated or lost.
+    record id.  A micro-batch writes its accepted, quarantined and audit rows in one pass, as
+    the ``kind=...`` folders of ``outputs/batch_id=N``; a replayed micro-batch replaces that
+    folder, so nothing is duplicated or lost.
     """
     out = out_dir or job_dir(spark, "transactions_rekey_exactly_once")
     payments = _source(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
-    decoded = decode_payments(payments.dropDuplicates(RECORD_ID))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(rekeyed(batch), f"{out}/accepted/batch_id={batch_id}")
-            write_batch(rejected(batch), f"{out}/quarantine/batch_id={batch_id}")
-            write_batch(audit_rows(batch), f"{out}/audit/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = decoded.writeStream.outputMode("append").foreachBatch(write)
-    _run(writer, f"{out}/checkpoint")
-    if not path_exists(spark, f"{out}/accepted"):
-        return spark.createDataFrame([], "partition int, offset bigint, key string, value string")
-    return spark.read.parquet(f"{out}/accepted").select("partition", "offset", "key", "value")
+    rows = rekey_outputs(decode_payments(payments.dropDuplicates(RECORD_ID)))
+    _run(rows.writeStream.outputMode("append").foreachBatch(batch_writer(f"{out}/outputs", ["kind"])), f"{out}/checkpoint")
+    if not path_exists(spark, f"{out}/outputs"):
+        return spark.createDataFrame([], ACCEPTED)
+    written = spark.read.schema(f"accepted struct<{ACCEPTED}>, kind string").parquet(f"{out}/outputs")
+    return written.filter("kind = 'accepted'").select("accepted.*")

@@ -299,12 +299,11 @@ def test_approx_distinct_voters_and_customers(spark, data_dir):
 def test_audit_table_appends_each_run_once(spark, data_dir, tmp_path):
     table = str(tmp_path / "audit")
     first = payments.header_audit(spark, data_dir, table, run_id="first").count()
-    with pytest.raises(Exception, match="already exists"):
-        payments.header_audit(spark, data_dir, table, run_id="first")
+    assert payments.header_audit(spark, data_dir, table, run_id="first").count() == first
     resumed = payments.header_audit_resume(spark, data_dir, audit_dir=table, run_id="resume").count()
-    whole = spark.read.parquet(table)
-    assert whole.count() == first + resumed
-    assert {r["run_id"] for r in whole.select("run_id").distinct().collect()} == {"first", "resume"}
+    assert payments.header_audit_resume(spark, data_dir, audit_dir=table, run_id="resume").count() == resumed
+    whole = {r["run"]: r["count"] for r in payments.audit_table(spark, table).groupBy("run").count().collect()}
+    assert whole == {"first": first, "resume": resumed}
 
 
 def test_records_decode(spark, data_dir):

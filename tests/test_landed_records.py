@@ -31,15 +31,16 @@ def test_a_named_audit_table_holds_each_record_once(spark, tmp_path):
     assert payments.header_audit(spark, data, table).count() == 3
     land(spark, data, [record(0, 3, pay, schemas.PAYMENT_TOPIC)], "txn_records")
     assert payments.header_audit(spark, data, table).count() == 4
-    assert spark.read.parquet(table).count() == 4
+    assert payments.audit_table(spark, table).count() == 4
 
 
 def test_a_failed_audit_run_can_be_tried_again(spark, tmp_path):
     data, table = str(tmp_path / "data"), str(tmp_path / "audit")
     land(spark, data, [record(0, 0, b"{}", schemas.PAYMENT_TOPIC)], "txn_records")
-    os.makedirs(f"{table}/run_id=night/_temporary/0")  # what a failed write leaves behind
+    payments.audit_rows(payments.decoded(spark, data)).write.parquet(f"{table}/run=night/attempt=0/kind=audit")
+    os.remove(f"{table}/run=night/attempt=0/kind=audit/_SUCCESS")  # a write that died when its files were in place
     assert payments.header_audit(spark, data, table, run_id="night").count() == 1
-    assert spark.read.parquet(table).count() == 1
+    assert payments.audit_table(spark, table).count() == 1
 
 
 @pytest.mark.parametrize("uncommitted", ["start", "end"])

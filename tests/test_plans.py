@@ -34,3 +34,11 @@ def test_latest_per_key_uses_partial_aggregation(spark, data_root):
     text = plan(keyed.table_latest(spark, f"{data_root}/sf0.001"))
     assert "partial_max_by" in text
     assert "Window" not in text
+
+
+@pytest.mark.parametrize("job", [
+    payments.txn_decode, payments.txn_amount_by_name, payments.txn_latest_by_name, payments.txn_timestamp_parse,
+    payments.txn_reject_counts, payments.txn_header_mismatch, payments.txn_amount_quantiles_approx,
+    payments.approx_distinct_customers], ids=lambda j: j.__name__)
+def test_each_payment_is_parsed_once(spark, data_root, job):
+    assert plan(job(spark, f"{data_root}/sf0.001")).count("from_json(") == 1

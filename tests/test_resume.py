@@ -30,7 +30,7 @@ def test_resumed_runs_neither_lose_nor_repeat_records(spark, tmp_path, job):
     spark.createDataFrame(commit, schemas.OFFSET_COMMIT).write.parquet(f"{data}/offset_commits.parquet")
 
     def run():
-        found = (payments.transactions_rekey_resume(spark, data, "g", state_dir=state) if job == "rekey"
+        found = (payments.transactions_rekey_resume(spark, data, "g", out_dir=state) if job == "rekey"
                  else payments.header_audit_resume(spark, data, "g", audit_dir=state))
         return sorted((r["partition"], r["offset"]) for r in found.collect())
 

@@ -9,9 +9,11 @@ import shutil
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow import streaming
 from keyflow.plans import keyed, payments, preferences, words
+from keyflow.sources import read_records, read_table_stream
 from tests import brute
 
 
@@ -107,8 +109,20 @@ def test_rekey_exactly_once(spark, data_dir, landing, out_dir):
     expected = {(r["partition"], r["offset"], r["key"], r["value"])
                 for r in payments.rekeyed(payments.decoded(spark, data_dir)).collect()}
     assert set(rows) == expected
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine").select("partition", "offset").collect()
-    assert len(quarantined) == len(set(quarantined))
+    written = spark.read.parquet(f"{out_dir}/outputs")
+    quarantined = written.filter("kind = 'quarantine'").select("quarantine.partition", "quarantine.offset").collect()
+    assert len(quarantined) == len(set(quarantined)) > 0
+    assert written.filter("kind = 'audit'").count() == len(quarantined) + len(rows)
+
+
+def test_jobs_take_records_from_any_source(spark, data_dir, landing, out_dir):
+    """The same job over a folder, over a table and over a stream that the caller opened."""
+    table = read_records(spark, data_dir, "vote_records").withColumn("extra", F.lit(1))
+    counts = {tuple(r) for r in preferences.preference_counts(spark, data_dir).collect()}
+    assert {tuple(r) for r in preferences.preference_counts(spark, {"vote_records": table}).collect()} == counts
+    stream = read_table_stream(spark, data_dir, "vote_records")
+    found = streaming.preference_counts_stream(spark, {"vote_records": stream}, out_dir=out_dir)
+    assert {tuple(r) for r in found.collect()} == counts
 
 
 def test_stream_from_latest_counts_only_new_records(spark, data_dir, landing, out_dir):
