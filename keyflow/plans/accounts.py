@@ -24,6 +24,7 @@ def txn_statement(spark: SparkSession, data_dir: Data, out_dir: str | None = Non
     out = out_dir or job_dir(spark, "txn_statement")
     payments = distinct_decoded(spark, data_dir, named(), "timestamp", "txn").select(
         *SEQ, "txn.name", "txn.amount", F.lit(1).cast("long").alias("one"))
+    payments = write_and_read(spark, payments, f"{out}/decoded")  # counted, sampled and sorted from here
     ranged = add_range_bucket(payments, SEQ, f"{out}/payments")
     numbered = running_aggregate(ranged, ["name"], SEQ, "_bucket", "one", "payment_no")
     return running_aggregate(numbered, ["name"], SEQ, "_bucket", "amount", "balance").select(

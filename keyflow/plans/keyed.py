@@ -68,7 +68,7 @@ def topic_repartition(spark: SparkSession, data_dir: Data, partitions: int = 12,
     under the table's own name, so every job can read it from there.
     """
     out = out_dir or job_dir(spark, "topic_repartition")
-    records = distinct_records(read_records(spark, data_dir, schemas.KEYED_VOTES))
+    records = write_and_read(spark, distinct_records(read_records(spark, data_dir, schemas.KEYED_VOTES)), f"{out}/distinct")
     spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("partition", "offset"))
     placed = add_range_bucket(records.withColumns({
         "to": F.pmod(spread, F.lit(partitions)).cast("int"), "one": F.lit(1).cast("long")}), LOG_ORDER, f"{out}/ranged")

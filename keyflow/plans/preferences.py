@@ -162,6 +162,7 @@ def changelog_steps(spark: SparkSession, votes: DataFrame, work: str,
     by one task.  Returns timestamp, partition, offset, step, colour, count.
     ``mode`` is the write mode of the work tables.
     """
+    votes = write_and_read(spark, votes, f"{work}/votes", mode=mode)  # counted, sampled and sorted from here
     ranged = add_range_bucket(votes, SEQ, f"{work}/ranged_votes", mode=mode)
     with_old = previous_in_order(ranged, ["user"], SEQ, "_bucket", "colour", "_old")
     if "_prev_colour" in votes.columns:
@@ -270,7 +271,8 @@ def preference_flow(spark: SparkSession, data_dir: Data, out_dir: str | None = N
     """For each pair of colours, how often a user's next valid vote went from one to the
     other, and by how many users.  A user's first vote comes from null."""
     out = out_dir or job_dir(spark, "preference_flow")
-    ranged = add_range_bucket(distinct_votes(_vote_records(spark, data_dir)), SEQ, f"{out}/ranged_votes")
+    votes = write_and_read(spark, distinct_votes(_vote_records(spark, data_dir)), f"{out}/votes")
+    ranged = add_range_bucket(votes, SEQ, f"{out}/ranged_votes")
     moves = previous_in_order(ranged, ["user"], SEQ, "_bucket", "colour", "from_colour")
     per_user = moves.groupBy("from_colour", F.col("colour").alias("to_colour"), "user").agg(F.count("*").alias("n"))
     return per_user.groupBy("from_colour", "to_colour").agg(F.sum("n").alias("votes"), F.count("*").alias("users"))

@@ -27,8 +27,9 @@ from keyflow.plans.payments import ACCEPTED, amount_by_name, decode_payments, re
 from keyflow.plans.preferences import changelog_steps, valid_votes
 from keyflow.plans.words import record_tokens
 from keyflow.session import job_dir
-from keyflow.sources import (Data, batch_writer, list_batch_ids, path_exists, read_record_stream_from,
-                             read_table_stream, table_path, write_and_read, write_batch)
+from keyflow.sources import (Data, list_batch_ids, output_rows, path_exists, read_record_stream_from,
+                             read_table_stream, table_path, write_and_read, write_batch, write_table)
+from keyflow.streaming.seen import SEEN, mark, unseen
 from keyflow.streaming.state import previous_values, value_deltas
 
 
@@ -285,16 +286,30 @@ def transactions_rekey_exactly_once(spark: SparkSession, data_dir: Data, out_dir
                                     starting: str = "earliest") -> DataFrame:
     """Streaming re-key of payments into folders, each record exactly once.
 
-    Copies are dropped across micro-batches by checkpointed de-duplication on the
-    record id.  A micro-batch writes its accepted, quarantined and audit rows in one pass, as
-    the ``kind=...`` folders of ``outputs/batch_id=N``; a replayed micro-batch replaces that
-    folder, so nothing is duplicated or lost.
+    A micro-batch writes its accepted, quarantined and audit rows in one pass, as the
+    ``kind=...`` folders of ``outputs/batch_id=N``, and with them which records were handled
+    so far (see :mod:`keyflow.streaming.seen`).  Copies in later micro-batches are thus
+    dropped, and a replayed micro-batch replaces its own folder, so nothing is lost or doubled.
     """
     out = out_dir or job_dir(spark, "transactions_rekey_exactly_once")
+    outputs = f"{out}/outputs"
+
+    def before(batch_id: int) -> DataFrame:
+        earlier = [b for b in list_batch_ids(spark, outputs) if b < batch_id]
+        if not earlier:
+            return spark.createDataFrame([], SEEN)
+        last = spark.read.schema(f"seen struct<{SEEN}>, kind string").parquet(f"{outputs}/batch_id={max(earlier)}")
+        return last.filter("kind = 'seen'").select("seen.*")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = before(batch_id)
+        marks = output_rows(mark(batch, seen), {"seen": (F.lit(True), [F.col(c) for c in seen.columns])})
+        rows = rekey_outputs(decode_payments(unseen(batch, seen))).unionByName(marks, allowMissingColumns=True)
+        write_table(rows, f"{outputs}/batch_id={batch_id}", ["kind"], mode="overwrite")
+
     payments = _source(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
-    rows = rekey_outputs(decode_payments(payments.dropDuplicates(RECORD_ID)))
-    _run(rows.writeStream.outputMode("append").foreachBatch(batch_writer(f"{out}/outputs", ["kind"])), f"{out}/checkpoint")
-    if not path_exists(spark, f"{out}/outputs"):
+    _run(payments.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    if not path_exists(spark, outputs):
         return spark.createDataFrame([], ACCEPTED)
-    written = spark.read.schema(f"accepted struct<{ACCEPTED}>, kind string").parquet(f"{out}/outputs")
+    written = spark.read.schema(f"accepted struct<{ACCEPTED}>, kind string").parquet(outputs)
     return written.filter("kind = 'accepted'").select("accepted.*")

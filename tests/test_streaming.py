@@ -113,6 +113,10 @@ def test_rekey_exactly_once(spark, data_dir, landing, out_dir):
     quarantined = written.filter("kind = 'quarantine'").select("quarantine.partition", "quarantine.offset").collect()
     assert len(quarantined) == len(set(quarantined)) > 0
     assert written.filter("kind = 'audit'").count() == len(quarantined) + len(rows)
+    # What is remembered grows with the blocks of offsets, not with the records.
+    remembered = written.filter("kind = 'seen'").groupBy("batch_id").count().collect()
+    blocks = {(r["partition"], (r["offset"]) // 32_768) for r in brute.load(data_dir, "txn_records")}
+    assert max(r["count"] for r in remembered) == len(blocks)
 
 
 def test_jobs_take_records_from_any_source(spark, data_dir, landing, out_dir):
