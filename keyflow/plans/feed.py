@@ -40,20 +40,19 @@ def _draw(seed: int, field: str, seq: F.Column, bound: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), seq), bound)
 
 
-def generate_feed(spark: SparkSession, names: DataFrame, n: int, seed: int) -> DataFrame:
-    """``n`` payment records: a uniform name, a whole amount 0..99 and the generation time.
+def generated_payments(ids: DataFrame, names: DataFrame, seed: int) -> DataFrame:
+    """A payment record for each ``seq`` of ``ids``: a uniform name, a whole amount 0..99 and
+    the generation time.
 
-    Draws hash (seed, field, seq), so they do not depend on partitioning.  The
-    name is found by an equi-join on its index.
+    Draws hash (seed, field, seq), so they depend neither on partitioning nor on whether
+    ``ids`` is a table or a stream.  The name is found by an equi-join on its index.
     """
     m = names.count()
     if m == 0:
         raise ValueError("no customer names to draw from")
     now = F.date_format(F.localtimestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    rows = spark.range(n).select(
-        F.col("id").alias("seq"),
-        _draw(seed, "name", F.col("id"), F.lit(m)).alias("idx"),
-        _draw(seed, "amount", F.col("id"), F.lit(AMOUNT_BOUND)).cast("double").alias("amount"))
+    rows = ids.select("seq", _draw(seed, "name", F.col("seq"), F.lit(m)).alias("idx"),
+                      _draw(seed, "amount", F.col("seq"), F.lit(AMOUNT_BOUND)).cast("double").alias("amount"))
     joined = rows.join(names, "idx")
     return joined.select(
         "seq", F.lit(None).cast("binary").alias("key"),
@@ -62,6 +61,12 @@ def generate_feed(spark: SparkSession, names: DataFrame, n: int, seed: int) -> D
         .alias("headers"))
 
 
+def generated_stream(spark: SparkSession, names: DataFrame, seed: int, rows_per_batch: int) -> DataFrame:
+    """The same payments as an endless stream, ``rows_per_batch`` in each micro-batch."""
+    source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+    return generated_payments(source.select(F.col("value").alias("seq")), names, seed)
+
+
 def transaction_feed(spark: SparkSession, data_dir: Data, n: int | None = None, seed: int = 42,
                      out_dir: str | None = None) -> DataFrame:
     """Generate a seeded payment feed from the names seen in payment headers.
@@ -74,4 +79,4 @@ def transaction_feed(spark: SparkSession, data_dir: Data, n: int | None = None,
     names = header_names(payments, f"{out}/names")
     if n is None:
         n = payments.select("topic", "partition", "offset").distinct().count()
-    return write_and_read(spark, generate_feed(spark, names, n, seed), f"{out}/feed")
+    return write_and_read(spark, generated_payments(spark.range(n).toDF("seq"), names, seed), f"{out}/feed")

@@ -14,6 +14,7 @@ and no copy-removal shuffle is run for the counts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +28,6 @@ from keyflow.sources import Data, read_records, write_and_read, write_table
 
 SEQ = ["timestamp", "partition", "offset"]
 
-# Hash buckets of the intermediate keyed-vote table (like a keyed topic's partitions).
-KEYED_TABLE_BUCKETS = 16
-
-
 
 def parsed_votes(records: DataFrame) -> DataFrame:
     """Every vote record with its fields and the reason it is dropped, if any."""
@@ -77,23 +74,24 @@ def _vote_records(spark: SparkSession, data_dir: Data) -> DataFrame:
         "partition", "offset", "timestamp", "value", "topic")
 
 
-def write_keyed_votes(spark: SparkSession, votes: DataFrame, path: str,
-                      buckets: int = KEYED_TABLE_BUCKETS) -> DataFrame:
-    """Write valid votes as a table keyed by user and read it back.
+def write_keyed_votes(spark: SparkSession, votes: DataFrame, path: str) -> DataFrame:
+    """Write distinct votes as a table bucketed and sorted by user, and return it.
 
-    Rows are placed in ``buckets`` hash folders of the user, as a keyed topic
-    places keys in partitions.  Each task writes its own rows, so the write needs
-    no shuffle and a hot user does not load one writer.
+    As in a keyed topic, a user's votes lie together, so steps by user need no further
+    shuffle.  There is one file for each shuffle partition.  The table is external, in a new
+    folder below ``path``, and stays known to the session's catalog under a name of its own.
     """
-    keyed = votes.withColumn("user_bucket", F.pmod(F.xxhash64("user"), F.lit(buckets)).cast("int"))
-    return write_and_read(spark, keyed, path, partition_by=["user_bucket"]).drop("user_bucket")
+    buckets, run = int(spark.conf.get("spark.sql.shuffle.partitions")), uuid.uuid4().hex
+    # Copies share their user, so they are removed after the same shuffle.
+    keyed = votes.repartition(buckets, "user").dropDuplicates(["user", "partition", "offset"])
+    keyed.write.bucketBy(buckets, "user").sortBy("user").option("path", f"{path}/run={run}").saveAsTable(f"keyed_votes_{run}")
+    return spark.table(f"keyed_votes_{run}")
 
 
 def _preference_job(spark: SparkSession, data_dir: Data, cased: bool, name: str,
                     out_dir: str | None) -> DataFrame:
     out = out_dir or job_dir(spark, name)
-    keyed = write_keyed_votes(spark, distinct_votes(_vote_records(spark, data_dir), cased),
-                              f"{out}/keyed_votes")
+    keyed = write_keyed_votes(spark, valid_votes(_vote_records(spark, data_dir), cased), f"{out}/keyed_votes")
     counts = write_and_read(spark, current_counts(keyed), f"{out}/counts")
     counts.createOrReplaceTempView(name)
     write_table(counts.select(F.encode("colour", "UTF-8").alias("key"),
@@ -132,12 +130,11 @@ def vote_reject_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
 def vote_rekey(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """The keyed stage: each valid vote keyed by lower-cased user, value its colour.
 
-    The votes are written to a table hash-partitioned by user and read back, as
+    The votes are written to a table bucketed by user and read back, as
     the next stage reads them.
     """
     out = out_dir or job_dir(spark, "vote_rekey")
-    votes = distinct_votes(_vote_records(spark, data_dir))
-    keyed = write_keyed_votes(spark, votes, f"{out}/keyed_votes")
+    keyed = write_keyed_votes(spark, valid_votes(_vote_records(spark, data_dir)), f"{out}/keyed_votes")
     return keyed.select("partition", "offset", "timestamp", "user", "colour")
 
 

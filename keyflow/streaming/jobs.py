@@ -161,6 +161,19 @@ def _retractable_counts(spark: SparkSession, deltas: DataFrame, seen: DataFrame,
     return current
 
 
+def counts_in_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(value, count) as the stream that works in ``out_dir`` holds them in its state now.
+
+    For :func:`preference_counts_stream` and :func:`table_count_stream`.  Reads the state
+    store of the last finished micro-batch, not the updates written so far.
+    """
+    checkpoint = f"{out_dir}/checkpoint"
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    sums = operators.filter("operatorName = 'stateStoreSave'").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", sums).load(checkpoint)
+    return state.select("key.*", "value.*").toDF("value", "count")
+
+
 def preference_counts_stream(spark: SparkSession, data_dir: Data, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None,
                              starting: str = "earliest") -> DataFrame:

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Keys whose newest rows are held at once before the shuffle.
+HELD_KEYS = 100_000
+
 # Order of a record within its key, as (o1, o2, o3); compared lexicographically.
 ORDER_COLUMNS = ["o1", "o2", "o3"]
 
@@ -40,20 +43,26 @@ STATE_SCHEMA = T.StructType([
 def newest_per_key_in_partition(df: DataFrame, key: str) -> DataFrame:
     """Keep each key's newest row (by ``o1, o2, o3``) within every input partition.
 
+    Rows are reduced batch by batch.  With more than :data:`HELD_KEYS` keys a partition is
+    reduced in pieces, so a key may keep several rows; the state takes the newest anyway.
+
     Input columns: ``key``, ``value`` (nullable text) and the three order columns.
     A stateless ``mapInPandas`` step, so it runs before the exchange and also in
     streaming queries.
     """
     schema = df.schema
-    order = list(ORDER_COLUMNS)
+    order, most = list(ORDER_COLUMNS), HELD_KEYS
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        newest = pdf.sort_values(order, kind="stable").groupby(key, sort=False, dropna=False).tail(1)
-        yield newest
+        newest = None
+        for batch in batches:
+            rows = batch if newest is None else pd.concat([newest, batch], ignore_index=True)
+            newest = rows.sort_values(order, kind="stable").groupby(key, sort=False, dropna=False).tail(1)
+            if len(newest) > most:
+                yield newest
+                newest = None
+        if newest is not None:
+            yield newest
 
     return df.mapInPandas(reduce, schema)
 

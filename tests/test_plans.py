@@ -42,3 +42,11 @@ def test_latest_per_key_uses_partial_aggregation(spark, data_root):
     payments.approx_distinct_customers], ids=lambda j: j.__name__)
 def test_each_payment_is_parsed_once(spark, data_root, job):
     assert plan(job(spark, f"{data_root}/sf0.001")).count("from_json(") == 1
+
+
+def test_steps_by_user_read_keyed_votes_without_a_shuffle(spark, data_root, out_dir):
+    votes = preferences.valid_votes(preferences._vote_records(spark, f"{data_root}/sf0.001"))
+    keyed_votes = preferences.write_keyed_votes(spark, votes, out_dir)
+    text = plan(preferences.current_counts(keyed_votes))
+    assert "hashpartitioning(colour" in text and "hashpartitioning(user" not in text
+    assert len(keyed_votes.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))

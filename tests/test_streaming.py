@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow import streaming
-from keyflow.plans import keyed, payments, preferences, words
+from keyflow.plans import feed, keyed, payments, preferences, words
 from keyflow.sources import read_records, read_table_stream
 from tests import brute
 
@@ -70,6 +70,7 @@ def test_preference_counts_stream(spark, data_dir, landing, out_dir):
     votes = preferences.valid_votes(preferences._vote_records(spark, data_dir))
     expected = {r["colour"]: r["count"] for r in preferences.current_counts(votes).collect()}
     assert {r["colour"]: r["count"] for r in got.collect()} == expected
+    assert {tuple(r) for r in streaming.counts_in_state(spark, out_dir).collect()} == set(expected.items())
     emitted = spark.read.parquet(f"{out_dir}/updates").collect()
     assert all(r["count"] >= 0 for r in emitted)
     assert_only_changes_emitted(emitted, "colour")
@@ -191,3 +192,37 @@ def test_preference_changelog_stream(spark, data_dir, landing, out_dir):
     votes = preferences.valid_votes(preferences._vote_records(spark, data_dir))
     final = {r["colour"]: r["count"] for r in preferences.current_counts(votes).collect()}
     assert {c: n for c, n in totals.items() if n} == {c: n for c, n in final.items() if n}
+
+
+def test_records_are_delivered_with_setup_and_teardown(spark, tmp_path):
+    """Made-up records in two files, one for each micro-batch; the resource is a file per partition."""
+    landing, log = tmp_path / "landing", str(tmp_path / "log")
+    os.makedirs(log)
+    for low in (0, 10):
+        spark.range(low, low + 10, numPartitions=1).coalesce(1).write.mode("append").parquet(str(landing))
+
+    def setup():
+        import uuid
+        return open(f"{log}/{uuid.uuid4().hex}", "w")
+
+    def teardown(file):
+        file.write("closed")
+        file.close()
+
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(landing))
+    writer = streaming.deliver_records(stream, setup, lambda file, row: file.write(f"{row.id} "), teardown)
+    writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    written = sorted(open(f"{log}/{name}").read().split() for name in os.listdir(log))
+    assert written == sorted([*map(str, range(low, low + 10)), "closed"] for low in (0, 10))
+
+
+def test_the_generated_stream_equals_the_batch_feed(spark, tmp_path):
+    names = spark.createDataFrame([("ann", 0), ("bob", 1), ("eve", 2)], "name string, idx long")
+    out = str(tmp_path / "feed")
+    for _ in range(2):  # the second run goes on where the first stopped
+        (feed.generated_stream(spark, names, 7, 20).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    paid = F.from_json(F.col("value").cast("string"), "name string, amount double")
+    found = spark.read.parquet(out).select("seq", paid.alias("p")).select("seq", "p.*").collect()
+    batch = feed.generated_payments(spark.range(len(found)).toDF("seq"), names, 7).select("seq", paid.alias("p")).select("seq", "p.*")
+    assert len(found) >= 40 and sorted(found) == sorted(batch.collect())
