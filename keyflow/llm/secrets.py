@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table
+from keyflow.llm.tables import read_table, store
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "guess"]
@@ -69,9 +69,16 @@ def vocabulary(words: list[str]) -> Vocabulary:
 
 
 def frequent_words(docs: DataFrame, size: int = VOCABULARY_WORDS) -> list[str]:
-    """The ``size`` most frequent words of three to twenty letters a-z over all texts, most frequent first."""
+    """The ``size`` most frequent words of three to twenty letters a-z over all texts, most frequent first.
+
+    Only words that make up a share of 1 / (10 * size) of all are ranked.  There are at most
+    10 * size of them however large the corpus is, so what reaches the driver is bounded.
+    """
     words = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).filter(F.length("word").between(3, 20))
-    return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = store(words.groupBy("word").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = counts.filter(F.col("count") * 10 * size >= total)
+    return [r["word"] for r in frequent.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
 def log10_guesses(value: str, known: Vocabulary = vocabulary(COMMON_WORDS)) -> float:
