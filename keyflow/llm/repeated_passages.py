@@ -45,7 +45,8 @@ def minimisers(words: np.ndarray, size: int, reach: int) -> tuple[np.ndarray, np
 
 
 def _spans(docs: DataFrame, min_words: int) -> DataFrame:
-    """Runs of words (doc_id, begin, end) that occur again, and a document that holds them too."""
+    """Runs of words (doc_id, begin, end) that occur again, a document that holds them too, and
+    whether they are ``later`` than the first copy by (doc_id, begin)."""
     size = min_words // 2 + 1
     reach = min_words - size + 1
 
@@ -85,12 +86,15 @@ def _spans(docs: DataFrame, min_words: int) -> DataFrame:
         """Places whose ``key`` occurs again, each with the first one's document, or the last one's for the first."""
         held = places.groupBy(key).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "begin")).alias("first"),
                                        F.max("doc_id").alias("last")).filter("n > 1")
-        other = F.when(F.struct("doc_id", "begin") == F.col("first"), F.col("last")).otherwise(F.col("first.doc_id"))
-        return places.join(held, key).select("doc_id", "begin", "end", other.alias("other_doc_id"))
+        held = store(held, "repeated-passages")  # apart from the join, so that Spark can split the places of a common key
+        later = F.struct("doc_id", "begin") != F.col("first")
+        other = F.when(later, F.col("first.doc_id")).otherwise(F.col("last"))
+        return places.join(held, key).select("doc_id", "begin", "end", other.alias("other_doc_id"), later.alias("later"))
 
     kept = store(docs.mapInArrow(surroundings, f"name long, around long, {_PLACE}"), "repeated-passages")
     again = kept.groupBy("name").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ"))
-    places = store(kept.join(again.filter("n > 1"), "name").select("around", "differ", "doc_id", "begin", "end"), "repeated-passages")
+    again = store(again.filter("n > 1"), "repeated-passages")
+    places = store(kept.join(again, "name").select("around", "differ", "doc_id", "begin", "end"), "repeated-passages")
     one_each = places.filter("differ").groupBy("around").agg(F.min(F.struct("doc_id", "begin", "end")).alias("first"))
     one_each = one_each.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("first.begin", "first.end")).alias("places"))
@@ -112,14 +116,51 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     that share a doc_id are one document; if repeated exactly, they repeat each other.
     """
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    spans = _spans(docs, min_words)
+    return _joined(_spans(docs, min_words)).select(
+        "doc_id", F.col("begin").cast("long"), F.col("end").cast("long"), (F.col("end") - F.col("begin")).cast("long").alias("n_words"), "other_doc_id")
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """``spans`` with those that touch or overlap made one."""
     earlier = Window.partitionBy("doc_id").orderBy("begin", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     islands = spans.withColumn("starts", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("int"))
     islands = islands.withColumn("island", F.sum("starts").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
     return islands.groupBy("doc_id", "island").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("other_doc_id").alias("other_doc_id")).select(
-        "doc_id", F.col("begin").cast("long"), F.col("end").cast("long"), (F.col("end") - F.col("begin")).cast("long").alias("n_words"), "other_doc_id")
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("other_doc_id").alias("other_doc_id"))
+
+
+def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with their own columns and without the later copies of repeated passages.
+
+    The copy in the document with the least doc_id stays, and in one document the first.  A cut
+    reaches up to the next word, so the text around it stays as it was; ``n_chars``, if there,
+    follows the new text.  Documents without a doc_id, or that share one, stay whole.
+    """
+    known = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    shared = store(known.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1"), "repeated-passages")
+    later = _joined(_spans(known, min_words).filter("later")).join(shared, "doc_id", "left_anti")
+    cuts = store(later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("cuts")), "repeated-passages")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for words in hashed_words(batch.column(1)):
+                for row, a, b in words.rows():
+                    data, rest, at = batch.column(1)[row].as_py().encode(), [], 0
+                    for span in batch.column(2)[row].as_py():
+                        rest.append(data[at:int(words.starts[a + span["begin"]])])
+                        at = int(words.starts[a + span["end"]]) if a + span["end"] < b else len(data)
+                    texts.append(b"".join([*rest, data[at:]]).decode())
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    changed = store(known.join(cuts, "doc_id").mapInArrow(cut, "doc_id long, text string"), "repeated-passages")
+    changed = changed.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
+    text = F.when(F.col("_id").isNotNull(), F.col("_text")).otherwise(F.col("text"))
+    fresh = {"text": text, "n_chars": F.when(F.col("_id").isNotNull(), F.length("_text").cast("long")).otherwise(F.col("n_chars"))
+             if "n_chars" in docs.columns else None}
+    return docs.join(changed, docs["doc_id"] == F.col("_id"), "left").select(
+        *[fresh.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

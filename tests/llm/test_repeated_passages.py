@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from keyflow.llm.repeated_passages import minimisers, repeated_passages
+from keyflow.llm.repeated_passages import minimisers, repeated_passages, without_repeated_passages
 from tests.llm.corpus import documents, words
 
 
@@ -77,3 +77,25 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     found = repeated_passages(documents(spark, [(1, text), (1, text), (None, text)])).collect()
     assert [tuple(r) for r in found] == [(1, 0, 70, 70, 1)]
     assert repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_later_copies_are_removed_and_first_ones_stay(spark):
+    rows = corpus(3) + [(95, " ".join(2 * words(7, 60)) + "  é\n"), (96, "twice"), (96, " ".join(words(7, 60))), (None, " ".join(words(7, 60)))]
+    unique = [r for r in rows if r[0] not in (96, None)]
+    seen, expected = set(), {}
+    for i, text in sorted(unique + [r for r in rows if r[0] == 96], key=lambda r: r[0]):
+        w = (text or "").split()
+        folded = [x.lower() for x in w]
+        windows = [tuple(folded[at:at + 50]) for at in range(len(w) - 49)]
+        gone = set()
+        for at, window in enumerate(windows):
+            gone |= {*range(at, at + 50)} if window in seen else set()
+            seen.add(window)
+        expected[i] = [x for n, x in enumerate(w) if n not in gone]
+    docs = documents(spark, rows)
+    found = without_repeated_passages(docs)
+    assert found.columns == docs.columns
+    left = {r.doc_id: r for r in found.collect() if r.doc_id not in (96, None)}
+    assert {i: (r.text or "").split() for i, r in left.items()} == {i: w for i, w in expected.items() if i != 96}
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in left.values()) and left[90].text is None
+    assert found.filter("doc_id = 96 or doc_id is null").count() == 3
