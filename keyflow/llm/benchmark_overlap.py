@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import broadcast_narrow, read_table
+from keyflow.llm.tables import broadcast_narrow, read_table, store
 from keyflow.llm.wordhash import NOT_ALPHANUMERIC, hashed_words
 
 WINDOW_WORDS = 10
@@ -127,7 +127,8 @@ def uncontaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame
 
     Rows that share a doc_id go together.  A document without an id is kept.
     """
-    found = benchmark_overlap(docs, benchmark).filter("n_hit > 0").select("doc_id").distinct()
+    found = store(benchmark_overlap(docs, benchmark).filter("n_hit > 0").select("doc_id").distinct(),
+                  "benchmark-overlap")  # texts are scanned once, not again for the join
     return docs.join(broadcast_narrow(found), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -55,6 +55,7 @@ def _record_rows(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     heads = store(rows.drop("payload"), "warc")
     stored = (heads.filter(F.col("size") >= min_revisit_bytes).groupBy("digest")
               .agg(F.max(F.struct("page_id", "record_id")).alias("stored")))
+    stored = store(stored, "warc")  # apart from the join, so that Spark can split the pages of a common payload
     heads = heads.join(stored, "digest", "left").select(
         "record_id", F.lit(-1).alias("chunk"), F.lit(None).cast("binary").alias("payload"),
         F.struct("page_id", "url", "digest", "size", "stored").alias("head"))
