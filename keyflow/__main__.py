@@ -19,6 +19,7 @@ import inspect
 
 from keyflow import plans, streaming
 from keyflow.session import build_session
+from keyflow.streaming.run import TRIGGER_CONF
 
 
 def jobs() -> dict:
@@ -42,13 +43,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--work", help="the job's own folder; a stream started again with it resumes")
     parser.add_argument("--files-per-batch", type=int, help="most files in one micro-batch of a stream")
+    parser.add_argument("--every", metavar="INTERVAL",
+                        help="keep a stream running until it is stopped, looking for new records this often ('1 minute')")
     args = parser.parse_args(argv)
 
     options = {"out_dir": args.work, "max_files_per_trigger": args.files_per_batch}
     options = {k: v for k, v in options.items() if v is not None}
     if unknown := options.keys() - inspect.signature(available[args.job]).parameters.keys():
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
-    spark = build_session()
+    spark = build_session(conf={TRIGGER_CONF: args.every} if args.every else None)
     result = available[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -205,11 +205,16 @@ def txn_header_backfill(spark: SparkSession, data_dir: Data) -> DataFrame:
                       .otherwise(F.col("headers")).alias("headers"))
 
 
+def txn_header_names(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Accepted payments with the customer as the ``name`` header and the payload give it."""
+    return distinct_decoded(spark, data_dir, F.col("txn.error").isNull(), "headers", "txn").select(
+        "partition", "offset", header_text(named_header(F.col("headers"), "name")).alias("header_name"),
+        F.col("txn.name").alias("payload_name"), "txn.amount")
+
+
 def txn_header_mismatch(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Accepted payments whose ``name`` header is missing or differs from the payload."""
-    pay = distinct_decoded(spark, data_dir, F.col("txn.error").isNull(), "headers", "txn").select(
-        "partition", "offset", header_text(named_header(F.col("headers"), "name")).alias("header_name"),
-        F.col("txn.name").alias("payload_name"))
+    pay = txn_header_names(spark, data_dir).drop("amount")
     kind = (F.when(F.col("header_name").isNull(), F.lit("missing_header"))
             .when(F.col("payload_name").isNull() | (F.col("header_name") != F.col("payload_name")),
                   F.lit("mismatch")))

@@ -36,7 +36,7 @@ def records_resend_dedupe(spark: SparkSession, data_dir: Data) -> DataFrame:
     return resend_groups(read_all_records(spark, data_dir))
 
 
-def _with_prior_max(records: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
+def with_prior_max(records: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
     """Distinct records with ``ts`` (micros), ``prior_max`` and the columns ``keep``.
 
     ``prior_max`` is the greatest ``ts`` at a lower offset of the same topic partition, over
@@ -64,7 +64,7 @@ def topic_partition_stats(spark: SparkSession, data_dir: Data, out_dir: str | No
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
     out = out_dir or job_dir(spark, "topic_partition_stats")
-    late = (_with_prior_max(rows, f"{out}/distinct").groupBy("topic", "partition")
+    late = (with_prior_max(rows, f"{out}/distinct").groupBy("topic", "partition")
             .agg(F.sum((F.col("ts") < F.col("prior_max")).cast("long")).alias("late")))
     return (basic.join(late, ["topic", "partition"], "left")
             .select("topic", "partition", "records", (F.col("rows") - F.col("records")).alias("copies"),
@@ -80,7 +80,7 @@ def late_records(spark: SparkSession, data_dir: Data, out_dir: str | None = None
     and ``behind_seconds`` the gap.
     """
     out = out_dir or job_dir(spark, "late_records")
-    prior = _with_prior_max(read_all_records(spark, data_dir), f"{out}/distinct")
+    prior = with_prior_max(read_all_records(spark, data_dir), f"{out}/distinct")
     return (prior.filter(F.col("ts") < F.col("prior_max"))
             .select("topic", "partition", "offset", "timestamp",
                     F.timestamp_micros("prior_max").alias("latest_before"),
@@ -99,7 +99,7 @@ def feed_lag_by_hour(spark: SparkSession, data_dir: Data, out_dir: str | None =
         "topic", "partition", "offset", "timestamp", utf8_text(F.col("key")).alias("feed"))
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
     late = F.coalesce(F.col("ts") < F.col("prior_max"), F.lit(False)).cast("long")
-    return (_with_prior_max(lines, out, ["feed"]).groupBy("feed", hour.alias("hour"))
+    return (with_prior_max(lines, out, ["feed"]).groupBy("feed", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"), F.sum(late).alias("late"))
             .withColumn("late_share", F.col("late") / F.col("records")))
 

@@ -81,6 +81,27 @@ def feed_distinctive_words(spark: SparkSession, data_dir: Data, k: int = 20,
     return scored.withColumn("rank", rank).filter(F.col("rank") <= k).select("feed", "rank", "word", "count", "score")
 
 
+def word_phrases(spark: SparkSession, data_dir: Data, min_count: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Pairs of neighbouring words that occur together more often than chance would have it.
+
+    ``lift`` is how many times more often, given how many pairs begin with ``word`` and how
+    many end with ``next_word``.  The empty word separates its neighbours; pairs overlap.
+    """
+    out = out_dir or job_dir(spark, "word_phrases")
+    lines = read_records(spark, data_dir, schemas.LINE_RECORDS).select("topic", "partition", "offset", "value")
+    tokens = F.col("tokens")
+    pair = F.explode(F.transform(tokens, lambda word, i: F.struct(word.alias("word"), F.get(tokens, i + 1).alias("next_word"))))
+    pairs = record_tokens(distinct_records(lines)).select(pair.alias("p")).select("p.*").filter("word <> '' and next_word <> ''")
+    counts = write_and_read(spark, pairs.groupBy("word", "next_word").agg(F.count("*").alias("count")), f"{out}/pairs")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    begin = write_and_read(spark, counts.groupBy("word").agg(F.sum("count").alias("begins")), f"{out}/begins")
+    end = write_and_read(spark, counts.groupBy("next_word").agg(F.sum("count").alias("ends")), f"{out}/ends")
+    exact = lambda x: x.cast("decimal(19,0)")  # products of two counts can exceed a long
+    together, chance = exact(F.col("count")) * exact(F.lit(total)), exact(F.col("begins")) * exact(F.col("ends"))
+    return (counts.filter(F.col("count") >= min_count).join(begin, "word").join(end, "next_word").filter(together > chance)
+            .select("word", "next_word", "count", (together.cast("double") / chance.cast("double")).alias("lift")))
+
+
 def counts_as_records(counts: DataFrame) -> DataFrame:
     """Counts as output records: UTF-8 word key, 8-byte big-endian count value."""
     return counts.select(F.encode("word", "UTF-8").alias("key"),

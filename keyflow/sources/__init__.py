@@ -12,12 +12,12 @@ from keyflow.sources.records import (
     start_positions,
     table_path,
 )
-from keyflow.sources.runs import finished_runs, output_rows, read_runs, write_run
+from keyflow.sources.runs import finished_batches, finished_runs, output_rows, read_runs, write_run
 from keyflow.sources.sinks import (batch_writer, list_batch_ids, write_and_read,
                                   write_batch, write_table)
 
 __all__ = [
-    "Data", "batch_writer", "finished_runs", "list_batch_ids", "output_rows", "path_exists", "read_all_records",
+    "Data", "batch_writer", "finished_batches", "finished_runs", "list_batch_ids", "output_rows", "path_exists", "read_all_records",
     "read_offset_commits", "read_record_stream", "read_record_stream_from", "read_records", "read_runs",
     "read_table_stream", "start_positions", "table_path", "write_and_read", "write_batch", "write_run",
     "write_table",

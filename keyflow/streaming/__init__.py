@@ -1,5 +1,6 @@
 """Streaming jobs with checkpointed state (Structured Streaming)."""
 
+from keyflow.streaming.archive import archive_topics, archived_records, topics_archive
 from keyflow.streaming.deliver import deliver_records
 from keyflow.streaming.jobs import (
     counts_in_state,
@@ -13,9 +14,9 @@ from keyflow.streaming.jobs import (
 from keyflow.streaming.state import newest_per_key_in_partition, previous_values, value_deltas
 
 __all__ = [
-    "counts_in_state", "deliver_records",
+    "archive_topics", "archived_records", "counts_in_state", "deliver_records",
     "newest_per_key_in_partition", "preference_changelog_stream", "preference_counts_stream",
-    "previous_values", "table_count_stream",
+    "previous_values", "table_count_stream", "topics_archive",
     "transactions_rekey_exactly_once", "txn_amount_by_name_stream", "value_deltas",
     "word_count_stream",
 ]

@@ -1,8 +1,9 @@
 """Streaming jobs over record files read as unbounded streams.
 
 Every job reads with the declared record schema, keeps its state in a
-checkpoint below the job folder, runs until the available input is consumed
-(``availableNow``) and returns the final result read from its output folder.
+checkpoint below the job folder, runs until the available input is consumed (or, with
+``spark.keyflow.trigger`` set to an interval, until it is stopped) and returns the final
+result read from its output folder.
 A stopped job started again with the same ``out_dir`` resumes from its
 checkpoint without losing or double counting anything.
 
@@ -27,29 +28,14 @@ from keyflow.plans.payments import ACCEPTED, amount_by_name, decode_payments, re
 from keyflow.plans.preferences import changelog_steps, valid_votes
 from keyflow.plans.words import record_tokens
 from keyflow.session import job_dir
-from keyflow.sources import (Data, list_batch_ids, output_rows, path_exists, read_record_stream_from,
-                             read_table_stream, table_path, write_and_read, write_batch, write_table)
+from keyflow.sources import Data, list_batch_ids, output_rows, path_exists, write_and_read, write_batch, write_table
+from keyflow.streaming.run import record_stream, start
 from keyflow.streaming.seen import SEEN, mark, unseen
 from keyflow.streaming.state import previous_values, value_deltas
 
 
-def _source(spark: SparkSession, data_dir: Data, table: str, out: str,
-            max_files_per_trigger: int | None, starting: str) -> DataFrame:
-    """The table's record files as a stream, from the oldest records or from the
-    records that arrive after the job's first start (positions kept in ``out``).
-    A stream passed in place of the folder is read as it is: it has its own start."""
-    if not isinstance(data_dir, str):
-        return data_dir[table].select(*schemas.RECORD_COLUMNS)
-    if starting == "earliest":
-        return read_table_stream(spark, data_dir, table, max_files_per_trigger)
-    return read_record_stream_from(spark, table_path(data_dir, table), starting,
-                                   f"{out}/start_positions", max_files_per_trigger)
-
-
 def _run(query_writer, checkpoint: str) -> None:
-    query = (query_writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start(query_writer, checkpoint).awaitTermination()
 
 
 def _batch_writer(path: str, to_records=None):
@@ -101,7 +87,7 @@ def word_count_stream(spark: SparkSession, data_dir: Data, out_dir: str | None =
     micro-batch writes the changed counts as records (word, 8-byte count).
     """
     out = out_dir or job_dir(spark, "word_count_stream")
-    lines = _source(spark, data_dir, schemas.LINE_RECORDS, out, max_files_per_trigger, starting)
+    lines = record_stream(spark, data_dir, schemas.LINE_RECORDS, out, max_files_per_trigger, starting)
     counts = (record_tokens(lines.dropDuplicates(RECORD_ID))
               .select(F.explode("tokens").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
@@ -185,7 +171,7 @@ def preference_counts_stream(spark: SparkSession, data_dir: Data, out_dir: str |
     arriving late, or a copy, changes nothing.
     """
     out = out_dir or job_dir(spark, "preference_counts_stream")
-    votes = valid_votes(_source(spark, data_dir, schemas.VOTE_RECORDS, out, max_files_per_trigger, starting))
+    votes = valid_votes(record_stream(spark, data_dir, schemas.VOTE_RECORDS, out, max_files_per_trigger, starting))
     updates = votes.select(
         F.col("user").alias("key"), F.col("colour").alias("value"),
         F.unix_micros("timestamp").alias("o1"), F.col("partition").cast("long").alias("o2"),
@@ -213,7 +199,7 @@ def preference_changelog_stream(spark: SparkSession, data_dir: Data, out_dir: st
     changelog, so neither a hot user nor a colour is handled whole by one task.
     """
     out = out_dir or job_dir(spark, "preference_changelog_stream")
-    votes = valid_votes(_source(spark, data_dir, schemas.VOTE_RECORDS, out, max_files_per_trigger, starting))
+    votes = valid_votes(record_stream(spark, data_dir, schemas.VOTE_RECORDS, out, max_files_per_trigger, starting))
     updates = votes.select(
         F.col("user").alias("key"), F.col("colour").alias("value"),
         F.unix_micros("timestamp").alias("o1"), F.col("partition").cast("long").alias("o2"),
@@ -269,7 +255,7 @@ def table_count_stream(spark: SparkSession, data_dir: Data, out_dir: str | None
     change nothing.
     """
     out = out_dir or job_dir(spark, "table_count_stream")
-    records = _source(spark, data_dir, schemas.KEYED_VOTES, out, max_files_per_trigger, starting)
+    records = record_stream(spark, data_dir, schemas.KEYED_VOTES, out, max_files_per_trigger, starting)
     updates = records.filter(F.col("key").isNotNull()).select(
         F.hex("key").alias("key"), utf8_text(F.col("value")).alias("value"),
         F.col("offset").alias("o1"), F.col("partition").cast("long").alias("o2"),
@@ -284,7 +270,7 @@ def txn_amount_by_name_stream(spark: SparkSession, data_dir: Data, out_dir: str
                               starting: str = "earliest") -> DataFrame:
     """Running per-customer payment figures over payment records read as a stream."""
     out = out_dir or job_dir(spark, "txn_amount_by_name_stream")
-    payments = _source(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
+    payments = record_stream(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
     decoded = decode_payments(payments.dropDuplicates(RECORD_ID))
     named = decoded.filter(F.col("txn.error").isNull() & F.col("txn.name").isNotNull())
     figures = amount_by_name(named)
@@ -320,7 +306,7 @@ def transactions_rekey_exactly_once(spark: SparkSession, data_dir: Data, out_dir
         rows = rekey_outputs(decode_payments(unseen(batch, seen))).unionByName(marks, allowMissingColumns=True)
         write_table(rows, f"{outputs}/batch_id={batch_id}", ["kind"], mode="overwrite")
 
-    payments = _source(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
+    payments = record_stream(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
     _run(payments.writeStream.foreachBatch(write), f"{out}/checkpoint")
     if not path_exists(spark, outputs):
         return spark.createDataFrame([], ACCEPTED)

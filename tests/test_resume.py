@@ -86,7 +86,7 @@ def test_ranges_stay_even_beside_a_sparse_partition(spark, tmp_path):
     rows = [record(0, o, "x") for o in range(400)] + [record(1, o * 10**9, "x") for o in range(3)]
     spark.conf.set("spark.keyflow.orderBucketRows", "50")
     try:
-        topics._with_prior_max(spark.createDataFrame(rows, schemas.RECORD), str(tmp_path / "work")).collect()
+        topics.with_prior_max(spark.createDataFrame(rows, schemas.RECORD), str(tmp_path / "work")).collect()
     finally:
         spark.conf.unset("spark.keyflow.orderBucketRows")
     ranges = spark.read.parquet(str(tmp_path / "work/ranged")).groupBy("_bucket").count().collect()
