@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import broadcast_narrow, connected_components, read_table, store
+from keyflow.llm.tables import broadcast_narrow, read_table, store
 from keyflow.llm.wordhash import hashed_words, mix, window_hashes
+from keyflow.operators import connected_components
 
 REGISTERS = 512
 BUCKET_BITS = 9
@@ -221,7 +222,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     A text of fewer words is one shingle.  A null or empty text, or one of white space, has
     none and links with nothing.  Rows that repeat a doc_id are one document to the links;
-    rows without a doc_id are kept and have no component.  Other columns are ignored.
+    rows without a doc_id get the component of equal texts, if any, and are not ``kept``.
+    Other columns are ignored.
     """
     rows = store(signatures(docs, shingle_words, percent), "near-duplicates")
     keys = ["set_a", "set_b", "n_shingles"]
