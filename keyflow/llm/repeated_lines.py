@@ -1,22 +1,21 @@
 """Removing repeated runs of lines: the first copy stays, later ones go.
 
+The lines from one line of a document on are a suffix.  Lines that occur once cannot repeat
+and drop out first.  The others' suffixes are ranked by prefix doubling: equal names for
+their first 1, 2, 4 ... lines, each name made from two of half the length.  Suffixes with equal
+names have that many lines in common, and two overlapping names cover any length between.
+
 A repeated run of any length goes as a whole if it has enough words.  It is covered by its
-shortest runs with enough words: one from every line on, and one up to every line.  Which
-these are depends on the lines alone, so two copies have the same ones, and only they need
-to be compared: at most two for each line.
+shortest runs with enough words: one from every line on, and one up to every line.  So
+common prefixes need not be followed further than that, however long the copies are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import read_table, store
-from keyflow.llm.wordhash import span_hashes
 
 # The words a repeated run must have: short lines also recur by chance.
 MIN_RUN_WORDS = 10
@@ -25,36 +24,43 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _PLACE = ["doc", "version", "at"]
 
 
-def _shortest_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """The shortest runs of ``min_words`` words from and up to every line: place, line numbers and name.
-
-    Lines without a word are left out.
-    """
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """The lines with words that occur more than once: place, line number, words and name."""
     lines = F.filter(F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(
         i.alias("no"), F.regexp_count(line, F.lit(_WORD)).alias("words"), F.xxhash64(line).alias("name"))), lambda x: x["words"] > 0)
+    lines = store(docs.select("doc", "version", F.posexplode(lines).alias("at", "line")).select(*_PLACE, "line.*"), "repeated-lines")
+    names = lines.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
+    return lines.join(store(names, "repeated-lines"), "name", "left_semi")
+
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            no, words, names = (c.to_numpy() for c in batch.column(2).flatten().flatten())
-            sizes = batch.column(2).value_lengths().to_numpy()
-            row, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
-            total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-            here = np.arange(len(no))
-            until = np.searchsorted(total, total[:-1] + min_words)
-            since = np.searchsorted(total, total[1:] - min_words, "right") - 1
-            onward = until <= ends[row]
-            upto = since >= (ends - sizes)[row]
-            upto[upto] = until[since[upto]] != here[upto] + 1  # else it is there already
-            begin, end = np.concatenate([here[onward], since[upto]]), np.concatenate([until[onward], here[upto] + 1])
-            offsets = np.concatenate([[0], np.cumsum(end - begin)])
-            inner = np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], end - begin)
-            yield pa.record_batch([
-                batch.column(0).take(pa.array(row[begin])), batch.column(1).take(pa.array(row[begin])), pa.array(no[begin]),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(no[inner])),
-                span_hashes(names.view(np.uint64), begin, end).view(np.int64)], [*_PLACE, "lines", "name"])
-
-    return docs.select("doc", "version", lines.alias("lines")).mapInArrow(
-        runs, "doc long, version long, at int, lines array<int>, name long")
+def _shortest_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of ``min_words`` words from and up to every line: place, line numbers and name."""
+    # A document's lines meet in one task, as they did in its row.  Repeated rows are one document.
+    lines = _repeated_lines(docs).repartition("doc", "version").dropDuplicates(_PLACE)
+    suffix = Window.partitionBy("doc", "version").orderBy("at")
+    lines = lines.withColumn("total", F.sum("words").over(suffix)).withColumn(
+        "lines", F.collect_list("no").over(suffix.rowsBetween(0, min_words - 1)))
+
+    def ahead(column: str, k: int) -> Column:
+        return F.lead(column, k).over(suffix) if k else F.col(column)
+
+    size = 1
+    lines = lines.withColumnRenamed("name", "first_1")
+    while 2 * size <= min_words:  # a line has a word at least, so no shortest run is longer
+        lines = lines.withColumn(f"first_{2 * size}", F.xxhash64(f"first_{size}", ahead(f"first_{size}", size)))
+        size *= 2
+
+    runs = []
+    for n in range(1, min_words + 1):
+        half = 1 << (n.bit_length() - 1)
+        words = ahead("total", n - 1) - F.col("total") + F.col("words")
+        whole = ahead("at", n - 1) == F.col("at") + n - 1  # no line that occurs once in between
+        shortest = (words - F.col("words") < min_words) | (words - ahead("words", n - 1) < min_words)
+        name = F.xxhash64(F.lit(n), f"first_{half}", ahead(f"first_{half}", n - half))
+        runs.append(F.when(whole & (words >= min_words) & shortest, F.struct(F.lit(n).alias("n"), name.alias("name"))))
+    found = lines.select(*_PLACE, "lines", F.array_compact(F.array(*runs)).alias("runs"))
+    return found.select(*_PLACE, "lines", F.explode("runs").alias("run")).select(
+        *_PLACE, F.slice("lines", F.lit(1), F.col("run.n")).alias("lines"), "run.name")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
