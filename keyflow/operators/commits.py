@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Most rows a side may have to be broadcast to every task.
@@ -11,7 +11,36 @@ BROADCAST_MAX_ROWS = 100_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it under ``max_rows``."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if _at_most(df, max_rows) else df
+
+
+def _at_most(df: DataFrame, rows: int) -> bool:
+    return df.limit(rows + 1).count() <= rows
+
+
+def records_ahead(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """(topic, partition, position, ahead, end_offset) for every distinct row of ``positions``.
+
+    ``ahead`` counts the ``records`` at or past the position, 0 for a null one; ``end_offset``
+    is one past the partition's last record, null without records.  Each record is counted
+    once, at the last position it has reached; the counts are then added up from the end.
+    So the work does not grow with the number of groups that read a partition.
+    """
+    where = ["topic", "partition"]
+    positions = positions.select(*where, "position").distinct()
+    cuts = positions.groupBy(*where).agg(F.collect_set("position").alias("cuts"))
+    cuts = F.broadcast(cuts) if _at_most(positions, BROADCAST_MAX_ROWS) else cuts
+    reached = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset")))
+    counts = (records.join(cuts, where).groupBy(*where, reached.alias("position"))
+              .agg(F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("end_offset")))
+    wanted = positions.select(*where, "position", F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("end_offset"),
+                              F.lit(True).alias("wanted"))
+    steps = (counts.withColumn("wanted", F.lit(False)).unionByName(wanted).groupBy(*where, "position")
+             .agg(F.sum("n").alias("n"), F.max("end_offset").alias("end_offset"), F.bool_or("wanted").alias("wanted")))
+    partition = Window.partitionBy(*where)
+    ahead = F.when(F.col("position").isNull(), 0).otherwise(F.sum("n").over(partition.orderBy(F.desc("position"))))
+    return steps.select(*where, "position", ahead.cast("long").alias("ahead"),
+                        F.max("end_offset").over(partition).alias("end_offset"), "wanted").filter("wanted").drop("wanted")
 
 
 def current_commits(commits: DataFrame, group_id: str | None = None) -> DataFrame:

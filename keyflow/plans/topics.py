@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.functions import header_count, utf8_text, utf8_valid
 from keyflow.operators import (add_range_bucket, broadcast_if_small, current_commits,
-                               distinct_records, resend_groups, running_aggregate)
+                               distinct_records, records_ahead, resend_groups, running_aggregate)
 from keyflow.session import job_dir
 from keyflow.sources import Data, read_all_records, read_offset_commits, read_records, write_and_read
 
@@ -108,19 +108,17 @@ def consumer_lag(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per group and topic partition: current commit, partition end and records left.
 
     ``lag`` counts distinct records at or past the commit, so gaps in offsets do
-    not count.  The commit log is small and broadcast after a size check.
+    not count.
     """
-    commits = broadcast_if_small(current_commits(read_offset_commits(spark, data_dir)))
+    commits = current_commits(read_offset_commits(spark, data_dir))
     records = distinct_records(read_all_records(spark, data_dir).select("topic", "partition", "offset"))
-    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    remaining = (records.join(commits.select("group_id", "topic", "partition", "committed_offset"),
-                              ["topic", "partition"])
-                 .filter(F.col("offset") >= F.col("committed_offset"))
-                 .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("lag")))
-    return (commits.join(ends, ["topic", "partition"], "left")
-            .join(remaining, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition", "committed_offset", "commit_ts", "end_offset",
-                    F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")))
+    positions = commits.select("topic", "partition", F.col("committed_offset").alias("position"))
+    ahead = records_ahead(records, positions).withColumnsRenamed({"topic": "_topic", "partition": "_partition"})
+    same = ((F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+            & F.col("committed_offset").eqNullSafe(F.col("position")))
+    return commits.join(ahead, same, "left").select(
+        "group_id", "topic", "partition", "committed_offset", "commit_ts", "end_offset",
+        F.coalesce("ahead", F.lit(0)).cast("bigint").alias("lag"))
 
 
 def records_after_commits(spark: SparkSession, data_dir: Data) -> DataFrame:
@@ -152,14 +150,17 @@ def commit_regressions(spark: SparkSession, data_dir: Data) -> DataFrame:
               .filter(F.col("committed_offset") < F.col("previous_offset"))
               .select("group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_offset"))
     records = distinct_records(read_all_records(spark, data_dir).select("topic", "partition", "offset"))
-    spans = broadcast_if_small(resets)
-    reread = (records.join(spans, ["topic", "partition"])
-              .filter((F.col("offset") >= F.col("committed_offset")) & (F.col("offset") < F.col("previous_offset")))
-              .groupBy("group_id", "topic", "partition", "commit_ts", "committed_offset")
-              .agg(F.count(F.lit(1)).alias("reread")))
-    return (resets.join(reread, ["group_id", "topic", "partition", "commit_ts", "committed_offset"], "left")
-            .select("group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_offset",
-                    F.coalesce("reread", F.lit(0)).cast("bigint").alias("reread")))
+    ends = F.explode(F.array("committed_offset", "previous_offset")).alias("position")
+    ahead = records_ahead(records, resets.select("topic", "partition", ends))
+
+    def ahead_of(position: str) -> DataFrame:
+        return ahead.select("topic", "partition", F.col("position").alias(position), F.col("ahead").alias(f"_{position}"))
+
+    for position in ("committed_offset", "previous_offset"):
+        resets = resets.join(ahead_of(position), ["topic", "partition", position], "left")
+    reread = F.coalesce(F.col("_committed_offset") - F.col("_previous_offset"), F.lit(0))
+    return resets.select("group_id", "topic", "partition", "commit_ts", "committed_offset", "previous_offset",
+                         reread.cast("bigint").alias("reread"))
 
 
 # Reference SQL (DuckDB) over the record tables and the commit log registered as

@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.functions import count_to_bytes, utf8_text
-from keyflow.operators import RECORD_ID
 from keyflow.plans.payments import ACCEPTED, amount_by_name, decode_payments, rekey_outputs
 from keyflow.plans.preferences import changelog_steps, valid_votes
 from keyflow.plans.words import record_tokens
 from keyflow.session import job_dir
 from keyflow.sources import Data, list_batch_ids, output_rows, path_exists, write_and_read, write_batch, write_table
 from keyflow.streaming.run import record_stream, start
-from keyflow.streaming.seen import SEEN, mark, unseen
+from keyflow.streaming.seen import SEEN, first_copies, mark, unseen
 from keyflow.streaming.state import previous_values, value_deltas
 
 
@@ -82,13 +81,13 @@ def word_count_stream(spark: SparkSession, data_dir: Data, out_dir: str | None =
                       starting: str = "earliest") -> DataFrame:
     """Running word count over text-line records read as a stream.
 
-    Copies of one record are dropped across micro-batches by a streaming
-    de-duplication on the record id; counts live in checkpointed state; each
-    micro-batch writes the changed counts as records (word, 8-byte count).
+    Copies of one record are dropped across micro-batches, by a bitmap for each block of
+    offsets; counts live in checkpointed state; each micro-batch writes the changed counts
+    as records (word, 8-byte count).
     """
     out = out_dir or job_dir(spark, "word_count_stream")
     lines = record_stream(spark, data_dir, schemas.LINE_RECORDS, out, max_files_per_trigger, starting)
-    counts = (record_tokens(lines.dropDuplicates(RECORD_ID))
+    counts = (record_tokens(first_copies(lines))
               .select(F.explode("tokens").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     writer = counts.writeStream.outputMode("update").foreachBatch(
@@ -271,7 +270,7 @@ def txn_amount_by_name_stream(spark: SparkSession, data_dir: Data, out_dir: str
     """Running per-customer payment figures over payment records read as a stream."""
     out = out_dir or job_dir(spark, "txn_amount_by_name_stream")
     payments = record_stream(spark, data_dir, schemas.TXN_RECORDS, out, max_files_per_trigger, starting)
-    decoded = decode_payments(payments.dropDuplicates(RECORD_ID))
+    decoded = decode_payments(first_copies(payments))
     named = decoded.filter(F.col("txn.error").isNull() & F.col("txn.name").isNotNull())
     figures = amount_by_name(named)
     writer = figures.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))

@@ -7,10 +7,15 @@ offsets (:data:`BLOCK_OFFSETS` each), not with the records, and a complete block
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyflow.operators import distinct_records
+from keyflow.operators import RECORD_ID, distinct_records
 
 # Offsets of one bitmap, as Spark's bitmap functions cut them.
 BLOCK_OFFSETS = 32_768
@@ -43,3 +48,31 @@ def mark(records: DataFrame, seen: DataFrame) -> DataFrame:
 
 def _has_gaps(bits: Column) -> Column:
     return F.bitmap_count(bits) < BLOCK_OFFSETS
+
+
+def first_copies(stream: DataFrame, value: str = "value") -> DataFrame:
+    """Record ids and ``value`` of a stream, without records that came before.
+
+    The state of a block of offsets is its bitmap, so it grows with blocks.  For jobs whose
+    next step is a streaming aggregation; others can use :func:`unseen` on micro-batches.
+    """
+    size, columns = BLOCK_OFFSETS, [*RECORD_ID, value]
+
+    def apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if not state.exists:
+            known = np.zeros(size, np.uint8)
+        elif state.get[0] is None:
+            return
+        else:
+            known = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
+        for rows in batches:
+            at = (rows["offset"] % size).to_numpy()
+            new = (known[at] == 0) & ~rows["offset"].duplicated().to_numpy()
+            known[at] = 1
+            if new.any():
+                yield rows.loc[new, columns]
+        state.update((None if known.all() else np.packbits(known).tobytes(),))
+
+    records = stream.select(*columns, F.floor(F.col("offset") / size).alias("block"))
+    return records.groupBy(*_BLOCK).applyInPandasWithState(
+        apply, records.select(*columns).schema, "bits binary", "append", GroupStateTimeout.NoTimeout)

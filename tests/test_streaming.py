@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyflow import streaming
 from keyflow.plans import feed, keyed, payments, preferences, words
 from keyflow.sources import read_records, read_table_stream
+from keyflow.streaming.seen import BLOCK_OFFSETS
 from tests import brute
 
 
@@ -91,6 +92,17 @@ def test_table_count_stream(spark, data_dir, landing, out_dir):
     assert_only_changes_emitted(spark.read.parquet(f"{out_dir}/updates").collect(), "value")
 
 
+def test_word_count_state_holds_a_row_for_each_block_of_offsets(spark, data_root, out_dir):
+    data = f"{data_root}/sf0.001"
+    streaming.word_count_stream(spark, data, out_dir=out_dir)
+    checkpoint = f"{out_dir}/checkpoint"
+    kept = spark.read.format("state-metadata").load(checkpoint).filter("operatorName = 'applyInPandasWithState'").first()
+    state = spark.read.format("statestore").option("operatorId", kept["operatorId"]).load(checkpoint)
+    blocks = read_records(spark, data, "line_records").select(
+        "topic", "partition", F.floor(F.col("offset") / BLOCK_OFFSETS)).distinct()
+    assert state.count() == blocks.count()
+
+
 def test_txn_amount_by_name_stream(spark, data_dir, landing, out_dir):
     got = run_in_steps(spark, streaming.txn_amount_by_name_stream, data_dir, landing, "txn_records", out_dir)
     expected = {r["name"]: r for r in payments.txn_amount_by_name(spark, data_dir).collect()}
