@@ -6,6 +6,8 @@ registers form a band, and documents that agree in a band belong to one family.
 are then decided exactly inside the families:
 
 * documents with equal shingle sets are one class, so copies are compared once;
+* a crowded family is split first, by its documents' less common shingles, so that pages
+  that only share a template part ways without being compared;
 * a family is cut into chunks of bounded size, and each task compares two chunks;
   registers first (with the agreement expected by chance taken out), then full sets;
 * a task returns only the links that join something new, never all pairs.
@@ -15,7 +17,7 @@ At a similarity of 0.8 two documents miss every band with a probability below 1e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,11 @@ CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
 CHUNK_DOCS = 512
 CHUNK_SHINGLES = 1_000_000
 
+# Documents of a crowded family that tell its common shingles, and how many of them hold one.
+# These only order the shingles: which documents are linked does not depend on them.
+ORDER_SAMPLE = 64
+COMMON_IN = 4
+
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words; a shorter text is one run."""
@@ -172,24 +179,71 @@ def new_links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right:
     return links
 
 
-def _links_in_families(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Exact links (a, b) between the documents of each family.
+def _shingles(rows: DataFrame, keep: str, shingle_words: int,
+              choose: Callable[[np.ndarray, bytes | None], np.ndarray] | None = None) -> DataFrame:
+    """The columns ``keep`` (a schema) and ``shingles`` of rows with a text.
 
-    ``members`` has family, chunks (their number in the family), doc_id and text.  Chunk i
-    meets chunk j in the task group (family, i, j), so a document is sent once for each
-    chunk of its family, and a family of ordinary size is one group.
+    ``choose`` takes some of a row's shingles, given its column ``common``.
     """
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [column.split()[0] for column in keep.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.select(["family", "chunks", "doc_id"])
+            others = batch.select(names)
             for words in hashed_words(batch.column("text")):
                 found = [shingle_set(words.hashes[a:b], shingle_words) for _, a, b in words.rows()]
+                if choose is not None:
+                    common = batch.column("common").slice(words.first, len(found))
+                    found = [choose(s, c.as_py()) for s, c in zip(found, common)]
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *map(len, found)]), pa.int32()),
                     pa.array(np.concatenate(found).view(np.int64)))
-                rows = others.slice(words.first, len(found))
-                yield pa.record_batch([*rows.columns, lists], ["family", "chunks", "doc_id", "shingles"])
+                yield pa.record_batch([*others.slice(words.first, len(found)).columns, lists], [*names, "shingles"])
+
+    return rows.select(*names, "text", *(["common"] if choose else [])).mapInArrow(run, f"{keep}, shingles array<long>")
+
+
+def leading_shingles(shingles: np.ndarray, common: bytes | None, percent: int) -> np.ndarray:
+    """So many of the first shingles that two similar sets must share one of them.
+
+    The order is by hash, with the shingles marked in the bitmap ``common`` last.
+    """
+    if common is not None:
+        marks = np.unpackbits(np.frombuffer(common, np.uint8), bitorder="little")
+        late = marks[shingles & np.uint64(len(marks) - 1)]
+        shingles = shingles[np.argsort(late, kind="stable")]
+    return shingles[:len(shingles) - -(-percent * len(shingles) // 100) + 1]
+
 
+def _joined_by_key(keys: DataFrame) -> DataFrame:
+    """(node, component) of the documents of ``keys`` (doc_id, key) that share keys, directly or in a chain."""
+    leaders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    return store(connected_components(
+        keys.join(leaders, "key").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))), "families")
+
+
+def _split_families(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(node, component) for the documents of crowded families that may have a link.
+
+    ``texts`` has doc_id, text, family and docs (the family's number of documents).
+    """
+    sample = texts.filter(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / ORDER_SAMPLE)) == 0)
+    common = (_shingles(sample, "family long", shingle_words).select("family", F.explode("shingles").alias("shingle"))
+              .groupBy("family", "shingle").count().filter(F.col("count") >= COMMON_IN)
+              .groupBy("family").agg(F.bitmap_construct_agg(F.col("shingle").bitwiseAND(32767)).alias("common")))
+    leading = _shingles(texts.join(store(common, "families"), "family", "left"), "family long, doc_id long", shingle_words,
+                        lambda shingles, marks: leading_shingles(shingles, marks, percent))
+    return _joined_by_key(store(leading.select("family", "doc_id", F.explode("shingles").alias("shingle"))
+                                .select("doc_id", F.xxhash64("family", "shingle").alias("key")), "families"))
+
+
+def _links_in_families(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Exact links (a, b) between the documents of each family.
+
+    ``members`` has family, chunks (their number in the family), doc_id and text.  Chunk i
+    meets chunk j in the task group (family, i, j), so a document is sent once for each
+    chunk of its family, and a family of ordinary size is one group.
+    """
     def compare(table: pa.Table) -> pa.Table:
         ids, first = table["doc_id"].to_numpy(), table["first"].to_numpy()
         lists = table["shingles"].combine_chunks()
@@ -201,8 +255,7 @@ def _links_in_families(members: DataFrame, shingle_words: int, percent: int) ->
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
                          "b": pa.array([x for _, x in links], pa.int64())})
 
-    hashed = members.select("family", "chunks", "doc_id", "text").mapInArrow(
-        sets, "family long, chunks int, doc_id long, shingles array<long>")
+    hashed = _shingles(members, "family long, chunks int, doc_id long", shingle_words)
     chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
     meets = (hashed.withColumn("chunk", chunk)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
@@ -229,18 +282,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     keys = ["set_a", "set_b", "n_shingles"]
     classes = store(rows.filter("n_shingles > 0 and doc_id is not null").groupBy(*keys)
                     .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "near-duplicates")
-    bands = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    families = store(connected_components(
-        bands.join(leaders, "band").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))), "families")
+    found = _joined_by_key(classes.select("doc_id", F.explode("bands").alias("key")))
+    crowded = found.groupBy("component").agg(F.count("*").alias("docs")).filter(F.col("docs") > CHUNK_DOCS)
+    crowded = store(found.join(crowded, "component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"), "docs"), "families")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    split = _split_families(texts.join(broadcast_narrow(crowded), "doc_id"), shingle_words, percent)
+    families = found.join(crowded, F.col("node") == F.col("doc_id"), "left_anti").unionByName(split)
     sized = classes.select("doc_id", "n_shingles").join(families, F.col("doc_id") == F.col("node"))
     size = sized.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / CHUNK_DOCS, F.sum("n_shingles") / CHUNK_SHINGLES))
         .cast("int").alias("chunks"))
     members = store(sized.join(size, "component").select(
         "doc_id", F.col("component").alias("family"), "chunks"), "families")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
-        broadcast_narrow(members), "doc_id")
+    texts = texts.join(broadcast_narrow(members), "doc_id")
     components = connected_components(_links_in_families(texts, shingle_words, percent))
     class_ids = (classes.join(components, F.col("doc_id") == F.col("node"), "left")
                  .select(*keys, F.coalesce("component", "doc_id").alias("component_id")))
