@@ -19,7 +19,6 @@ def tables(data_root):
     return f"{data_root}/sf0.001"
 
 
-
 def texts(spark, tables):
     return {r[0]: r[1] for r in read_table(spark, tables, "documents").select("doc_id", "text").collect()}
 
