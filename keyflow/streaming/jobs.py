@@ -192,7 +192,7 @@ def preference_changelog_stream(spark: SparkSession, data_dir: Data, out_dir: st
     micro-batch.  A vote older than its user's current one (a late arrival or a
     copy) is not applied.
 
-    The keyed state step sees only each user's newest vote per input partition
+    The keyed state step sees only each user's newest votes of an input partition
     and returns the user's colour and seq from before the micro-batch; the
     ordering inside the micro-batch uses the same seq-range buckets as the batch
     changelog, so neither a hot user nor a colour is handled whole by one task.
